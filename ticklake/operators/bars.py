@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ticklake.functions.columns import minute_bucket, month_from_path, trade_date_from_path, trade_number
 from ticklake.functions.fold import pairwise_fold
+from ticklake.operators.universe import filter_universe
 from ticklake.sources.scans import read_index_ticks, readable_trades
 
 BAR_KEYS = ["trade_date", "symbol", "trade_time"]
@@ -136,3 +137,68 @@ def join_index(bars: DataFrame, index: DataFrame, how: str = "inner") -> DataFra
     """
     levels = index.select("trade_date", F.col("tick_time").alias("trade_time"), "index_value")
     return bars.join(levels, ["trade_date", "trade_time"], how)
+
+
+def _float_fold_step(acc, e):
+    """Reduce step of the split-order fold: 32-bit average of prices, 32-bit volume sum, last id."""
+    first = acc["n"] == 0
+    return F.struct(
+        (acc["n"] + 1).alias("n"),
+        F.when(first, e["p"]).otherwise(((acc["p"] + e["p"]) / 2).cast("float")).alias("p"),
+        F.when(first, e["v"]).otherwise((acc["v"] + e["v"]).cast("float")).alias("v"),
+        e["id"].alias("id"),
+    )
+
+
+def _float_zero():
+    return F.struct(
+        F.lit(0).cast("bigint").alias("n"),
+        F.lit(None).cast("float").alias("p"),
+        F.lit(None).cast("float").alias("v"),
+        F.lit(None).cast("string").alias("id"),
+    )
+
+
+def split_order_minute_bars(trades: DataFrame, universe: DataFrame) -> DataFrame:
+    """Minute bars folded the way a keyed reduce over text splits folds them.
+
+    Prices and volumes are 32-bit floats. Each input split (a scan
+    partition) first combines the rows of a key in the order they were read,
+    keeping the later row's id; the per-split results are then merged in
+    split order the same way. The split and read position are captured at
+    the scan, before any filter or shuffle, so they reflect the files as
+    read. The result depends on how the files are split, which is the point
+    of this variant; :func:`minute_bars` is the order-independent form.
+    """
+    scanned = trades.select(
+        "*", F.spark_partition_id().alias("__split"), F.monotonically_increasing_id().alias("__seq")
+    )
+    rows = filter_universe(readable_trades(scanned), universe).select(
+        trade_date_from_path("path").alias("trade_date"),
+        month_from_path("path").alias("month"),
+        "symbol",
+        minute_bucket("trade_time").alias("minute"),
+        "__split",
+        F.struct(
+            F.col("__seq").alias("seq"),
+            F.col("price").cast("float").alias("p"),
+            F.col("volume").cast("float").alias("v"),
+            F.col("trade_id").alias("id"),
+        ).alias("e"),
+    )
+    per_split = rows.groupBy(*MINUTE_KEYS, "__split").agg(
+        F.aggregate(F.sort_array(F.collect_list("e")), _float_zero(), _float_fold_step).alias("r"),
+        F.max("month").alias("month"),
+    )
+    merged = per_split.groupBy(*MINUTE_KEYS).agg(
+        F.aggregate(
+            F.sort_array(F.collect_list(F.struct(F.col("__split").alias("split"), F.col("r.p").alias("p"),
+                                                 F.col("r.v").alias("v"), F.col("r.id").alias("id")))),
+            _float_zero(), _float_fold_step,
+        ).alias("r"),
+        F.max("month").alias("month"),
+    )
+    return merged.select(
+        F.col("r.id").alias("trade_id"), "symbol", "trade_date", "month", "minute",
+        F.col("r.p").cast("double").alias("price"), F.col("r.v").cast("double").alias("volume"),
+    )

@@ -10,9 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ticklake.functions.columns import marker_tail, trade_date_from_path
 from ticklake.operators import bars as B
+from ticklake.operators.joins import lookup_join
 from ticklake.operators.universe import clean_symbols, filter_universe, raw_universe
 from ticklake.sources import tables
+from ticklake.sources.scans import listed_tails
 
 # Readable trades with their date, month, minute and trade number, in SQL.
 TRADE_ROWS_SQL = """
@@ -169,3 +172,156 @@ def join_index(spark: SparkSession, root: str) -> DataFrame:
     return B.join_index(bars, index).select(
         "trade_date", "symbol", "trade_time", "trade_id", "price", "volume", "index_value"
     )
+
+
+# ---------------------------------------------------------------------------
+# Jobs restricted to a symbol universe and to listed days.
+
+# Bars of the index members in SQL (the universe list taken verbatim).
+BUILD_MINUTE_BARS_SQL = f"""
+WITH {TRADE_ROWS_SQL}
+SELECT list(trade_id ORDER BY trade_time, trade_no, price, trade_id)[-1] AS trade_id,
+       symbol, trade_date, max(month) AS month, 'EQ' AS series, minute,
+       list_reduce(list(price ORDER BY trade_time, trade_no, price), lambda a, x: (a + x) / 2) AS price,
+       sum(volume) AS volume
+FROM trade_rows
+WHERE symbol IN (SELECT entry FROM symbol_lists WHERE list_name = 'index50')
+GROUP BY symbol, trade_date, minute
+"""
+
+MINUTE_BARS_CLEAN_UNIVERSE_SQL = BUILD_MINUTE_BARS_SQL.replace(
+    "SELECT entry FROM symbol_lists WHERE list_name = 'index50'",
+    r"""SELECT s FROM (SELECT regexp_replace(entry, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s
+        FROM symbol_lists WHERE list_name = 'broad500')
+      WHERE length(s) > 0 AND NOT regexp_matches(s, '[ 0-9]')""",
+)
+
+# Second bars of listed days and the cleaned wide universe, with the index level, in SQL.
+_LISTED_SECOND_BARS_SQL = rf"""
+WITH {TRADE_ROWS_SQL}, {INDEX_ROWS_SQL},
+tails AS (SELECT DISTINCT regexp_extract(line, '(?s).*NSE(.*)$', 1) AS tail FROM file_manifest
+          WHERE list_name = 'trade_files' AND contains(line, 'NSE')),
+universe AS (SELECT DISTINCT s AS symbol FROM (
+    SELECT regexp_replace(entry, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g') AS s
+    FROM symbol_lists WHERE list_name = 'broad500')
+  WHERE length(s) > 0 AND NOT regexp_matches(s, '[ 0-9]')),
+listed AS (SELECT split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS trade_date, symbol, trade_time,
+                  trade_id, price, volume FROM trades
+           WHERE price IS NOT NULL AND volume IS NOT NULL
+             AND regexp_extract(path, '(?s).*NSE(.*)$', 1) IN (SELECT tail FROM tails)
+             AND contains(path, 'NSE')
+             AND symbol IN (SELECT symbol FROM universe)),
+bars AS (SELECT trade_date, symbol, trade_time,
+                arg_max(trade_id, (trade_id, price)) AS trade_id,
+                arg_max(price, (trade_id, price)) AS price, sum(volume) AS volume
+         FROM listed GROUP BY ALL),
+levels AS (SELECT trade_date, tick_time,
+                  list_reduce(list(index_value ORDER BY line_no, index_value), lambda a, x: (a + x) / 2) AS index_value
+           FROM index_rows GROUP BY ALL)
+"""
+
+BUILD_SECOND_BARS_WITH_INDEX_SQL = _LISTED_SECOND_BARS_SQL + """
+SELECT b.trade_id, b.symbol, 'EQ' AS series, b.trade_date, b.trade_time, b.price, b.volume, l.index_value
+FROM bars b JOIN levels l ON b.trade_date = l.trade_date AND b.trade_time = l.tick_time
+"""
+
+UNMATCHED_SECOND_BARS_SQL = _LISTED_SECOND_BARS_SQL + """
+SELECT b.trade_date, b.symbol, b.trade_time, b.trade_id, b.price, b.volume
+FROM bars b ANTI JOIN levels l ON b.trade_date = l.trade_date AND b.trade_time = l.tick_time
+"""
+
+VOLUME_RECONCILIATION_SQL = f"""
+WITH {TRADE_ROWS_SQL},
+u AS (SELECT * FROM trade_rows WHERE symbol IN (SELECT entry FROM symbol_lists WHERE list_name = 'index50')),
+t AS (SELECT trade_date, symbol, count(*) AS n_trades, sum(volume) AS trade_volume FROM u GROUP BY ALL),
+m AS (SELECT trade_date, symbol, count(*) AS n_minutes, sum(v) AS minute_volume FROM
+        (SELECT trade_date, symbol, minute, sum(volume) AS v FROM u GROUP BY ALL) GROUP BY ALL),
+s AS (SELECT trade_date, symbol, count(*) AS n_seconds, sum(v) AS second_volume FROM
+        (SELECT trade_date, symbol, trade_time, sum(volume) AS v FROM u GROUP BY ALL) GROUP BY ALL)
+SELECT trade_date, symbol, n_trades, trade_volume, minute_volume, second_volume, n_minutes, n_seconds,
+       trade_volume = minute_volume AND minute_volume = second_volume AS balanced
+FROM t JOIN m USING (trade_date, symbol) JOIN s USING (trade_date, symbol)
+"""
+
+
+def index_member_trades(spark: SparkSession, root: str, list_name: str = "index50") -> DataFrame:
+    """Readable trade rows of the symbols on a list, taken verbatim."""
+    universe = raw_universe(tables.symbol_lists(spark, root), list_name)
+    return B.trade_rows(filter_universe(tables.trades(spark, root), universe))
+
+
+def _bar_layout(bars: DataFrame) -> DataFrame:
+    return bars.select(
+        "trade_id", "symbol", "trade_date", "month", F.lit("EQ").alias("series"), "minute", "price", "volume"
+    )
+
+
+def build_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars of the index members, in the stored minute-bar layout."""
+    return _bar_layout(B.minute_bars(index_member_trades(spark, root)))
+
+
+def minute_bars_clean_universe(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars of the cleaned wide universe instead of the raw index list."""
+    universe = clean_symbols(tables.symbol_lists(spark, root), "broad500")
+    rows = B.trade_rows(filter_universe(tables.trades(spark, root), universe))
+    return _bar_layout(B.minute_bars(rows))
+
+
+def listed_second_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Second bars of the listed days and cleaned universe, and the index levels of those days."""
+    tails = listed_tails(tables.file_manifest(spark, root), "trade_files")
+    trades = tables.trades(spark, root)
+    listed = lookup_join(
+        trades.where(F.col("path").contains("NSE")).withColumn("tail", marker_tail("path")), tails, "tail"
+    ).drop("tail")
+    universe = clean_symbols(tables.symbol_lists(spark, root), "broad500")
+    bars = B.second_bars(filter_universe(listed, universe))
+    days = tails.select(trade_date_from_path("tail").alias("trade_date")).distinct()
+    ticks = tables.index_ticks(spark, root).withColumn("trade_date", trade_date_from_path("path"))
+    index = B.index_per_second(lookup_join(ticks, days, "trade_date").drop("trade_date"))
+    return bars, index
+
+
+def build_second_bars_with_index(spark: SparkSession, root: str) -> DataFrame:
+    """Second bars of listed days for the cleaned universe, with the index level attached."""
+    bars, index = listed_second_bars(spark, root)
+    return B.join_index(bars, index).select(
+        "trade_id", "symbol", F.lit("EQ").alias("series"), "trade_date", "trade_time", "price", "volume",
+        "index_value",
+    )
+
+
+def unmatched_second_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Second bars the index join drops because their second has no index level."""
+    bars, index = listed_second_bars(spark, root)
+    return B.join_index(bars, index, how="left_anti").select(
+        "trade_date", "symbol", "trade_time", "trade_id", "price", "volume"
+    )
+
+
+def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Volume conservation from trades into minute and second bars, per day and symbol."""
+    rows = index_member_trades(spark, root)
+    keys = ["trade_date", "symbol"]
+    direct = rows.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("n_trades"), F.sum("volume").alias("trade_volume")
+    )
+    minutes = B.minute_bars(rows).groupBy(*keys).agg(
+        F.sum("volume").alias("minute_volume"), F.count(F.lit(1)).alias("n_minutes")
+    )
+    seconds = rows.groupBy(*B.BAR_KEYS).agg(F.sum("volume").alias("v")).groupBy(*keys).agg(
+        F.sum("v").alias("second_volume"), F.count(F.lit(1)).alias("n_seconds")
+    )
+    joined = direct.join(minutes, keys).join(seconds, keys)
+    return joined.select(
+        *keys, "n_trades", "trade_volume", "minute_volume", "second_volume", "n_minutes", "n_seconds",
+        ((F.col("trade_volume") == F.col("minute_volume")) & (F.col("minute_volume") == F.col("second_volume")))
+        .alias("balanced"),
+    )
+
+
+def minute_bars_reference_parity(spark: SparkSession, root: str) -> DataFrame:
+    """Index-member minute bars folded in 32-bit floats, per input split then across splits."""
+    universe = raw_universe(tables.symbol_lists(spark, root), "index50")
+    return _bar_layout(B.split_order_minute_bars(tables.trades(spark, root), universe))
