@@ -198,3 +198,12 @@ def pairwise_fold_expr(values: Column) -> Column:
         F.lit(None).cast("double"),
         lambda a, x: F.when(a.isNull(), x).otherwise((a + x) / 2),
     )
+
+
+def fold_sorted(elements: Column) -> Column:
+    """Pairwise fold of a sorted array of ``struct(..., v, m)`` elements.
+
+    ``v`` is the value and ``m`` its multiplicity; the fold is sequential,
+    exactly the one-pass result.
+    """
+    return F.aggregate(elements, _zero(), _leaf_step)["a"]
