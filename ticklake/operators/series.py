@@ -86,9 +86,8 @@ def training_windows(
     """
     lo, hi = training_window_range(F.col("idx"), size, slide, n_windows)
     rows = drop_warmup(lagged, lags).where(lo <= hi)
-    return rows.select(
-        "symbol", F.explode(F.sequence(lo, hi)).cast("int").alias("window_id"), "idx", "price", "lag1", "lag2"
-    )
+    exploded = rows.select("symbol", F.explode(F.sequence(lo, hi)).alias("window_id"), "idx", "price", "lag1", "lag2")
+    return exploded.withColumn("window_id", F.col("window_id").cast("int"))
 
 
 def forecast_horizons(

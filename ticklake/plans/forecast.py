@@ -23,9 +23,15 @@ from ticklake.sources import tables
 SIZE, SLIDE, N_WINDOWS = 50, 25, 21
 
 
-def _walk_forward_sql(estimator: str = "ratio", alignment: str = "seed", sign: int = 1,
-                      n_windows: int | None = N_WINDOWS, bars_sql: str = BUILD_MINUTE_BARS_SQL) -> str:
-    """The walk-forward forecast in DuckDB SQL; the projection is a recursive CTE."""
+def _model_sql(final: str, estimator: str = "ratio", alignment: str = "seed", sign: int = 1,
+               n_windows: int | None = N_WINDOWS, bars_sql: str = BUILD_MINUTE_BARS_SQL) -> str:
+    """The walk-forward model as DuckDB CTEs, followed by ``final``.
+
+    CTEs: ``bars``, ``series``, ``lagged``, ``train`` (training memberships),
+    ``mom`` (lag moments), ``coef``, ``res`` (residuals), ``rs`` (residual
+    sums), ``fit`` (coefficients and residual line), ``hz`` (horizon rows),
+    ``seed``, ``proj`` (the recursive projection) and ``fc`` (forecast rows).
+    """
     if estimator == "ratio":
         phi2 = "(sy2*s11 - sy1*s12) / NULLIF(s12*s12 + s22, 0)"
         phi1 = "(sy1 + phi2*s12) / NULLIF(s11, 0)"
@@ -41,19 +47,20 @@ series AS (SELECT symbol, row_number() OVER (PARTITION BY symbol ORDER BY trade_
            FROM bars),
 lagged AS (SELECT *, lag(price, 1) OVER (PARTITION BY symbol ORDER BY idx) AS lag1,
                      lag(price, 2) OVER (PARTITION BY symbol ORDER BY idx) AS lag2 FROM series),
-train AS (SELECT symbol, idx, price, lag1, lag2, CAST(w AS INTEGER) AS window_id FROM (
+train AS (SELECT symbol, CAST(w AS INTEGER) AS window_id, idx, price, lag1, lag2 FROM (
             SELECT *, unnest(range(greatest(0, CAST(floor((idx - {SIZE}) / {SLIDE}) AS BIGINT) + 1), {hi} + 1)) AS w
             FROM lagged WHERE idx >= 2)),
 mom AS (SELECT symbol, window_id, count(*) AS n, sum(price*lag1) AS sy1, sum(price*lag2) AS sy2,
                sum(lag1*lag2) AS s12, sum(lag1*lag1) AS s11, sum(lag2*lag2) AS s22 FROM train GROUP BY ALL),
 c2 AS (SELECT *, {phi2} AS phi2 FROM mom),
 coef AS (SELECT *, {phi1} AS phi1 FROM c2),
-res AS (SELECT t.symbol, t.window_id, t.price, t.price - c.phi1*t.lag1 - c.phi2*t.lag2 AS e
+res AS (SELECT t.symbol, t.window_id, t.idx, t.price, c.phi1*t.lag1 + c.phi2*t.lag2 AS fitted,
+               t.price - (c.phi1*t.lag1 + c.phi2*t.lag2) AS e
         FROM train t JOIN coef c USING (symbol, window_id)),
 rs AS (SELECT symbol, window_id, count(*) AS n, sum(price) FILTER (WHERE e IS NOT NULL) AS sy, sum(e) AS se,
               sum(price*e) AS sye, sum(e*e) AS se2 FROM res GROUP BY ALL),
 line AS (SELECT *, (sye - se*sy/n) / NULLIF(se2 - se*se/n, 0) AS slope FROM rs),
-fit AS (SELECT c.symbol, c.window_id, c.phi1, c.phi2, l.slope, l.sy/l.n - l.slope*l.se/l.n AS intercept
+fit AS (SELECT c.symbol, c.window_id, c.n, c.phi1, c.phi2, l.slope, l.sy/l.n - l.slope*l.se/l.n AS intercept
         FROM coef c JOIN line l USING (symbol, window_id)),
 hz AS (SELECT symbol, CAST((idx - {SIZE}) // {SLIDE} AS INTEGER) AS window_id, idx, price, lag1, lag2
        FROM lagged WHERE idx >= {SIZE} {hmax}),
@@ -63,20 +70,56 @@ proj(symbol, window_id, j, m, phi1, phi2, f1, f2) AS (
   SELECT s.symbol, s.window_id, 0, s.m, f.phi1, f.phi2, f.phi1*s.{seeds[1]} + f.phi2*s.{seeds[0]}, s.{seeds[1]}
   FROM seed s JOIN fit f USING (symbol, window_id)
   UNION ALL
-  SELECT symbol, window_id, j + 1, m, phi1, phi2, phi1*f1 + phi2*f2, f1 FROM proj WHERE j + 1 < m)
-SELECT h.symbol, h.window_id, h.idx, h.price AS actual, p.f1 AS ar_forecast,
-       p.f1 + {float(sign)} * f.slope * ((p.f1 - f.intercept) / NULLIF(f.slope, 0)) AS adjusted_forecast,
-       (p.f1 - f.intercept) / NULLIF(f.slope, 0) AS implied_residual
-FROM hz h JOIN seed s USING (symbol, window_id) JOIN fit f USING (symbol, window_id)
-JOIN proj p ON p.symbol = h.symbol AND p.window_id = h.window_id AND p.j = h.idx - s.s
+  SELECT symbol, window_id, j + 1, m, phi1, phi2, phi1*f1 + phi2*f2, f1 FROM proj WHERE j + 1 < m),
+fc AS (SELECT h.symbol, h.window_id, h.idx, h.price AS actual, p.f1 AS ar_forecast,
+              p.f1 + {float(sign)} * f.slope * ((p.f1 - f.intercept) / NULLIF(f.slope, 0)) AS adjusted_forecast,
+              (p.f1 - f.intercept) / NULLIF(f.slope, 0) AS implied_residual
+       FROM hz h JOIN seed s USING (symbol, window_id) JOIN fit f USING (symbol, window_id)
+       JOIN proj p ON p.symbol = h.symbol AND p.window_id = h.window_id AND p.j = h.idx - s.s)
+{final}
 """
 
 
-WALK_FORWARD_FORECAST_SQL = _walk_forward_sql()
-WALK_FORWARD_FORECAST_OLS_SQL = _walk_forward_sql(estimator="ols")
-WALK_FORWARD_FORECAST_CAUSAL_SQL = _walk_forward_sql(alignment="causal")
-WALK_FORWARD_FORECAST_SAVED_FORM_SQL = _walk_forward_sql(sign=-1)
-WALK_FORWARD_FORECAST_FULL_SERIES_SQL = _walk_forward_sql(n_windows=None)
+_FORECAST_ROWS = "SELECT symbol, window_id, idx, actual, ar_forecast, adjusted_forecast, implied_residual FROM fc"
+
+# Minute closes of every traded symbol, in SQL.
+_CLOSES_SQL = """
+SELECT split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS trade_date, symbol,
+       substr(trade_time, 1, 5) AS minute, arg_max(price, (TRY_CAST(trade_id AS BIGINT), price)) AS price
+FROM trades WHERE price IS NOT NULL AND volume IS NOT NULL GROUP BY ALL
+"""
+
+WALK_FORWARD_FORECAST_SQL = _model_sql(_FORECAST_ROWS)
+WALK_FORWARD_FORECAST_OLS_SQL = _model_sql(_FORECAST_ROWS, estimator="ols")
+WALK_FORWARD_FORECAST_CAUSAL_SQL = _model_sql(_FORECAST_ROWS, alignment="causal")
+WALK_FORWARD_FORECAST_SAVED_FORM_SQL = _model_sql(_FORECAST_ROWS, sign=-1)
+WALK_FORWARD_FORECAST_FULL_SERIES_SQL = _model_sql(_FORECAST_ROWS, n_windows=None)
+WALK_FORWARD_FORECAST_FROM_CLOSES_SQL = _model_sql(_FORECAST_ROWS, bars_sql=_CLOSES_SQL)
+WALK_FORWARD_FORECAST_ONE_MONTH_SQL = _model_sql(
+    _FORECAST_ROWS, bars_sql=f"SELECT * FROM ({BUILD_MINUTE_BARS_SQL}) WHERE month = 'Feb'"
+)
+TRAINING_WINDOWS_SQL = _model_sql("SELECT symbol, window_id, idx, price, lag1, lag2 FROM train")
+FORECAST_HORIZONS_SQL = _model_sql("SELECT symbol, window_id, idx, price, lag1 FROM hz")
+LAG_MOMENTS_SQL = _model_sql("SELECT symbol, window_id, n, sy1, sy2, s12, s11, s22 FROM mom")
+FIT_AR2_SQL = _model_sql("SELECT symbol, window_id, n, phi1, phi2 FROM coef")
+FIT_AR2_OLS_SQL = _model_sql("SELECT symbol, window_id, n, phi1, phi2 FROM coef", estimator="ols")
+AR_RESIDUALS_SQL = _model_sql("SELECT symbol, window_id, idx, price, fitted, e AS residual FROM res")
+RESIDUAL_MOMENTS_SQL = _model_sql(
+    "SELECT symbol, window_id, n, sy AS sum_y, se AS sum_e, sye AS sum_ye, se2 AS sum_e2 FROM rs"
+)
+FIT_RESIDUAL_REGRESSION_SQL = _model_sql("SELECT symbol, window_id, n, slope, intercept FROM fit")
+HORIZON_SEED_SQL = _model_sql("SELECT symbol, window_id, s, sl1 AS seed_lag1, sp AS seed_price, m FROM seed")
+PROJECT_AR2_SQL = _model_sql("SELECT symbol, window_id, idx, ar_forecast FROM fc")
+PROJECT_AR2_CAUSAL_SQL = _model_sql("SELECT symbol, window_id, idx, ar_forecast FROM fc", alignment="causal")
+ADJUST_FORECAST_SQL = _model_sql(
+    "SELECT symbol, window_id, idx, ar_forecast, implied_residual, adjusted_forecast FROM fc"
+)
+JOIN_ACTUALS_SQL = _model_sql("SELECT symbol, window_id, idx, actual, ar_forecast FROM fc")
+WINDOW_MODELS_SQL = _model_sql(
+    "SELECT f.symbol, f.window_id, f.n AS n_train, f.phi1, f.phi2, f.slope, f.intercept, s.s, s.m "
+    "FROM fit f JOIN seed s USING (symbol, window_id)"
+)
+DROP_WARMUP_SQL = _model_sql("SELECT symbol, idx, price, lag1, lag2 FROM lagged WHERE idx >= 2")
 
 INDEX_SERIES_SQL = f"""
 WITH bars AS ({BUILD_MINUTE_BARS_SQL})
@@ -94,11 +137,20 @@ SERIES_LENGTH_SQL = f"""
 WITH bars AS ({BUILD_MINUTE_BARS_SQL}) SELECT symbol, count(*) AS n_bars FROM bars GROUP BY ALL
 """
 
-FORECAST_ERROR_BY_SYMBOL_SQL = f"""
-WITH f AS ({WALK_FORWARD_FORECAST_CAUSAL_SQL})
-SELECT symbol, count(ar_forecast) AS n, avg(abs(ar_forecast - actual)) AS mae,
-       sqrt(avg((ar_forecast - actual) * (ar_forecast - actual))) AS rmse, avg(ar_forecast - actual) AS bias
-FROM f GROUP BY ALL
+FORECAST_ERROR_BY_SYMBOL_SQL = _model_sql(
+    "SELECT symbol, count(ar_forecast) AS n, avg(abs(ar_forecast - actual)) AS mae, "
+    "sqrt(avg((ar_forecast - actual) * (ar_forecast - actual))) AS rmse, avg(ar_forecast - actual) AS bias "
+    "FROM fc GROUP BY ALL",
+    alignment="causal",
+)
+
+SELECT_SERIES_SQL = f"""
+SELECT symbol, trade_date, minute, trade_id, price FROM ({BUILD_MINUTE_BARS_SQL})
+WHERE month = 'Feb' AND symbol IN (SELECT entry FROM symbol_lists WHERE list_name = 'companies')
+"""
+
+ORDER_SERIES_SQL = f"""
+SELECT trade_date, symbol, minute, price FROM ({BUILD_MINUTE_BARS_SQL}) ORDER BY trade_date, symbol, minute
 """
 
 

@@ -180,3 +180,22 @@ def read_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_subdir(spark, "minute-bars")
     write_minute_bar_lines(build_minute_bars(spark, root), out)
     return read_minute_bar_files(spark, out)
+
+
+def _read_minute_bars_sql() -> str:
+    from ticklake.plans.bars import BUILD_MINUTE_BARS_SQL
+
+    return f"""
+WITH bars AS ({BUILD_MINUTE_BARS_SQL})
+SELECT CAST(trade_id AS BIGINT) AS trade_no, symbol, trade_date, minute, price FROM bars
+"""
+
+
+READ_MINUTE_BARS_SQL = _read_minute_bars_sql()
+
+TAG_TRADE_LINES_SQL = f"""
+SELECT {_DATE_SQL} AS trade_date,
+       concat_ws('|', {_DATE_SQL}, trade_id, symbol, series, trade_time,
+                 coalesce(CAST(price AS VARCHAR), ''), coalesce(CAST(volume AS VARCHAR), '')) AS line
+FROM trades
+"""
