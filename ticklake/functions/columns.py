@@ -76,7 +76,8 @@ def plain_decimal(x: Column | str) -> Column:
     has_exp = F.instr(body, "E") > 0
     mant = F.substring_index(body, "E", 1)
     exp = F.substring_index(body, "E", -1).cast("int")
-    digits = F.regexp_replace(mant, r"\.", "")
+    # "1.0E-4" has the placeholder fraction ".0"; its digits are just "1".
+    digits = F.regexp_replace(F.regexp_replace(mant, r"\.0$", ""), r"\.", "")
     int_len = F.instr(mant, ".") - 1
     point = int_len + exp
     n = F.length(digits)
