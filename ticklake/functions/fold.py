@@ -39,9 +39,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_SUMMARY = "__fold"
 _ELEMS = "__elems"
-_LEAVES = "__leaves"
 
 # Largest number of distinct elements of a group folded exactly at the top level.
 EXACT_LIMIT = 4096
@@ -88,6 +86,15 @@ def _segment_step(acc: Column, e: Column) -> Column:
     )
 
 
+def fold_sorted(elements: Column) -> Column:
+    """Pairwise fold of a sorted array of ``struct(..., v, m)`` elements.
+
+    ``v`` is the value and ``m`` its multiplicity; the fold is sequential,
+    exactly the one-pass result.
+    """
+    return F.aggregate(elements, _zero(), _leaf_step)["a"]
+
+
 def pairwise_fold(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -110,29 +117,35 @@ def pairwise_fold(
     the two-level tree described in the module docstring.
 
     ``last_cols`` take the value of the last element in the order (the
-    greatest of them among exact ties), ``sum_cols`` are summed over all
+    greatest of them among exact ties); ``sum_cols`` are summed over all
     rows and ``max_cols`` keep their greatest value. The result has one row
     per group with ``group_cols``, the folded value, ``count_name`` (rows
     folded) and the carried columns.
     """
     value_name = value_name or value_col
     group_cols, split_cols, order_cols = list(group_cols), list(split_cols), list(order_cols)
-    tie_keys = group_cols + split_cols + order_cols + [value_col]
+    last_cols, sum_cols, max_cols = list(last_cols), list(sum_cols), list(max_cols)
+    # Carried columns join the tie key: rows equal in order and value fold the
+    # same in any order, so splitting ties by them leaves the fold unchanged,
+    # and keeps every level-0 buffer fixed-width (a code-generated hash aggregate).
+    tie_keys = group_cols + split_cols + order_cols + [value_col] + last_cols + max_cols
 
     # Level 0: collapse exact ties of the full order key (map-side combine).
     ties = df.groupBy(*tie_keys).agg(
         F.count(F.lit(1)).alias("__m"),
-        *[F.max(c).alias(c) for c in last_cols],
         *[F.sum(c).alias(c) for c in sum_cols],
-        *[F.max(c).alias(c) for c in max_cols],
     )
+    if split_cols:
+        # The split and group levels share one exchange on the group key.
+        ties = ties.repartition(*group_cols)
 
-    # Level 1: sequential fold of the sorted elements of each split group.
+    # Level 1: per split group, the sorted elements; a group larger than
+    # ``exact_limit`` is folded here and passes on only its summary.
     elem = F.struct(
         *[F.col(c) for c in order_cols],
         F.col(value_col).alias("v"),
-        F.col("__m").alias("m"),
         *[F.col(c).alias(f"last_{i}") for i, c in enumerate(last_cols)],
+        F.col("__m").alias("m"),
     )
     leaf = ties.groupBy(*(group_cols + split_cols)).agg(
         F.sort_array(F.collect_list(elem)).alias(_ELEMS),
@@ -140,50 +153,42 @@ def pairwise_fold(
         *[F.sum(c).alias(c) for c in sum_cols],
         *[F.max(c).alias(c) for c in max_cols],
     )
-    leaf = leaf.select(
-        *(group_cols + split_cols),
-        F.aggregate(F.col(_ELEMS), _zero(), _leaf_step).alias(_SUMMARY),
-        F.when(F.size(_ELEMS) <= exact_limit, F.col(_ELEMS)).alias(_LEAVES),
-        *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
-        "__m",
-        *sum_cols,
-        *max_cols,
-    )
+    size = F.size(_ELEMS)
     if not split_cols:
         return leaf.select(
             *group_cols,
-            F.col(f"{_SUMMARY}.a").alias(value_name),
+            fold_sorted(F.col(_ELEMS)).alias(value_name),
             F.col("__m").alias(count_name),
-            *last_cols,
+            *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
             *sum_cols,
             *max_cols,
         )
-
-    # Level 2: compose the split summaries of each group in split order.
+    small = size <= exact_limit
     seg = F.struct(
         *[F.col(c) for c in split_cols],
-        F.col(f"{_SUMMARY}.n").alias("n"),
-        F.col(f"{_SUMMARY}.a").alias("a"),
-        F.col(f"{_SUMMARY}.c").alias("c"),
-        F.col(f"{_SUMMARY}.head").alias("head"),
-        *[F.col(c).alias(f"last_{i}") for i, c in enumerate(last_cols)],
-        F.col(_LEAVES).alias("leaves"),
+        F.when(~small, F.aggregate(F.col(_ELEMS), _zero(), _leaf_step)).alias("summary"),
+        F.when(small, F.col(_ELEMS)).alias("leaves"),
+        *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(f"last_{i}") for i in range(len(last_cols))],
     )
+    # Level 2: per group, its split groups in order.
     top = leaf.groupBy(*group_cols).agg(
         F.sort_array(F.collect_list(seg)).alias(_ELEMS),
         F.sum("__m").alias(count_name),
+        F.sum(F.when(small, size).otherwise(F.lit(exact_limit + 1))).alias("__size"),
         *[F.sum(c).alias(c) for c in sum_cols],
         *[F.max(c).alias(c) for c in max_cols],
     )
     segments = F.col(_ELEMS)
-    small = F.forall(segments, lambda g: g["leaves"].isNotNull()) & (
-        F.aggregate(segments, F.lit(0).cast("bigint"), lambda acc, g: acc + F.size(g["leaves"])) <= exact_limit
+    # Small groups: one sequential fold over all elements, exactly the one-pass result.
+    exact = fold_sorted(F.flatten(F.transform(segments, lambda g: g["leaves"])))
+    # Large groups: compose per-split summaries, folding small splits on the way.
+    summaries = F.transform(
+        segments, lambda g: F.coalesce(g["summary"], F.aggregate(g["leaves"], _zero(), _leaf_step))
     )
-    exact = F.aggregate(F.flatten(F.transform(segments, lambda g: g["leaves"])), _zero(), _leaf_step)["a"]
-    composed = F.aggregate(segments, _zero(), _segment_step)["a"]
+    composed = F.aggregate(summaries, _zero(), _segment_step)["a"]
     return top.select(
         *group_cols,
-        F.when(small, exact).otherwise(composed).alias(value_name),
+        F.when(F.col("__size") <= exact_limit, exact).otherwise(composed).alias(value_name),
         count_name,
         *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
         *sum_cols,
@@ -199,11 +204,3 @@ def pairwise_fold_expr(values: Column) -> Column:
         lambda a, x: F.when(a.isNull(), x).otherwise((a + x) / 2),
     )
 
-
-def fold_sorted(elements: Column) -> Column:
-    """Pairwise fold of a sorted array of ``struct(..., v, m)`` elements.
-
-    ``v`` is the value and ``m`` its multiplicity; the fold is sequential,
-    exactly the one-pass result.
-    """
-    return F.aggregate(elements, _zero(), _leaf_step)["a"]

@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 TABLES = ("trades", "index_ticks", "grouped_records", "symbol_lists", "file_manifest")
 
-
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")
 
