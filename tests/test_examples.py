@@ -158,9 +158,9 @@ def test_index_join_never_crosses_days(spark):
     assert B.join_index(B.second_bars(trades), index).count() == 0
 
 
-def test_reference_partition_lags(spark):
+def test_partition_seeded_lags(spark):
     prices = [float(i + 1) for i in range(10)]
-    got = S.reference_partition_lags(S.index_series(series_bars(spark, prices)), n_partitions=3)
+    got = S.partition_seeded_lags(S.index_series(series_bars(spark, prices)), n_partitions=3)
     rows = {r.idx: r for r in got.collect()}
     # Length 10 in 3 blocks (0-3, 4-6, 7-9) with partlen 3: block 1 starts at 4 and is
     # seeded from positions 2 and 1, block 2 starts at 7 and is seeded from 5 and 4.
@@ -169,7 +169,7 @@ def test_reference_partition_lags(spark):
     assert (rows[5].lag1, rows[5].lag2) == (5.0, 3.0)
     assert (rows[7].lag1, rows[7].lag2) == (6.0, 5.0)
     assert (rows[9].lag1, rows[9].lag2) == (9.0, 8.0)
-    short = S.reference_partition_lags(S.index_series(series_bars(spark, prices[:2])), n_partitions=3)
+    short = S.partition_seeded_lags(S.index_series(series_bars(spark, prices[:2])), n_partitions=3)
     assert all(r.lag1 is None for r in short.collect())
 
 

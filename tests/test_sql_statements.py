@@ -1,4 +1,4 @@
-"""Every job with a reference SQL statement returns the same rows as DuckDB."""
+"""Every job with a SQL statement of its result returns the same rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -33,6 +33,8 @@ CASES = {
     "unmatched_second_bars": (bars.unmatched_second_bars, bars.UNMATCHED_SECOND_BARS_SQL),
     "volume_reconciliation": (bars.volume_reconciliation, bars.VOLUME_RECONCILIATION_SQL),
     "read_manifest": (ingest.read_manifest, ingest.READ_MANIFEST_SQL),
+    "manifest_rejects": (ingest.manifest_rejects, ingest.MANIFEST_REJECTS_SQL),
+    "unparsed_grouped_records": (records.unparsed_grouped_records, records.UNPARSED_GROUPED_RECORDS_SQL),
     "read_trades": (ingest.read_trades, ingest.READ_TRADES_SQL),
     "read_tagged_trades": (ingest.read_tagged_trades, ingest.READ_TAGGED_TRADES_SQL),
     "read_index_ticks": (ingest.read_index_ticks, ingest.READ_INDEX_TICKS_SQL),

@@ -1,7 +1,7 @@
 """The ordered pairwise fold ("pairwise average") as a distributed aggregate.
 
-The exchange jobs average prices with ``a = first; a = (a + next) / 2`` over
-the values of a group in a fixed order. That is not a mean: it weights the
+Bars average prices with ``a = first; a = (a + next) / 2`` over the values
+of a group in a fixed order. That is not a mean: it weights the
 k-th of n values by ``2^-(n-k+1)`` (the first by ``2^-(n-1)``), so it depends
 on the order and cannot be merged from arbitrary partial results.
 

@@ -3,9 +3,10 @@
 For every symbol and window the model fits two lag coefficients on the
 window's training rows, fits a line of the price on the in-sample residual,
 projects the following block recursively and adjusts the projection with
-that line. The default coefficient formula is the exchange jobs' own
-"ratio" form, which is not least squares; ``estimator="ols"`` gives the
-least-squares fit without intercept.
+that line. The default coefficient formula is the "ratio" form, which is
+not least squares; ``estimator="ols"`` gives the least-squares fit without
+intercept. The residual line uses no lagged error, so it is not a
+moving-average model either.
 
 With ``y`` the price, ``x1`` and ``x2`` its lags, and sums over the ``n``
 training rows of one window::
@@ -28,7 +29,7 @@ The end-to-end plan (:func:`walk_forward_forecast`) shuffles once by symbol:
 the series numbering and lags are window functions by symbol, each row is
 exploded into its training and horizon windows, and every per-window sum is
 a window aggregate over ``(symbol, window_id)``, which reuses the symbol
-partitioning. No join, no driver loop and no per-window job.
+partitioning. No join, no loop on the Spark driver and no per-window job.
 """
 
 from __future__ import annotations

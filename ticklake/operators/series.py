@@ -120,7 +120,7 @@ def order_series(bars: DataFrame) -> DataFrame:
     return bars.select("trade_date", "symbol", "minute", "price").orderBy("trade_date", "symbol", "minute")
 
 
-def reference_partition_lags(series: DataFrame, n_partitions: int = 48) -> DataFrame:
+def partition_seeded_lags(series: DataFrame, n_partitions: int = 48) -> DataFrame:
     """Lags as a positional, partition-seeded computation produces them.
 
     The series of each symbol is cut into ``n_partitions`` contiguous blocks

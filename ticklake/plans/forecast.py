@@ -2,9 +2,9 @@
 
 The forecasting series is the index members' minute bars
 (:func:`ticklake.plans.bars.build_minute_bars`), one series per symbol in
-``(trade_date, minute)`` order. Defaults follow the stored jobs: training
-windows of 50 positions sliding by 25, 21 windows, the ratio coefficient
-formula, the look-ahead seed and a plus sign in the adjustment.
+``(trade_date, minute)`` order. Defaults: training windows of 50 positions
+sliding by 25, 21 windows, the ratio coefficient formula, the look-ahead
+seed and a plus sign in the adjustment.
 """
 
 from __future__ import annotations
@@ -336,9 +336,9 @@ def concat_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return M.concat_forecasts(walk_forward_forecast(spark, root))
 
 
-def lag_features_reference_partitions(spark: SparkSession, root: str, n_partitions: int = 48) -> DataFrame:
+def lag_features_partition_seeded(spark: SparkSession, root: str, n_partitions: int = 48) -> DataFrame:
     """Lags computed the partition-seeded way, over each symbol's whole series."""
-    return S.reference_partition_lags(S.index_series(_bars(spark, root)), n_partitions)
+    return S.partition_seeded_lags(S.index_series(_bars(spark, root)), n_partitions)
 
 
 def run_walk_forward_forecast(spark: SparkSession, root: str, out: str, n_windows: int | None = N_WINDOWS):

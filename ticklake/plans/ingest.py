@@ -32,6 +32,10 @@ READ_MANIFEST_SQL = f"""
 SELECT list_name, line_no, {_TAIL_SQL} AS tail FROM file_manifest WHERE contains(line, 'NSE')
 """
 
+MANIFEST_REJECTS_SQL = """
+SELECT list_name, line_no, line FROM file_manifest WHERE NOT contains(line, 'NSE')
+"""
+
 READ_TRADES_SQL = f"""
 SELECT {_DATE_SQL} AS trade_date, trade_id, CAST(trade_id AS BIGINT) AS trade_no,
        symbol, series, trade_time, price, volume

@@ -34,6 +34,11 @@ READ_GROUPED_RECORDS_SQL = f"""
 WITH {_PARSED_SQL} SELECT source_file, part_file, line_no, symbol, payload FROM parsed
 """
 
+UNPARSED_GROUPED_RECORDS_SQL = r"""
+SELECT source_file, part_file, line_no, line FROM grouped_records
+WHERE NOT regexp_matches(line, '(?s)^\(([^,]*),[^(]*\((.*)\)\)$')
+"""
+
 EXPLODE_RECORDS_SQL = f"""
 WITH {_PARSED_SQL}, {_ELEMENTS_SQL}
 SELECT part_file, line_no, symbol, CAST(pos AS INTEGER) AS pos, record FROM elements
@@ -69,6 +74,11 @@ def explode_records(spark: SparkSession, root: str) -> DataFrame:
     return explode(parsed).select("part_file", "line_no", "symbol", "pos", "record")
 
 
+def unparsed_grouped_records(spark: SparkSession, root: str) -> DataFrame:
+    """Grouped-record lines that do not parse, set aside by every record job."""
+    return scans.grouped_record_rejects(tables.grouped_records(spark, root))
+
+
 def listed_record_lines(spark: SparkSession, root: str) -> DataFrame:
     """Grouped-record lines of the result files the manifest lists."""
     tails = scans.listed_tails(tables.file_manifest(spark, root), "record_files")
