@@ -63,7 +63,7 @@ def test_numeric_id_order(spark):
 
 def test_minute_bars_fold(spark):
     universe = spark.createDataFrame([("AAA",), ("B2B",)], "symbol string")
-    rows = B.trade_rows(filter_universe(trades_df(spark, EXAMPLE_TRADES), universe))
+    rows = filter_universe(trades_df(spark, EXAMPLE_TRADES), universe)
     got = {r.symbol: r for r in B.minute_bars(rows).collect()}
     # 10, 11, 12, 16 fold to 10.5, 11.25, 13.625; their mean would be 12.25.
     assert (got["AAA"].trade_id, got["AAA"].price, got["AAA"].volume, got["AAA"].n_trades) == ("102", 13.625, 15.0, 4)
@@ -74,7 +74,7 @@ def test_minute_bars_fold(spark):
 
 def test_repeated_trade_rows_count_each_time(spark):
     dup = EXAMPLE_TRADES + [EXAMPLE_TRADES[1]]
-    got = {r.symbol: r for r in B.minute_bars(B.trade_rows(trades_df(spark, dup))).collect()}
+    got = {r.symbol: r for r in B.minute_bars(trades_df(spark, dup)).collect()}
     # Order 10, 11, 11, 12, 16: 10.5, 10.75, 11.375, 13.6875.
     assert (got["AAA"].price, got["AAA"].volume, got["AAA"].n_trades) == (13.6875, 22.0, 5)
 

@@ -48,8 +48,8 @@ def test_fold_composition_beyond_exact_limit(spark):
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     trades = tables.trades(spark, root)
-    a = B.minute_bars(B.trade_rows(trades)).collect()
-    b = B.minute_bars(B.trade_rows(trades.repartition(7, "recv_ts"))).collect()
+    a = B.minute_bars(trades).collect()
+    b = B.minute_bars(trades.repartition(7, "recv_ts")).collect()
     assert sorted(map(tuple, a)) == sorted(map(tuple, b))
 
 

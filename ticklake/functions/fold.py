@@ -108,6 +108,7 @@ def pairwise_fold(
     value_name: str | None = None,
     count_name: str = "n",
     exact_limit: int = EXACT_LIMIT,
+    weight_col: str | None = None,
 ) -> DataFrame:
     """Ordered pairwise fold of ``value_col`` per ``group_cols``.
 
@@ -121,6 +122,10 @@ def pairwise_fold(
     rows and ``max_cols`` keep their greatest value. The result has one row
     per group with ``group_cols``, the folded value, ``count_name`` (rows
     folded) and the carried columns.
+
+    ``weight_col`` names a multiplicity column of input rows that have
+    already been collapsed (each row stands for that many equal rows); the
+    level-0 collapse is then skipped.
     """
     value_name = value_name or value_col
     group_cols, split_cols, order_cols = list(group_cols), list(split_cols), list(order_cols)
@@ -131,10 +136,13 @@ def pairwise_fold(
     tie_keys = group_cols + split_cols + order_cols + [value_col] + last_cols + max_cols
 
     # Level 0: collapse exact ties of the full order key (map-side combine).
-    ties = df.groupBy(*tie_keys).agg(
-        F.count(F.lit(1)).alias("__m"),
-        *[F.sum(c).alias(c) for c in sum_cols],
-    )
+    if weight_col is None:
+        ties = df.groupBy(*tie_keys).agg(
+            F.count(F.lit(1)).alias("__m"),
+            *[F.sum(c).alias(c) for c in sum_cols],
+        )
+    else:
+        ties = df.select(*tie_keys, F.col(weight_col).cast("bigint").alias("__m"), *sum_cols)
     if split_cols:
         # The split and group levels share one exchange on the group key.
         ties = ties.repartition(*group_cols)

@@ -56,18 +56,45 @@ def second_bars(trades: DataFrame, id_order: str = "text") -> DataFrame:
     ).select(*BAR_KEYS, F.col("last.trade_id").alias("trade_id"), F.col("last.price").alias("price"), "volume")
 
 
-def minute_bars(rows: DataFrame, average: str = "pairwise") -> DataFrame:
-    """One bar per day, symbol and minute from :func:`trade_rows` output.
-
-    The group's trades are ordered by time of day, trade number, then price.
-    ``price`` is the pairwise fold over that order (``average="pairwise"``)
-    or the arithmetic mean (``average="mean"``); ``trade_id`` is the last
-    trade's id in that order; ``volume`` the sum; ``n_trades`` the row
-    count; ``month`` the month directory of the day file.
+def collapse_repeats(trades: DataFrame) -> DataFrame:
+    """Readable trades with exact repeats collapsed, as :func:`trade_rows` columns plus ``copies``.
+
+    Rows equal in path, symbol, time, id and price are one entry with its
+    number of copies and their summed volume. The grouping uses the raw
+    columns and runs map-side first, so repeated lines are combined before
+    any shuffle; the derived columns are computed once per entry afterwards.
+    """
+    keys = ["path", "symbol", "trade_time", "trade_id", "price"]
+    collapsed = readable_trades(trades).groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("copies"), F.sum("volume").alias("volume")
+    )
+    return collapsed.select(
+        trade_date_from_path("path").alias("trade_date"),
+        month_from_path("path").alias("month"),
+        "symbol",
+        "trade_time",
+        minute_bucket("trade_time").alias("minute"),
+        "trade_id",
+        trade_number("trade_id").alias("trade_no"),
+        "price",
+        "volume",
+        "copies",
+    )
+
+
+def minute_bars(trades: DataFrame, average: str = "pairwise") -> DataFrame:
+    """One bar per day, symbol and minute from raw trade rows.
+
+    Only rows with a readable price and volume count. The group's trades are
+    ordered by time of day, trade number, then price. ``price`` is the
+    pairwise fold over that order (``average="pairwise"``) or the arithmetic
+    mean (``average="mean"``); ``trade_id`` is the last trade's id in that
+    order; ``volume`` the sum; ``n_trades`` the row count; ``month`` the
+    month directory of the day file.
     """
     if average == "pairwise":
         return pairwise_fold(
-            rows,
+            collapse_repeats(trades),
             MINUTE_KEYS,
             ["trade_no"],
             "price",
@@ -76,9 +103,10 @@ def minute_bars(rows: DataFrame, average: str = "pairwise") -> DataFrame:
             sum_cols=["volume"],
             max_cols=["month"],
             count_name="n_trades",
+            weight_col="copies",
         )
     if average == "mean":
-        return rows.groupBy(*MINUTE_KEYS).agg(
+        return trade_rows(trades).groupBy(*MINUTE_KEYS).agg(
             F.avg("price").alias("price"),
             F.count(F.lit(1)).alias("n_trades"),
             F.max(F.struct("trade_time", "trade_no", "price", "trade_id"))["trade_id"].alias("trade_id"),

@@ -133,14 +133,14 @@ def second_bars_numeric_order(spark: SparkSession, root: str) -> DataFrame:
 
 def minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars of every symbol with the pairwise-average price."""
-    return B.minute_bars(_rows(spark, root)).select(
+    return B.minute_bars(tables.trades(spark, root)).select(
         *B.MINUTE_KEYS, "trade_id", "price", "volume", "n_trades"
     )
 
 
 def minute_bars_mean(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars of every symbol with the arithmetic-mean price."""
-    return B.minute_bars(_rows(spark, root), average="mean").select(
+    return B.minute_bars(tables.trades(spark, root), average="mean").select(
         *B.MINUTE_KEYS, "trade_id", "price", "volume"
     )
 
@@ -245,9 +245,9 @@ FROM t JOIN m USING (trade_date, symbol) JOIN s USING (trade_date, symbol)
 
 
 def index_member_trades(spark: SparkSession, root: str, list_name: str = "index50") -> DataFrame:
-    """Readable trade rows of the symbols on a list, taken verbatim."""
+    """Trades rows of the symbols on a list, taken verbatim."""
     universe = raw_universe(tables.symbol_lists(spark, root), list_name)
-    return B.trade_rows(filter_universe(tables.trades(spark, root), universe))
+    return filter_universe(tables.trades(spark, root), universe)
 
 
 def _bar_layout(bars: DataFrame) -> DataFrame:
@@ -264,8 +264,7 @@ def build_minute_bars(spark: SparkSession, root: str) -> DataFrame:
 def minute_bars_clean_universe(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars of the cleaned wide universe instead of the raw index list."""
     universe = clean_symbols(tables.symbol_lists(spark, root), "broad500")
-    rows = B.trade_rows(filter_universe(tables.trades(spark, root), universe))
-    return _bar_layout(B.minute_bars(rows))
+    return _bar_layout(B.minute_bars(filter_universe(tables.trades(spark, root), universe)))
 
 
 def listed_second_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
@@ -302,12 +301,13 @@ def unmatched_second_bars(spark: SparkSession, root: str) -> DataFrame:
 
 def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Volume conservation from trades into minute and second bars, per day and symbol."""
-    rows = index_member_trades(spark, root)
+    members = index_member_trades(spark, root)
+    rows = B.trade_rows(members)
     keys = ["trade_date", "symbol"]
     direct = rows.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_trades"), F.sum("volume").alias("trade_volume")
     )
-    minutes = B.minute_bars(rows).groupBy(*keys).agg(
+    minutes = B.minute_bars(members).groupBy(*keys).agg(
         F.sum("volume").alias("minute_volume"), F.count(F.lit(1)).alias("n_minutes")
     )
     seconds = rows.groupBy(*B.BAR_KEYS).agg(F.sum("volume").alias("v")).groupBy(*keys).agg(
