@@ -45,54 +45,40 @@ _ELEMS = "__elems"
 EXACT_LIMIT = 4096
 
 
-def _zero() -> Column:
-    return F.struct(
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(None).cast("double").alias("a"),
-        F.lit(0.0).cast("double").alias("c"),
-        F.lit(None).cast("double").alias("head"),
-    )
+# The empty summary: no values, no fold yet, zero for the fold from zero.
+_ZERO = "named_struct('n', 0L, 'a', CAST(NULL AS DOUBLE), 'c', 0D, 'head', CAST(NULL AS DOUBLE))"
 
+# Fold one element (value v with multiplicity m) into a summary: the fold
+# from the run's first value (a) and from zero (c) each take m halving steps
+# towards v; a run of equal values folds to the value itself.
+_LEAF_STEP = """(acc, e) -> named_struct(
+  'n', acc.n + e.m,
+  'a', CASE WHEN acc.n = 0 THEN e.v
+            WHEN e.m = 1 THEN (acc.a + e.v) / 2
+            ELSE aggregate(sequence(1L, e.m), acc.a, (b, i) -> (b + e.v) / 2) END,
+  'c', CASE WHEN e.m = 1 THEN (acc.c + e.v) / 2
+            ELSE aggregate(sequence(1L, e.m), acc.c, (b, i) -> (b + e.v) / 2) END,
+  'head', coalesce(acc.head, e.v))"""
 
-def _halve_towards(start: Column, x: Column, times: Column) -> Column:
-    """Apply ``b -> (b + x) / 2`` ``times`` times to ``start``."""
-    return F.when(times == 1, (start + x) / 2).otherwise(
-        F.aggregate(F.sequence(F.lit(1).cast("bigint"), times), start, lambda b, _i: (b + x) / 2)
-    )
+# Append a folded run (n, a, c, head) to the summary of the runs before it.
+_SEGMENT_STEP = """(acc, g) -> named_struct(
+  'n', acc.n + g.n,
+  'a', CASE WHEN acc.n = 0 THEN g.a ELSE acc.a / power(2D, g.n) + g.c END,
+  'c', acc.c / power(2D, g.n) + g.c,
+  'head', coalesce(acc.head, g.head))"""
 
 
-def _leaf_step(acc: Column, e: Column) -> Column:
-    """Fold one element (a value with its multiplicity) into the summary."""
-    x, m = e["v"], e["m"]
-    first = acc["n"] == 0
-    a_first = x  # a run of equal values folds to the value itself
-    a_next = _halve_towards(acc["a"], x, m)
-    return F.struct(
-        (acc["n"] + m).alias("n"),
-        F.when(first, a_first).otherwise(a_next).alias("a"),
-        _halve_towards(acc["c"], x, m).alias("c"),
-        F.coalesce(acc["head"], x).alias("head"),
-    )
+def _summary_sql(elements_sql: str) -> str:
+    return f"aggregate({elements_sql}, {_ZERO}, {_LEAF_STEP})"
 
 
-def _segment_step(acc: Column, e: Column) -> Column:
-    """Append a folded run to the summary of the runs before it."""
-    scale = F.pow(F.lit(2.0), e["n"])
-    return F.struct(
-        (acc["n"] + e["n"]).alias("n"),
-        F.when(acc["n"] == 0, e["a"]).otherwise(acc["a"] / scale + e["c"]).alias("a"),
-        (acc["c"] / scale + e["c"]).alias("c"),
-        F.coalesce(acc["head"], e["head"]).alias("head"),
-    )
-
-
-def fold_sorted(elements: Column) -> Column:
-    """Pairwise fold of a sorted array of ``struct(..., v, m)`` elements.
+def fold_sorted(elements: str) -> Column:
+    """Pairwise fold of the sorted array column ``elements`` of ``struct(..., v, m)``.
 
     ``v`` is the value and ``m`` its multiplicity; the fold is sequential,
     exactly the one-pass result.
     """
-    return F.aggregate(elements, _zero(), _leaf_step)["a"]
+    return F.expr(_summary_sql(f"`{elements}`") + ".a")
 
 
 def pairwise_fold(
@@ -165,7 +151,7 @@ def pairwise_fold(
     if not split_cols:
         return leaf.select(
             *group_cols,
-            fold_sorted(F.col(_ELEMS)).alias(value_name),
+            fold_sorted(_ELEMS).alias(value_name),
             F.col("__m").alias(count_name),
             *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
             *sum_cols,
@@ -174,7 +160,7 @@ def pairwise_fold(
     small = size <= exact_limit
     seg = F.struct(
         *[F.col(c) for c in split_cols],
-        F.when(~small, F.aggregate(F.col(_ELEMS), _zero(), _leaf_step)).alias("summary"),
+        F.when(~small, F.expr(_summary_sql(_ELEMS))).alias("summary"),
         F.when(small, F.col(_ELEMS)).alias("leaves"),
         *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(f"last_{i}") for i in range(len(last_cols))],
     )
@@ -186,14 +172,11 @@ def pairwise_fold(
         *[F.sum(c).alias(c) for c in sum_cols],
         *[F.max(c).alias(c) for c in max_cols],
     )
-    segments = F.col(_ELEMS)
     # Small groups: one sequential fold over all elements, exactly the one-pass result.
-    exact = fold_sorted(F.flatten(F.transform(segments, lambda g: g["leaves"])))
+    exact = F.expr(_summary_sql(f"flatten(transform({_ELEMS}, g -> g.leaves))") + ".a")
     # Large groups: compose per-split summaries, folding small splits on the way.
-    summaries = F.transform(
-        segments, lambda g: F.coalesce(g["summary"], F.aggregate(g["leaves"], _zero(), _leaf_step))
-    )
-    composed = F.aggregate(summaries, _zero(), _segment_step)["a"]
+    summaries = f"transform({_ELEMS}, g -> coalesce(g.summary, {_summary_sql('g.leaves')}))"
+    composed = F.expr(f"aggregate({summaries}, {_ZERO}, {_SEGMENT_STEP}).a")
     return top.select(
         *group_cols,
         F.when(F.col("__size") <= exact_limit, exact).otherwise(composed).alias(value_name),

@@ -185,10 +185,10 @@ def window_memberships(lagged: DataFrame, size: int, slide: int, n_windows: int
 def model_rows(members: DataFrame, estimator: str = "ratio", alignment: str = "seed", sign: int = 1) -> DataFrame:
     """Attach every fitted quantity of its window to each membership row.
 
-    Two passes of window aggregates over ``(symbol, window_id)``: the first
-    computes the lag moments, the coefficients and the horizon seed, the
-    second the residual sums and the residual line. Horizon rows then carry
-    their projection and adjustment.
+    Two projections of window aggregates over ``(symbol, window_id)``: the
+    first computes the lag moments, the coefficients, the residuals and the
+    horizon seed; the second the residual sums, the residual line, the
+    projection and the adjustment. Both reuse one sort of the partition.
     """
     if alignment not in ("seed", "causal"):
         raise ValueError("alignment is 'seed' or 'causal'")
@@ -199,38 +199,38 @@ def model_rows(members: DataFrame, estimator: str = "ratio", alignment: str = "s
     def tsum(c: Column) -> Column:
         return F.sum(F.when(train, c)).over(w)
 
-    first_h = F.min(F.when(~train, F.struct("idx", "lag2", "lag1", "price"))).over(w)
-    pass1 = members.select(
+    moments = [tsum(y * x1), tsum(y * x2), tsum(x1 * x2), tsum(x1 * x1), tsum(x2 * x2)]
+    phi1, phi2 = ar2_coefficients(*moments, estimator=estimator)
+    first = F.min(F.when(~train, F.struct("idx", "lag2", "lag1", "price"))).over(w)
+    fitted = members.select(
         "*",
         F.count(F.when(train, F.lit(1))).over(w).alias("n_train"),
-        tsum(y * x1).alias("sy1"), tsum(y * x2).alias("sy2"), tsum(x1 * x2).alias("s12"),
-        tsum(x1 * x1).alias("s11"), tsum(x2 * x2).alias("s22"),
+        *[m.alias(n) for m, n in zip(moments, ("sy1", "sy2", "s12", "s11", "s22"))],
+        phi1.alias("phi1"),
+        phi2.alias("phi2"),
         F.count(F.when(~train, F.lit(1))).over(w).alias("m"),
-        first_h.alias("__first"),
+        first.alias("__first"),
     )
-    phi1, phi2 = ar2_coefficients(*(F.col(c) for c in ("sy1", "sy2", "s12", "s11", "s22")), estimator=estimator)
-    with_phi = pass1.select("*", phi1.alias("phi1"), phi2.alias("phi2"))
     e = F.when(train, y - F.col("phi1") * x1 - F.col("phi2") * x2)
-    with_e = with_phi.select("*", e.alias("residual"))
+    pass1 = fitted.withColumn("residual", e)
+
     ee = F.col("residual")
-    pass2 = with_e.select(
+    sums = [F.sum(F.when(ee.isNotNull(), y)).over(w), F.sum(ee).over(w), F.sum(y * ee).over(w), F.sum(ee * ee).over(w)]
+    slope, intercept = residual_line(F.col("n_train"), *sums)
+    s = F.col("__first.idx")
+    f_m2, f_m1 = (("__first.lag1", "__first.price") if alignment == "seed" else ("__first.lag2", "__first.lag1"))
+    f = F.when(~train, project(F.col("phi1"), F.col("phi2"), F.col(f_m2), F.col(f_m1), F.col("idx") - s))
+    implied, adjusted = adjust(f, slope, intercept, sign)
+    return pass1.select(
         "*",
-        F.sum(F.when(ee.isNotNull(), y)).over(w).alias("sum_y"),
-        F.sum(ee).over(w).alias("sum_e"),
-        F.sum(y * ee).over(w).alias("sum_ye"),
-        F.sum(ee * ee).over(w).alias("sum_e2"),
+        *[c.alias(n) for c, n in zip(sums, ("sum_y", "sum_e", "sum_ye", "sum_e2"))],
+        slope.alias("slope"),
+        intercept.alias("intercept"),
+        s.alias("s"),
+        f.alias("ar_forecast"),
+        implied.alias("implied_residual"),
+        adjusted.alias("adjusted_forecast"),
     )
-    slope, intercept = residual_line(*(F.col(c) for c in ("n_train", "sum_y", "sum_e", "sum_ye", "sum_e2")))
-    fitted = pass2.select("*", slope.alias("slope"), intercept.alias("intercept"))
-    s = F.col("__first.idx")
-    if alignment == "seed":
-        f_m2, f_m1 = F.col("__first.lag1"), F.col("__first.price")
-    else:
-        f_m2, f_m1 = F.col("__first.lag2"), F.col("__first.lag1")
-    f = F.when(~train, project(F.col("phi1"), F.col("phi2"), f_m2, f_m1, F.col("idx") - s))
-    implied, adjusted = adjust(F.col("ar_forecast"), F.col("slope"), F.col("intercept"), sign)
-    projected = fitted.select("*", s.alias("s"), f.alias("ar_forecast"))
-    return projected.select("*", implied.alias("implied_residual"), adjusted.alias("adjusted_forecast"))
 
 
 def walk_forward_rows(bars: DataFrame, size: int = 50, slide: int = 25, n_windows: int | None = 21,
