@@ -71,6 +71,7 @@ def test_causal_forecast_ignores_horizon_prices(spark, data_dir):
     moved = M.walk_forward_forecast(changed.drop("idx"), alignment="causal").select(
         "symbol", "idx", F.col("ar_forecast").alias("moved"))
     first = base.join(moved, ["symbol", "idx"]).where(F.col("idx") < 75).collect()
+    bars.unpersist()
     assert first and all(r.ar_forecast == r.moved for r in first)
 
 
