@@ -102,7 +102,7 @@ CORE = ["minute_bars", "build_second_bars_with_index", "split_records_by_company
 def _check(spark, root, name):
     job, sql = CASES[name]
     got = job(spark, root).toPandas()
-    exp = duck(root).sql(sql).df()[list(got.columns)]
+    exp = duck(root).sql(sql).df()
     assert_same_rows(got, exp, MODEL_RTOL if name in MODEL_CASES else 1e-9)
 
 

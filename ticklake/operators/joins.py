@@ -36,4 +36,8 @@ def lookup_join(
     regular shuffle join instead.
     """
     side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    return df.join(side, on=on, how=how)
+    joined = df.join(side, on=on, how=how)
+    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
+        # A filtering join keeps the rows' own column order.
+        joined = joined.select(*[F.col(f"`{c}`") for c in df.columns])
+    return joined
