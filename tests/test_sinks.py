@@ -101,3 +101,35 @@ def test_forecast_folders(spark, data_dir, scratch):
     idx = [r.idx for r in part.collect()]
     assert idx == sorted(idx)
     assert spark.read.parquet(os.path.join(out, "models")).count() > 0
+
+
+def test_minute_bar_months_are_never_overwritten(spark, data_dir, scratch):
+    from ticklake.plans import bars
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "months")
+    first = bars.run_build_minute_bars(spark, root, out)
+    assert first.written and all(w.startswith("month=") for w in first.written)
+    assert bars.run_build_minute_bars(spark, root, out).written == []
+    lines = spark.read.text(out).collect()
+    assert len(lines) == bars.build_minute_bars(spark, root).count()
+    assert all(len(r.value.split("|")) == 8 and r.value.split("|")[3:5] == ["", "EQ"] for r in lines)
+
+
+def test_second_bar_days(spark, data_dir, scratch):
+    from ticklake.plans import bars
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "days")
+    report = bars.run_build_second_bars_with_index(spark, root, out)
+    expected = bars.build_second_bars_with_index(spark, root)
+    assert sorted(report.written) == sorted(f"trade_date={r.trade_date}" for r in
+                                            expected.select("trade_date").distinct().collect())
+    assert spark.read.text(out).count() == expected.count()
+
+
+def test_command_line(spark, data_dir, scratch, capsys):
+    from ticklake.__main__ import main
+
+    main(["tag-days", os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "cli")])
+    assert '"written": ["month=' in capsys.readouterr().out

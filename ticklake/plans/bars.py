@@ -14,6 +14,7 @@ from ticklake.functions.columns import marker_tail, trade_date_from_path
 from ticklake.operators import bars as B
 from ticklake.operators.joins import lookup_join
 from ticklake.operators.universe import clean_symbols, filter_universe, raw_universe
+from ticklake.sinks.text import number_text, pipe_line, publish_partitioned
 from ticklake.sources import tables
 from ticklake.sources.scans import listed_tails
 
@@ -325,3 +326,27 @@ def minute_bars_split_order(spark: SparkSession, root: str) -> DataFrame:
     """Index-member minute bars folded in 32-bit floats, per input split then across splits."""
     universe = raw_universe(tables.symbol_lists(spark, root), "index50")
     return _bar_layout(B.split_order_minute_bars(tables.trades(spark, root), universe))
+
+
+def run_build_minute_bars(spark: SparkSession, root: str, out: str):
+    """Write the index members' minute bars as text, one folder per month.
+
+    Lines are ``trade_id|symbol|trade_date||EQ|minute|price|volume``; a month
+    folder that already exists is never overwritten (it is skipped and the
+    run resumes with the missing months).
+    """
+    bars = build_minute_bars(spark, root)
+    line = pipe_line("trade_id", "symbol", "trade_date", F.lit(""), F.lit("EQ"), "minute",
+                     number_text("price"), number_text("volume"))
+    return publish_partitioned(bars.select(line.alias("value"), "month"), out, ["month"])
+
+
+def run_build_second_bars_with_index(spark: SparkSession, root: str, out: str):
+    """Write enriched second bars as 8 pipe-separated fields, one folder per day.
+
+    Lines are ``trade_id|symbol|EQ|trade_date|trade_time|price|volume|index_value``.
+    """
+    bars = build_second_bars_with_index(spark, root)
+    line = pipe_line("trade_id", "symbol", "series", "trade_date", "trade_time",
+                     number_text("price"), number_text("volume"), number_text("index_value"))
+    return publish_partitioned(bars.select(line.alias("value"), "trade_date"), out, ["trade_date"])
