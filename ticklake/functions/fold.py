@@ -186,12 +186,3 @@ def pairwise_fold(
         *max_cols,
     )
 
-
-def pairwise_fold_expr(values: Column) -> Column:
-    """Sequential pairwise fold of an already ordered array of doubles."""
-    return F.aggregate(
-        values,
-        F.lit(None).cast("double"),
-        lambda a, x: F.when(a.isNull(), x).otherwise((a + x) / 2),
-    )
-
