@@ -148,7 +148,10 @@ def index_per_second(ticks: DataFrame, average: str = "pairwise") -> DataFrame:
     """
     typed = read_index_ticks(ticks)
     if average == "pairwise":
-        return pairwise_fold(typed, INDEX_KEYS, ["seq"], "index_value", count_name="n_ticks")
+        # Index lines are unique by file and line number, so there are no
+        # repeated rows to collapse: every tick is one element of weight 1.
+        return pairwise_fold(typed.withColumn("__one", F.lit(1)), INDEX_KEYS, ["seq"], "index_value",
+                             count_name="n_ticks", weight_col="__one")
     if average == "mean":
         return typed.groupBy(*INDEX_KEYS).agg(
             F.avg("index_value").alias("index_value"), F.count(F.lit(1)).alias("n_ticks")
