@@ -133,3 +133,19 @@ def test_command_line(spark, data_dir, scratch, capsys):
 
     main(["tag-days", os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "cli")])
     assert '"written": ["month=' in capsys.readouterr().out
+
+
+def test_parquet_layouts_and_month_pruning(spark, data_dir, scratch):
+    from pyspark.sql import functions as F
+
+    root = os.path.join(data_dir, "sf0.001")
+    out = os.path.join(scratch, "typed")
+    report = ingest.run_tag_trade_days(spark, root, out, fmt="parquet")
+    assert report.written
+    typed = spark.read.parquet(out)
+    assert typed.count() == ingest.tag_trade_days(spark, root).count()
+    text_out = os.path.join(scratch, "text")
+    ingest.run_tag_trade_days(spark, root, text_out)
+    months = [r.month for r in ingest.tag_trade_days(spark, root).select("month").distinct().collect()]
+    some = read_tagged_trade_files(spark, text_out, months=months[:1])
+    assert some.count() == ingest.tag_trade_days(spark, root).where(F.col("month") == months[0]).count()

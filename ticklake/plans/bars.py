@@ -328,25 +328,31 @@ def minute_bars_split_order(spark: SparkSession, root: str) -> DataFrame:
     return _bar_layout(B.split_order_minute_bars(tables.trades(spark, root), universe))
 
 
-def run_build_minute_bars(spark: SparkSession, root: str, out: str):
-    """Write the index members' minute bars as text, one folder per month.
+def run_build_minute_bars(spark: SparkSession, root: str, out: str, fmt: str = "text"):
+    """Write the index members' minute bars, one folder per month.
 
-    Lines are ``trade_id|symbol|trade_date||EQ|minute|price|volume``; a month
-    folder that already exists is never overwritten (it is skipped and the
-    run resumes with the missing months).
+    Text lines are ``trade_id|symbol|trade_date||EQ|minute|price|volume``;
+    ``fmt="parquet"`` writes the typed columns. A month folder that already
+    exists is never overwritten (it is skipped and the run resumes with the
+    missing months).
     """
     bars = build_minute_bars(spark, root)
-    line = pipe_line("trade_id", "symbol", "trade_date", F.lit(""), F.lit("EQ"), "minute",
-                     number_text("price"), number_text("volume"))
-    return publish_partitioned(bars.select(line.alias("value"), "month"), out, ["month"])
+    if fmt == "text":
+        line = pipe_line("trade_id", "symbol", "trade_date", F.lit(""), F.lit("EQ"), "minute",
+                         number_text("price"), number_text("volume"))
+        bars = bars.select(line.alias("value"), "month")
+    return publish_partitioned(bars, out, ["month"], fmt=fmt)
 
 
-def run_build_second_bars_with_index(spark: SparkSession, root: str, out: str):
-    """Write enriched second bars as 8 pipe-separated fields, one folder per day.
+def run_build_second_bars_with_index(spark: SparkSession, root: str, out: str, fmt: str = "text"):
+    """Write enriched second bars, one folder per day.
 
-    Lines are ``trade_id|symbol|EQ|trade_date|trade_time|price|volume|index_value``.
+    Text lines are ``trade_id|symbol|EQ|trade_date|trade_time|price|volume|index_value``;
+    ``fmt="parquet"`` writes the typed columns.
     """
     bars = build_second_bars_with_index(spark, root)
-    line = pipe_line("trade_id", "symbol", "series", "trade_date", "trade_time",
-                     number_text("price"), number_text("volume"), number_text("index_value"))
-    return publish_partitioned(bars.select(line.alias("value"), "trade_date"), out, ["trade_date"])
+    if fmt == "text":
+        line = pipe_line("trade_id", "symbol", "series", "trade_date", "trade_time",
+                         number_text("price"), number_text("volume"), number_text("index_value"))
+        bars = bars.select(line.alias("value"), "trade_date")
+    return publish_partitioned(bars, out, ["trade_date"], fmt=fmt)

@@ -154,20 +154,24 @@ def tag_trade_days(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def run_tag_trade_days(spark: SparkSession, root: str, out: str) -> PublishReport:
-    """Write the tagged lines of the listed files, one folder per month and day.
-
-    Day folders already present are kept as they are and skipped, so a rerun
-    after a stop writes only the missing days.
+def run_tag_trade_days(spark: SparkSession, root: str, out: str, fmt: str = "text") -> PublishReport:
+    """Write the listed files' trades, one folder per month and day.
+
+    ``fmt="text"`` writes each trade as its tagged line
+    (``trade_date|trade_id|symbol|series|trade_time|price|volume``);
+    ``fmt="parquet"`` writes the typed columns. Day folders already present
+    are kept as they are and skipped, so a rerun after a stop writes only
+    the missing days.
     """
     trades = listed_trades(spark, root)
-    lines = trades.select(
-        month_from_path("path").alias("month"),
-        date_of("path").alias("trade_date"),
-        pipe_line(date_of("path"), "trade_id", "symbol", "series", "trade_time",
-                  number_text("price"), number_text("volume")).alias("value"),
-    )
-    return publish_partitioned(lines, out, ["month", "trade_date"])
+    keys = [month_from_path("path").alias("month"), date_of("path").alias("trade_date")]
+    if fmt == "text":
+        line = pipe_line(date_of("path"), "trade_id", "symbol", "series", "trade_time",
+                         number_text("price"), number_text("volume"))
+        rows = trades.select(*keys, line.alias("value"))
+    else:
+        rows = trades.select(*keys, "trade_id", "symbol", "series", "trade_time", "price", "volume")
+    return publish_partitioned(rows, out, ["month", "trade_date"], fmt=fmt)
 
 
 def write_minute_bar_lines(bars: DataFrame, out: str) -> None:

@@ -111,16 +111,20 @@ def company_record_counts(spark: SparkSession, root: str) -> DataFrame:
     return record_counts(company_records(spark, root))
 
 
-def run_split_records_by_company(spark: SparkSession, root: str, out: str, trim: bool = False):
+def run_split_records_by_company(spark: SparkSession, root: str, out: str, trim: bool = False,
+                                 fmt: str = "text"):
     """Write one folder per source file and company, one record per line.
 
-    Lines that do not parse are written to ``<out>/_rejected`` (Parquet).
-    Companies without records get no folder. Returns the publish report.
+    ``fmt="parquet"`` writes the record rows with their line and position
+    instead. Lines that do not parse are set aside under ``<out>/_rejected``
+    (Parquet), once per run folder. Companies without records get no folder.
+    Returns the publish report.
     """
     records = company_records(spark, root, trim=trim)
-    report = publish_partitioned(
-        records.select(F.col("record").alias("value"), "source_file", "symbol"), out, ["source_file", "symbol"]
-    )
+    if fmt == "text":
+        records = records.select(F.col("record").alias("value"), "source_file", "symbol")
+    report = publish_partitioned(records, out, ["source_file", "symbol"], fmt=fmt)
+    rejected = f"{out.rstrip('/')}/_rejected"
     rejects = scans.grouped_record_rejects(listed_record_lines(spark, root))
-    rejects.write.mode("errorifexists").parquet(f"{out.rstrip('/')}/_rejected")
+    rejects.write.mode("ignore").parquet(rejected)
     return report

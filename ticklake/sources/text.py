@@ -40,15 +40,25 @@ def read_trade_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
     )
 
 
-def read_tagged_trade_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+def read_tagged_trade_files(spark: SparkSession, paths: str | Sequence[str],
+                            months: Sequence[str] | None = None) -> DataFrame:
     """Tagged trade lines ``trade_date|trade_id|symbol|series|trade_time|price|volume``.
 
-    Empty number fields (unreadable values) come back as null.
+    Given the root of a tagged-days output (``month=<Mon>/trade_date=<d>``
+    folders), ``months`` keeps only those month folders, which Spark prunes
+    before reading. Empty number fields (unreadable values) come back as null.
     """
     def num(i: int) -> Column:
         return F.when(_at(i) != "", _at(i)).cast("double")
 
-    return _fields(spark, paths).select(
+    if months is not None:
+        root = paths if isinstance(paths, str) else paths[0]
+        lines = spark.read.schema("value string, month string, trade_date string").text(root)
+        lines = lines.where(F.col("month").isin(list(months)))
+        fields = lines.select(F.split("value", _SPLIT, -1).alias("f"), "month")
+    else:
+        fields = _fields(spark, paths).withColumn("month", month_from_path("path"))
+    return fields.select(
         _at(0).alias("trade_date"), _at(1).alias("trade_id"), _at(2).alias("symbol"), _at(3).alias("series"),
         _at(4).alias("trade_time"), num(5).alias("price"), num(6).alias("volume"),
     )
