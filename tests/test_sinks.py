@@ -87,9 +87,13 @@ def test_company_folders(spark, data_dir, scratch):
     root = os.path.join(data_dir, "sf0.001")
     out = os.path.join(scratch, "companies")
     report = records.run_split_records_by_company(spark, root, out)
-    expected = records.split_records_by_company(spark, root).select("source_file", "symbol").distinct().count()
-    assert len(report.written) == expected
+    rows = records.split_records_by_company(spark, root)
+    assert len(report.written) == rows.select("source_file").distinct().count()
+    folders = [(s, c) for s in os.listdir(out) if s.startswith("source_file=")
+               for c in os.listdir(os.path.join(out, s)) if c.startswith("symbol=")]
+    assert len(folders) == rows.select("source_file", "symbol").distinct().count()
     assert os.path.isdir(os.path.join(out, "_rejected"))
+    assert records.run_split_records_by_company(spark, root, out).written == []
 
 
 def test_forecast_folders(spark, data_dir, scratch):
@@ -149,3 +153,13 @@ def test_parquet_layouts_and_month_pruning(spark, data_dir, scratch):
     months = [r.month for r in ingest.tag_trade_days(spark, root).select("month").distinct().collect()]
     some = read_tagged_trade_files(spark, text_out, months=months[:1])
     assert some.count() == ingest.tag_trade_days(spark, root).where(F.col("month") == months[0]).count()
+
+
+def test_quarantine_tables(spark, data_dir, scratch):
+    from ticklake.plans import quality
+
+    root = os.path.join(data_dir, "odd")
+    out = os.path.join(scratch, "quarantine")
+    quality.run_quarantine(spark, root, out)
+    assert spark.read.parquet(f"{out}/trades").count() == quality.validate_trades(spark, root).count() > 0
+    assert spark.read.parquet(f"{out}/index_ticks").count() == quality.validate_index_ticks(spark, root).count()

@@ -20,6 +20,7 @@ JOBS = {
     "second-bars": bars.run_build_second_bars_with_index,
     "split-records": records.run_split_records_by_company,
     "forecast": forecast.run_walk_forward_forecast,
+    "forecast-all-windows": forecast.run_walk_forward_forecast_full_series,
     "quarantine": quality.run_quarantine,
 }
 

@@ -350,3 +350,8 @@ def run_walk_forward_forecast(spark: SparkSession, root: str, out: str, n_window
     models = M.window_models(bars, SIZE, SLIDE, n_windows)
     publish_partitioned(models, f"{out.rstrip('/')}/models", ["symbol"], fmt="parquet")
     return report
+
+
+def run_walk_forward_forecast_full_series(spark: SparkSession, root: str, out: str):
+    """As :func:`run_walk_forward_forecast`, over every window each series allows."""
+    return run_walk_forward_forecast(spark, root, out, n_windows=None)

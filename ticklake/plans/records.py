@@ -115,6 +115,8 @@ def run_split_records_by_company(spark: SparkSession, root: str, out: str, trim:
                                  fmt: str = "text"):
     """Write one folder per source file and company, one record per line.
 
+    Each source file's folder (all its companies) is published at once, so a
+    rerun after a stop writes only the source files still missing.
     ``fmt="parquet"`` writes the record rows with their line and position
     instead. Lines that do not parse are set aside under ``<out>/_rejected``
     (Parquet), once per run folder. Companies without records get no folder.
@@ -123,7 +125,7 @@ def run_split_records_by_company(spark: SparkSession, root: str, out: str, trim:
     records = company_records(spark, root, trim=trim)
     if fmt == "text":
         records = records.select(F.col("record").alias("value"), "source_file", "symbol")
-    report = publish_partitioned(records, out, ["source_file", "symbol"], fmt=fmt)
+    report = publish_partitioned(records, out, ["source_file", "symbol"], fmt=fmt, depth=1)
     rejected = f"{out.rstrip('/')}/_rejected"
     rejects = scans.grouped_record_rejects(listed_record_lines(spark, root))
     rejects.write.mode("ignore").parquet(rejected)

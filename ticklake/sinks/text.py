@@ -69,32 +69,39 @@ def publish_partitioned(
     partition_cols: Sequence[str],
     fmt: str = "text",
     resume: bool = True,
+    depth: int | None = None,
 ) -> PublishReport:
-    """Write ``df`` partitioned by ``partition_cols``, one folder per partition value.
-
-    With ``resume`` the partitions already present under ``root`` are
-    filtered out before writing (an anti join against the folder listing),
-    so a rerun writes only what is missing. A partition folder is never
-    overwritten: if one appears between the check and the rename, it is
-    left alone and reported as refused.
+    """Write ``df`` partitioned by ``partition_cols``, publishing one folder per unit.
+
+    The published unit is the folder of the first ``depth`` partition
+    columns (all of them by default); for records filed by source file and
+    company, ``depth=1`` publishes each source file's folder, with all its
+    companies, in one rename, which keeps the number of renames bounded by
+    the number of source files. With ``resume`` the units already present
+    under ``root`` are filtered out before writing (an anti join against the
+    folder listing), so a rerun writes only what is missing. A unit folder
+    is never overwritten: if one appears between the check and the rename,
+    it is left alone and reported as refused.
     """
     spark = df.sparkSession
     partition_cols = list(partition_cols)
+    unit_cols = partition_cols[: depth or len(partition_cols)]
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
     todo = df
     if resume and fs.exists(Path(root)):
-        done = existing_partitions(spark, root, partition_cols)
-        todo = lookup_join(df, done, partition_cols, "left_anti")
+        done = existing_partitions(spark, root, unit_cols)
+        todo = lookup_join(df, done, unit_cols, "left_anti")
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
     todo.write.mode("errorifexists").partitionBy(*partition_cols).format(fmt).save(staging)
     report = PublishReport()
-    pattern = "/".join([staging] + ["*"] * len(partition_cols))
+    pattern = "/".join([staging] + ["*"] * len(unit_cols))
+    staging_path = str(Path(staging).toUri().getPath())
     for st in fs.globStatus(Path(pattern)) or []:
         if not st.isDirectory():
             continue
         src = st.getPath()
-        rel = str(src.toUri().getPath())[len(str(Path(staging).toUri().getPath())) + 1:]
+        rel = str(src.toUri().getPath())[len(staging_path) + 1:]
         dst = Path(f"{root.rstrip('/')}/{rel}")
         if fs.exists(dst):
             report.refused.append(rel)
