@@ -19,17 +19,16 @@ group-bys, each over a bounded set of elements:
 
 1. exact ties of the order key collapse into ``(value, multiplicity)`` with a
    map-side partial aggregate, so repeated lines never pile up in one task;
-2. each split group (for trades, one second) folds its sorted elements
-   sequentially, exactly as the one-pass fold would;
-3. each group (for trades, one minute) composes its sorted split summaries.
-
-Within a split group the result is bit-for-bit the sequential fold; across
-split groups it equals it up to floating-point rounding of the composition
-(relative error near 1e-16). Groups of at most ``exact_limit`` distinct
-elements carry their sorted elements up to the top level and are folded
-sequentially there, so for them the result is exactly the one-pass fold;
-only larger groups rely on the composition, which keeps memory per task
-bounded by ``exact_limit`` elements plus one summary per split group.
+2. each split group (for trades, one second) sorts its elements; a split
+   group with more than ``exact_limit`` elements is folded there and passes
+   on only its summary;
+3. each group (for trades, one minute) with at most ``exact_limit`` elements
+   in all folds them sequentially in one pass, bit-for-bit the one-pass
+   result; a larger group composes its split summaries in split order.
+
+The composition equals the sequential fold up to floating-point rounding
+(relative error near 1e-16). No array ever holds more than ``exact_limit``
+elements, plus one summary per split group, whatever the size of a group.
 """
 
 from __future__ import annotations
