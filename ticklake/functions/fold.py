@@ -27,8 +27,11 @@ group-bys, each over a bounded set of elements:
    result; a larger group composes its split summaries in split order.
 
 The composition equals the sequential fold up to floating-point rounding
-(relative error near 1e-16). No array ever holds more than ``exact_limit``
-elements, plus one summary per split group, whatever the size of a group.
+(relative error near 1e-16). An array holds at most the distinct elements
+of one split group (for trades: the trades of one symbol in one second,
+which trade numbers make unique within a day file), and at the group level
+at most ``exact_limit`` elements plus one summary per split group, however
+large the group grows.
 """
 
 from __future__ import annotations
