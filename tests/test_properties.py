@@ -117,3 +117,14 @@ def test_approximate_sketches_meet_their_bounds(spark, data_dir):
             assert ranks, "a quantile must be a price of the group"
             slack = max(1, 0.01 * r.n)
             assert any(abs(k - target) <= slack for k in ranks)
+
+
+def test_fold_with_two_split_columns(spark):
+    rnd = random.Random(13)
+    values = [round(rnd.uniform(50, 60), 2) for _ in range(500)]
+    rows = [(0, f"{i // 100:02d}", (i % 100) // 9, i, v) for i, v in enumerate(values)]
+    df = spark.createDataFrame(rows, "g int, sec string, block int, k int, v double").repartition(4)
+    exact = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec", "block"]).first().v
+    composed = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec", "block"], exact_limit=5).first().v
+    assert exact == sequential_fold(values)
+    assert composed == pytest.approx(exact, rel=1e-13)

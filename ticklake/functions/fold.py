@@ -19,7 +19,8 @@ group-bys, each over a bounded set of elements:
 
 1. exact ties of the order key collapse into ``(value, multiplicity)`` with a
    map-side partial aggregate, so repeated lines never pile up in one task;
-2. each split group (for trades, one second) sorts its elements; a split
+2. each split group (for trades, one second and one block of trade
+   numbers) sorts its elements; a split
    group with more than ``exact_limit`` elements is folded there and passes
    on only its summary;
 3. each group (for trades, one minute) with at most ``exact_limit`` elements
@@ -28,10 +29,10 @@ group-bys, each over a bounded set of elements:
 
 The composition equals the sequential fold up to floating-point rounding
 (relative error near 1e-16). An array holds at most the distinct elements
-of one split group (for trades: the trades of one symbol in one second,
-which trade numbers make unique within a day file), and at the group level
-at most ``exact_limit`` elements plus one summary per split group, however
-large the group grows.
+of one split group (for trades: one symbol's trades of one second within
+one block of trade numbers, which are unique within a day file), and at the
+group level at most ``exact_limit`` elements plus one summary per split
+group, however large the group grows.
 """
 
 from __future__ import annotations

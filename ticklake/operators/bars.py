@@ -18,6 +18,9 @@ from ticklake.operators.universe import filter_universe
 from ticklake.sources.scans import read_index_ticks, readable_trades
 
 BAR_KEYS = ["trade_date", "symbol", "trade_time"]
+
+# Trade numbers per split group of the minute-bar fold.
+TRADE_BLOCK = 4096
 MINUTE_KEYS = ["trade_date", "symbol", "minute"]
 INDEX_KEYS = ["trade_date", "tick_time"]
 
@@ -93,12 +96,17 @@ def minute_bars(trades: DataFrame, average: str = "pairwise") -> DataFrame:
     month directory of the day file.
     """
     if average == "pairwise":
+        # Split groups are one second and one block of trade numbers: both
+        # follow the order, and a block holds at most TRADE_BLOCK trade numbers.
+        entries = collapse_repeats(trades).withColumn(
+            "trade_block", F.floor(F.col("trade_no") / F.lit(TRADE_BLOCK)).cast("bigint")
+        )
         return pairwise_fold(
-            collapse_repeats(trades),
+            entries,
             MINUTE_KEYS,
             ["trade_no"],
             "price",
-            split_cols=["trade_time"],
+            split_cols=["trade_time", "trade_block"],
             last_cols=["trade_id"],
             sum_cols=["volume"],
             max_cols=["month"],
