@@ -43,6 +43,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _ELEMS = "__elems"
+ELEMENTS = _ELEMS
 
 # Largest number of distinct elements of a group folded exactly at the top level.
 EXACT_LIMIT = 4096
@@ -84,6 +85,19 @@ def fold_sorted(elements: str) -> Column:
     return F.expr(_summary_sql(f"`{elements}`") + ".a")
 
 
+def element(order_cols: Sequence[str], value_col: str, last_cols: Sequence[str], weight: Column) -> Column:
+    """One fold element: the order columns, the value ``v``, carried ``last_i`` columns and weight ``m``.
+
+    Sorting an array of these structs sorts by the order, then the value.
+    """
+    return F.struct(
+        *[F.col(c) for c in order_cols],
+        F.col(value_col).alias("v"),
+        *[F.col(c).alias(f"last_{i}") for i, c in enumerate(last_cols)],
+        weight.cast("bigint").alias("m"),
+    )
+
+
 def pairwise_fold(
     df: DataFrame,
     group_cols: Sequence[str],
@@ -138,19 +152,12 @@ def pairwise_fold(
 
     # Level 1: per split group, the sorted elements; a group larger than
     # ``exact_limit`` is folded here and passes on only its summary.
-    elem = F.struct(
-        *[F.col(c) for c in order_cols],
-        F.col(value_col).alias("v"),
-        *[F.col(c).alias(f"last_{i}") for i, c in enumerate(last_cols)],
-        F.col("__m").alias("m"),
-    )
     leaf = ties.groupBy(*(group_cols + split_cols)).agg(
-        F.sort_array(F.collect_list(elem)).alias(_ELEMS),
+        F.sort_array(F.collect_list(element(order_cols, value_col, last_cols, F.col("__m")))).alias(_ELEMS),
         F.sum("__m").alias("__m"),
         *[F.sum(c).alias(c) for c in sum_cols],
         *[F.max(c).alias(c) for c in max_cols],
     )
-    size = F.size(_ELEMS)
     if not split_cols:
         return leaf.select(
             *group_cols,
@@ -160,6 +167,30 @@ def pairwise_fold(
             *sum_cols,
             *max_cols,
         )
+    return compose_split_groups(leaf, group_cols, split_cols, last_cols, sum_cols, max_cols,
+                                value_name, count_name, exact_limit)
+
+
+def compose_split_groups(
+    split_groups: DataFrame,
+    group_cols: Sequence[str],
+    split_cols: Sequence[str],
+    last_cols: Sequence[str] = (),
+    sum_cols: Sequence[str] = (),
+    max_cols: Sequence[str] = (),
+    value_name: str = "value",
+    count_name: str = "n",
+    exact_limit: int = EXACT_LIMIT,
+) -> DataFrame:
+    """Top level of the fold: one row per group from its split groups.
+
+    ``split_groups`` has one row per split group with ``group_cols``,
+    ``split_cols``, the sorted :func:`element` structs in ``ELEMENTS``, the
+    row count ``__m`` and the carried sum and max columns.
+    """
+    group_cols, split_cols = list(group_cols), list(split_cols)
+    last_cols, sum_cols, max_cols = list(last_cols), list(sum_cols), list(max_cols)
+    size = F.size(_ELEMS)
     small = size <= exact_limit
     seg = F.struct(
         *[F.col(c) for c in split_cols],
@@ -168,7 +199,7 @@ def pairwise_fold(
         *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(f"last_{i}") for i in range(len(last_cols))],
     )
     # Level 2: per group, its split groups in order.
-    top = leaf.groupBy(*group_cols).agg(
+    top = split_groups.groupBy(*group_cols).agg(
         F.sort_array(F.collect_list(seg)).alias(_ELEMS),
         F.sum("__m").alias(count_name),
         F.sum(F.when(small, size).otherwise(F.lit(exact_limit + 1))).alias("__size"),
