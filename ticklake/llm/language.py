@@ -21,7 +21,7 @@ from ticklake.llm.common import by_size, free_name, saved, table
 
 UNKNOWN = "und"
 PROFILE = 400
-BLOCK_CHARS = 1 << 20
+BLOCK_CHARS = 1 << 18
 CHAR_BITS = 21
 
 

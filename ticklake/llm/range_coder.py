@@ -124,7 +124,7 @@ def decode(blocks: list[bytes], size: int) -> np.ndarray:
         width = (unit * (seen.starts[rows, choice + 1] - start).astype(np.uint64)) >> bits.astype(np.uint64)
         rest = ((code - low) // width).astype(np.int64)
         low += width * rest.astype(np.uint64)
-        other = np.where(length > 0, (1 << bits) | rest, 0)
+        other = np.where(length > 0, ((1 << bits) | rest) & 0xFFFF, 0)  # damaged blocks decode to wrong ids, not to none
         now = np.where(choice == 0, seen.guess[0], np.where(choice == 1, seen.guess[1], other)).astype(np.int64)
         on = narrowed(low, width)
         low[on] <<= WORD

@@ -22,7 +22,7 @@ from ticklake.llm.common import by_size, table
 
 SINGLE_SPACE = re.compile(r"(?<=[^ ]) (?=[^ ])")
 BATCH_CHARS = 1 << 20
-MEMO_PARTS = 400_000
+MEMO_PARTS = 300_000
 
 
 def parts(text: str) -> list[str]:
@@ -62,7 +62,7 @@ def count_tokens(text: Column, model_file: str) -> Column:
     def counts(texts: pa.Array) -> pa.Array:
         count = _counter(model_file)
         found: list[int] = []
-        for group in by_size((t or "" for t in texts.to_pylist()), BATCH_CHARS):
+        for group in by_size((t.as_py() or "" for t in texts), BATCH_CHARS):
             found += count(group)
         return pa.array(found, pa.int64())
 

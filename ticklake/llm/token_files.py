@@ -35,7 +35,7 @@ END_ID = 1
 BLOCK_IDS = 4096
 SIDE_BY_SIDE = 1024
 BATCH_CHARS = 1 << 20
-MEMO_WORDS = 400_000
+MEMO_WORDS = 250_000
 ASCII_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
@@ -142,7 +142,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str) -> Data
         end = np.array([END_ID], "<u2")
         for batch in batches:
             rows = iter(batch["doc_id"].to_pylist())
-            for group in by_size((t or "" for t in batch["text"].to_pylist()), BATCH_CHARS):
+            for group in by_size((t.as_py() or "" for t in batch["text"]), BATCH_CHARS):
                 for ids in ids_of(group):
                     file = file or TokenFile(files.open_output_stream(name, compression=None))
                     file.add(next(rows), np.append(ids, end))

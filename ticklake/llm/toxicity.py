@@ -36,7 +36,7 @@ INSULTS = frozenset(
 #: Words that address the reader, in the same languages.
 SECOND_PERSON = frozenset("you your yours yourself du dich dir dein deine ihr euch tu toi te ton ta vous votre tú ti usted".split())
 #: Digits and signs that stand in for letters.
-LOOKALIKES = str.maketrans("013457@$!", "oleastasi")
+LOOKALIKES = str.maketrans("013457@$!", "oieastasi")
 EDGES = "\"'.,;:!?()[]{}<>*#%&|-_=+/\\"
 NEAR_WORDS = 4
 FEATURES = 13
