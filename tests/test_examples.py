@@ -158,21 +158,6 @@ def test_index_join_never_crosses_days(spark):
     assert B.join_index(B.second_bars(trades), index).count() == 0
 
 
-def test_partition_seeded_lags(spark):
-    prices = [float(i + 1) for i in range(10)]
-    got = S.partition_seeded_lags(S.index_series(series_bars(spark, prices)), n_partitions=3)
-    rows = {r.idx: r for r in got.collect()}
-    # Length 10 in 3 blocks (0-3, 4-6, 7-9) with partlen 3: block 1 starts at 4 and is
-    # seeded from positions 2 and 1, block 2 starts at 7 and is seeded from 5 and 4.
-    assert (rows[0].lag1, rows[1].lag2) == (-1.0, -1.0)
-    assert (rows[4].lag1, rows[4].lag2) == (3.0, 2.0)
-    assert (rows[5].lag1, rows[5].lag2) == (5.0, 3.0)
-    assert (rows[7].lag1, rows[7].lag2) == (6.0, 5.0)
-    assert (rows[9].lag1, rows[9].lag2) == (9.0, 8.0)
-    short = S.partition_seeded_lags(S.index_series(series_bars(spark, prices[:2])), n_partitions=3)
-    assert all(r.lag1 is None for r in short.collect())
-
-
 def test_extra_fields_ignored_short_line_fails(spark, scratch):
     from ticklake.sources.text import read_trade_files
 
@@ -189,10 +174,3 @@ def test_extra_fields_ignored_short_line_fails(spark, scratch):
         f.write("1|AAA|EQ|09:15:00|oops|3\n")
     with pytest.raises(Exception):
         read_trade_files(spark, bad).collect()
-
-
-def test_split_order_bars_use_float32(spark):
-    universe = spark.createDataFrame([("AAA",)], "symbol string")
-    got = B.split_order_minute_bars(trades_df(spark, EXAMPLE_TRADES), universe).first()
-    assert got.price == pytest.approx(13.625) and got.volume == 15.0
-    assert got.trade_id in {"99", "100", "101", "102"}

@@ -16,7 +16,7 @@ from ticklake.operators import forecast as M
 from ticklake.plans import bars as plan_bars
 from ticklake.sources import tables
 
-from .helpers import sequential_fold
+from .helpers import day_path, sequential_fold, ticks_df, trades_df
 
 PRICES = st.lists(st.floats(min_value=0.01, max_value=1e5, allow_nan=False, width=64), min_size=1, max_size=40)
 
@@ -32,17 +32,33 @@ def test_fold_equals_loop_and_stays_in_range(spark, groups):
     df = spark.createDataFrame(rows, "g int, sec string, k int, v double").repartition(3)
     got = {r.g: r.v for r in pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec"]).collect()}
     for g, values in enumerate(groups):
-        assert got[g] == sequential_fold(values)
+        assert got[g] == pytest.approx(sequential_fold(values), rel=1e-12)
         assert min(values) <= got[g] <= max(values)
 
 
-def test_fold_composition_beyond_exact_limit(spark):
+def test_busy_minutes_fold_in_blocks(spark):
     rnd = random.Random(11)
-    values = [round(rnd.uniform(100, 200), 2) for _ in range(300)]
-    df = spark.createDataFrame([(0, f"{i // 7:03d}", i, v) for i, v in enumerate(values)],
-                               "g int, sec string, k int, v double")
-    got = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec"], exact_limit=16).first().v
-    assert got == pytest.approx(sequential_fold(values), rel=1e-13)
+    path = day_path("20310203")
+    # Made-up trades: 20,000 in one minute, of one symbol at one price and of another at many.
+    prices = {"FLAT": [1013.35] * 20_000, "MIXED": [round(rnd.uniform(100, 200), 2) for _ in range(20_000)]}
+    rows = [
+        (path, str(i + 1), symbol, "EQ", f"09:15:{i // 400:02d}", price, 1.0)
+        for symbol, values in prices.items()
+        for i, price in enumerate(values)
+    ]
+    got = {r.symbol: r for r in B.minute_bars(trades_df(spark, rows)).collect()}
+    assert got["FLAT"].price == 1013.35 and got["FLAT"].n_trades == 20_000
+    assert got["MIXED"].price == pytest.approx(sequential_fold(prices["MIXED"]), rel=1e-12)
+    assert got["MIXED"].trade_id == "20000"
+
+
+def test_busy_index_seconds_fold_in_blocks(spark):
+    rnd = random.Random(12)
+    levels = [round(rnd.uniform(21000, 22000), 2) for _ in range(20_000)]
+    # Made-up ticks, all in one second.
+    ticks = ticks_df(spark, [("/index/level50/20310203.nft", i, "09:15:00", v) for i, v in enumerate(levels)])
+    got = B.index_per_second(ticks).first()
+    assert got.n_ticks == 20_000 and got.index_value == pytest.approx(sequential_fold(levels), rel=1e-12)
 
 
 def test_results_do_not_depend_on_partitioning(spark, data_dir):
@@ -124,7 +140,5 @@ def test_fold_with_two_split_columns(spark):
     values = [round(rnd.uniform(50, 60), 2) for _ in range(500)]
     rows = [(0, f"{i // 100:02d}", (i % 100) // 9, i, v) for i, v in enumerate(values)]
     df = spark.createDataFrame(rows, "g int, sec string, block int, k int, v double").repartition(4)
-    exact = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec", "block"]).first().v
-    composed = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec", "block"], exact_limit=5).first().v
-    assert exact == sequential_fold(values)
-    assert composed == pytest.approx(exact, rel=1e-13)
+    got = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec", "block"]).first().v
+    assert got == pytest.approx(sequential_fold(values), rel=1e-12)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from urllib.parse import unquote
 
 import pytest
 
@@ -12,6 +13,8 @@ from ticklake.plans.forecast import run_walk_forward_forecast
 from ticklake.sinks.text import publish_partitioned
 from ticklake.sources.text import read_minute_bar_files, read_tagged_trade_files
 
+from .helpers import LIST_SCHEMA, MANIFEST_SCHEMA, RECORD_SCHEMA
+
 
 @pytest.mark.parametrize("value, text", [
     (314.0, "314.0"), (107.15, "107.15"), (1.0e7, "10000000.0"), (12345678.9, "12345678.9"),
@@ -92,8 +95,30 @@ def test_company_folders(spark, data_dir, scratch):
     folders = [(s, c) for s in os.listdir(out) if s.startswith("source_file=")
                for c in os.listdir(os.path.join(out, s)) if c.startswith("symbol=")]
     assert len(folders) == rows.select("source_file", "symbol").distinct().count()
-    assert os.path.isdir(os.path.join(out, "_rejected"))
-    assert records.run_split_records_by_company(spark, root, out).written == []
+    again = records.run_split_records_by_company(spark, root, out)
+    assert again.written == [] and [unquote(s) for s in again.skipped] == sorted(map(unquote, report.written))
+
+
+def test_rejected_lines_of_later_files_are_stored(spark, scratch):
+    # Made-up record lines; the second one of each file is cut short.
+    files = [f"/results/NSE/Feb/2031020{d}.trd" for d in (3, 4)]
+    lines = [(f, f"{f}/part-0", i, line) for f in files for i, line in enumerate(["(AAA,List(1:2:3))", "(AAA,List(1:2"])]
+    out = os.path.join(scratch, "companies")
+    for listed in (1, 2):
+        root = os.path.join(scratch, f"run-{listed}")
+        manifest = [("record_files", i, f"hdfs://store.test{f}") for i, f in enumerate(files[:listed])]
+        spark.createDataFrame(lines, RECORD_SCHEMA).write.parquet(f"{root}/grouped_records.parquet")
+        spark.createDataFrame(manifest, MANIFEST_SCHEMA).write.parquet(f"{root}/file_manifest.parquet")
+        spark.createDataFrame([("companies", 0, "AAA")], LIST_SCHEMA).write.parquet(f"{root}/symbol_lists.parquet")
+        records.run_split_records_by_company(spark, root, out)
+        assert spark.read.parquet(f"{out}/_rejected").count() == listed
+
+
+def test_small_folders_hold_one_file(spark, scratch):
+    rows = spark.range(400).selectExpr("cast(id as string) value", "id % 4 as day").repartition(8)
+    publish_partitioned(rows, f"{scratch}/days", ["day"])
+    for day in range(4):
+        assert len([f for f in os.listdir(f"{scratch}/days/day={day}") if f.endswith(".txt")]) == 1
 
 
 def test_forecast_folders(spark, data_dir, scratch):
@@ -120,6 +145,19 @@ def test_minute_bar_months_are_never_overwritten(spark, data_dir, scratch):
     assert all(len(r.value.split("|")) == 8 and r.value.split("|")[3:5] == ["", "EQ"] for r in lines)
 
 
+def test_forecast_from_stored_bars_equals_forecast_from_trades(spark, data_dir, scratch):
+    from ticklake.plans import bars, forecast
+
+    root = os.path.join(data_dir, "sf0.001")
+    folders = [os.path.join(scratch, name) for name in ("once", "twice")]
+    for folder in folders:
+        bars.run_build_minute_bars(spark, root, folder)
+    want = forecast.walk_forward_forecast(spark, root)
+    for paths in (folders[0], [f"{f}/month=*" for f in folders]):
+        got = forecast.forecast_stored_bars(spark, paths)
+        assert got.columns == want.columns and got.exceptAll(want).count() == 0 and got.count() == want.count() > 0
+
+
 def test_second_bar_days(spark, data_dir, scratch):
     from ticklake.plans import bars
 

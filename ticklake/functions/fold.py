@@ -1,38 +1,21 @@
 """The ordered pairwise fold ("pairwise average") as a distributed aggregate.
 
-Bars average prices with ``a = first; a = (a + next) / 2`` over the values
-of a group in a fixed order. That is not a mean: it weights the
-k-th of n values by ``2^-(n-k+1)`` (the first by ``2^-(n-1)``), so it depends
-on the order and cannot be merged from arbitrary partial results.
-
-Each step ``a -> (a + x) / 2`` is an affine map, and affine maps compose.
-An ordered run of values is summarised by
-
-* ``n``    the number of values,
-* ``a``    the fold of the run started from its own first value,
-* ``c``    the fold of the run started from zero,
-* ``head`` its first value,
-
-and two adjacent runs L, R combine as ``a = a_L / 2^n_R + c_R`` and
-``c = c_L / 2^n_R + c_R``. That lets the fold run as a tree of ordinary
-group-bys, each over a bounded set of elements:
-
-1. exact ties of the order key collapse into ``(value, multiplicity)`` with a
-   map-side partial aggregate, so repeated lines never pile up in one task;
-2. each split group (for trades, one second and one block of trade
-   numbers) sorts its elements; a split
-   group with more than ``exact_limit`` elements is folded there and passes
-   on only its summary;
-3. each group (for trades, one minute) with at most ``exact_limit`` elements
-   in all folds them sequentially in one pass, bit-for-bit the one-pass
-   result; a larger group composes its split summaries in split order.
-
-The composition equals the sequential fold up to floating-point rounding
-(relative error near 1e-16). An array holds at most the distinct elements
-of one split group (for trades: one symbol's trades of one second within
-one block of trade numbers, which are unique within a day file), and at the
-group level at most ``exact_limit`` elements plus one summary per split
-group, however large the group grows.
+Bars average prices with ``a = first; a = (a + next) / 2`` over the values of
+a group in a fixed order. That is not a mean: later values weigh more, so the
+result depends on the order and cannot be merged from arbitrary parts.
+
+Each step is an affine map, and ordered runs of steps compose. A run of values
+is summarised by its length ``n``, its fold ``a``, the same fold started from
+zero ``c``, and its least and greatest value. Two adjacent runs L and R combine
+as ``a = a_L / 2^n_R + c_R`` and ``c = c_L / 2^n_R + c_R``.
+
+The rows of a group are therefore dealt into blocks that follow the order (for
+trades, one second and one range of trade numbers). Every block is reduced to
+its summary, and each group combines the summaries of its blocks. No array
+holds more than the rows of one block or one summary for each block, and no
+group has to fit in one task. The result equals the one-pass fold but for
+rounding in the last digit; it never leaves the range of the values, so equal
+values fold to exactly that value.
 """
 
 from __future__ import annotations
@@ -42,137 +25,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_ELEMS = "__elems"
-ELEMENTS = _ELEMS
+SUMMARY = "__summary"
+_ELEMENTS = "__elements"
 
-# Largest number of distinct elements of a group folded exactly at the top level.
-EXACT_LIMIT = 4096
+_EMPTY = (
+    "named_struct('n', 0L, 'a', CAST(NULL AS DOUBLE), 'c', 0D, "
+    "'low', CAST(NULL AS DOUBLE), 'high', CAST(NULL AS DOUBLE))"
+)
+_ADD_VALUE = """(s, e) -> named_struct(
+  'n', s.n + 1, 'a', coalesce((s.a + e.v) / 2, e.v), 'c', (s.c + e.v) / 2,
+  'low', least(s.low, e.v), 'high', greatest(s.high, e.v))"""
+_ADD_RUN = """(s, r) -> named_struct(
+  'n', s.n + r.n, 'a', coalesce(s.a / power(2D, r.n) + r.c, r.a), 'c', s.c / power(2D, r.n) + r.c,
+  'low', least(s.low, r.low), 'high', greatest(s.high, r.high))"""
 
 
-# The empty summary: no values, no fold yet, zero for the fold from zero.
-_ZERO = "named_struct('n', 0L, 'a', CAST(NULL AS DOUBLE), 'c', 0D, 'head', CAST(NULL AS DOUBLE))"
-
-# Fold one element (value v with multiplicity m) into a summary: the fold
-# from the run's first value (a) and from zero (c) each take m halving steps
-# towards v; a run of equal values folds to the value itself.
-_LEAF_STEP = """(acc, e) -> named_struct(
-  'n', acc.n + e.m,
-  'a', CASE WHEN acc.n = 0 THEN e.v
-            WHEN e.m = 1 THEN (acc.a + e.v) / 2
-            ELSE aggregate(sequence(1L, e.m), acc.a, (b, i) -> (b + e.v) / 2) END,
-  'c', CASE WHEN e.m = 1 THEN (acc.c + e.v) / 2
-            ELSE aggregate(sequence(1L, e.m), acc.c, (b, i) -> (b + e.v) / 2) END,
-  'head', coalesce(acc.head, e.v))"""
-
-# Append a folded run (n, a, c, head) to the summary of the runs before it.
-_SEGMENT_STEP = """(acc, g) -> named_struct(
-  'n', acc.n + g.n,
-  'a', CASE WHEN acc.n = 0 THEN g.a ELSE acc.a / power(2D, g.n) + g.c END,
-  'c', acc.c / power(2D, g.n) + g.c,
-  'head', coalesce(acc.head, g.head))"""
-
-
-def _summary_sql(elements_sql: str) -> str:
-    return f"aggregate({elements_sql}, {_ZERO}, {_LEAF_STEP})"
-
-
-def fold_sorted(elements: str) -> Column:
-    """Pairwise fold of the sorted array column ``elements`` of ``struct(..., v, m)``.
-
-    ``v`` is the value and ``m`` its multiplicity; the fold is sequential,
-    exactly the one-pass result.
-    """
-    return F.expr(_summary_sql(f"`{elements}`") + ".a")
-
-
-def element(order_cols: Sequence[str], value_col: str, last_cols: Sequence[str], weight: Column) -> Column:
-    """One fold element: the order columns, the value ``v``, carried ``last_i`` columns and weight ``m``.
-
-    Sorting an array of these structs sorts by the order, then the value.
-    """
-    return F.struct(
-        *[F.col(c) for c in order_cols],
-        F.col(value_col).alias("v"),
-        *[F.col(c).alias(f"last_{i}") for i, c in enumerate(last_cols)],
-        weight.cast("bigint").alias("m"),
-    )
-
-
-def pairwise_fold(
-    df: DataFrame,
-    group_cols: Sequence[str],
+def block_aggregates(
     order_cols: Sequence[str],
     value_col: str,
-    *,
-    split_cols: Sequence[str] = (),
     last_cols: Sequence[str] = (),
     sum_cols: Sequence[str] = (),
     max_cols: Sequence[str] = (),
-    value_name: str | None = None,
-    count_name: str = "n",
-    exact_limit: int = EXACT_LIMIT,
-    weight_col: str | None = None,
-) -> DataFrame:
-    """Ordered pairwise fold of ``value_col`` per ``group_cols``.
+) -> list[Column]:
+    """Aggregates of one block, for :func:`summarise` to finish."""
+    carried = [F.col(c).alias(f"last_{i}") for i, c in enumerate(last_cols)]
+    row = F.struct(*order_cols, F.col(value_col).alias("v"), *carried)
+    return [
+        F.collect_list(row).alias(_ELEMENTS),
+        *[F.sum(c).alias(c) for c in sum_cols],
+        *[F.max(c).alias(c) for c in max_cols],
+    ]
 
-    Elements are ordered by ``split_cols`` then ``order_cols`` then the value
-    itself. ``split_cols`` name a coarse, order-preserving part of the order
-    (for trades, the second within a minute); when given, the fold runs as
-    the two-level tree described in the module docstring.
 
-    ``last_cols`` take the value of the last element in the order (the
-    greatest of them among exact ties); ``sum_cols`` are summed over all
-    rows and ``max_cols`` keep their greatest value. The result has one row
-    per group with ``group_cols``, the folded value, ``count_name`` (rows
-    folded) and the carried columns.
+def summarise(blocks: DataFrame, last_cols: Sequence[str] = ()) -> DataFrame:
+    """Reduces the collected rows of each block to a summary of fixed size."""
+    ordered = blocks.withColumn(_ELEMENTS, F.sort_array(_ELEMENTS))
+    last = [F.element_at(_ELEMENTS, -1)[f"last_{i}"].alias(f"last_{i}") for i in range(len(last_cols))]
+    run = F.expr(f"aggregate({_ELEMENTS}, {_EMPTY}, {_ADD_VALUE})")
+    return ordered.withColumn(SUMMARY, F.struct(run.alias("run"), *last)).drop(_ELEMENTS)
 
-    ``weight_col`` names a multiplicity column of input rows that have
-    already been collapsed (each row stands for that many equal rows); the
-    level-0 collapse is then skipped.
-    """
-    value_name = value_name or value_col
-    group_cols, split_cols, order_cols = list(group_cols), list(split_cols), list(order_cols)
-    last_cols, sum_cols, max_cols = list(last_cols), list(sum_cols), list(max_cols)
-    # Carried columns join the tie key: rows equal in order and value fold the
-    # same in any order, so splitting ties by them leaves the fold unchanged,
-    # and keeps every level-0 buffer fixed-width (a code-generated hash aggregate).
-    tie_keys = group_cols + split_cols + order_cols + [value_col] + last_cols + max_cols
-
-    # Level 0: collapse exact ties of the full order key (map-side combine).
-    if weight_col is None:
-        ties = df.groupBy(*tie_keys).agg(
-            F.count(F.lit(1)).alias("__m"),
-            *[F.sum(c).alias(c) for c in sum_cols],
-        )
-    else:
-        ties = df.select(*tie_keys, F.col(weight_col).cast("bigint").alias("__m"), *sum_cols)
-    if split_cols:
-        # The split and group levels share one exchange on the group key.
-        ties = ties.repartition(*group_cols)
-
-    # Level 1: per split group, the sorted elements; a group larger than
-    # ``exact_limit`` is folded here and passes on only its summary.
-    leaf = ties.groupBy(*(group_cols + split_cols)).agg(
-        F.sort_array(F.collect_list(element(order_cols, value_col, last_cols, F.col("__m")))).alias(_ELEMS),
-        F.sum("__m").alias("__m"),
-        *[F.sum(c).alias(c) for c in sum_cols],
-        *[F.max(c).alias(c) for c in max_cols],
-    )
-    if not split_cols:
-        return leaf.select(
-            *group_cols,
-            fold_sorted(_ELEMS).alias(value_name),
-            F.col("__m").alias(count_name),
-            *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
-            *sum_cols,
-            *max_cols,
-        )
-    return compose_split_groups(leaf, group_cols, split_cols, last_cols, sum_cols, max_cols,
-                                value_name, count_name, exact_limit)
-
-
-def compose_split_groups(
-    split_groups: DataFrame,
+
+def compose_blocks(
+    blocks: DataFrame,
     group_cols: Sequence[str],
     split_cols: Sequence[str],
     last_cols: Sequence[str] = (),
@@ -180,43 +74,48 @@ def compose_split_groups(
     max_cols: Sequence[str] = (),
     value_name: str = "value",
     count_name: str = "n",
-    exact_limit: int = EXACT_LIMIT,
 ) -> DataFrame:
-    """Top level of the fold: one row per group from its split groups.
-
-    ``split_groups`` has one row per split group with ``group_cols``,
-    ``split_cols``, the sorted :func:`element` structs in ``ELEMENTS``, the
-    row count ``__m`` and the carried sum and max columns.
-    """
-    group_cols, split_cols = list(group_cols), list(split_cols)
-    last_cols, sum_cols, max_cols = list(last_cols), list(sum_cols), list(max_cols)
-    size = F.size(_ELEMS)
-    small = size <= exact_limit
-    seg = F.struct(
-        *[F.col(c) for c in split_cols],
-        F.when(~small, F.expr(_summary_sql(_ELEMS))).alias("summary"),
-        F.when(small, F.col(_ELEMS)).alias("leaves"),
-        *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(f"last_{i}") for i in range(len(last_cols))],
-    )
-    # Level 2: per group, its split groups in order.
-    top = split_groups.groupBy(*group_cols).agg(
-        F.sort_array(F.collect_list(seg)).alias(_ELEMS),
-        F.sum("__m").alias(count_name),
-        F.sum(F.when(small, size).otherwise(F.lit(exact_limit + 1))).alias("__size"),
+    """One row per group from the summaries of its blocks, in the order of ``split_cols``."""
+    groups = blocks.groupBy(*group_cols).agg(
+        F.sort_array(F.collect_list(F.struct(*split_cols, SUMMARY))).alias(_ELEMENTS),
         *[F.sum(c).alias(c) for c in sum_cols],
         *[F.max(c).alias(c) for c in max_cols],
     )
-    # Small groups: one sequential fold over all elements, exactly the one-pass result.
-    exact = F.expr(_summary_sql(f"flatten(transform({_ELEMS}, g -> g.leaves))") + ".a")
-    # Large groups: compose per-split summaries, folding small splits on the way.
-    summaries = f"transform({_ELEMS}, g -> coalesce(g.summary, {_summary_sql('g.leaves')}))"
-    composed = F.expr(f"aggregate({summaries}, {_ZERO}, {_SEGMENT_STEP}).a")
-    return top.select(
+    runs = f"transform({_ELEMENTS}, e -> e.{SUMMARY}.run)"
+    folded = groups.withColumn(SUMMARY, F.expr(f"aggregate({runs}, {_EMPTY}, {_ADD_RUN})"))
+    whole = F.col(SUMMARY)
+    return folded.select(
         *group_cols,
-        F.when(F.col("__size") <= exact_limit, exact).otherwise(composed).alias(value_name),
-        count_name,
-        *[F.element_at(_ELEMS, -1)[f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
+        F.least(F.greatest(whole["a"], whole["low"]), whole["high"]).alias(value_name),
+        whole["n"].alias(count_name),
+        *[F.element_at(_ELEMENTS, -1)[SUMMARY][f"last_{i}"].alias(c) for i, c in enumerate(last_cols)],
         *sum_cols,
         *max_cols,
     )
 
+
+def pairwise_fold(
+    df: DataFrame,
+    group_cols: Sequence[str],
+    order_cols: Sequence[str],
+    value_col: str,
+    *,
+    split_cols: Sequence[str],
+    last_cols: Sequence[str] = (),
+    sum_cols: Sequence[str] = (),
+    max_cols: Sequence[str] = (),
+    value_name: str | None = None,
+    count_name: str = "n",
+) -> DataFrame:
+    """Ordered pairwise fold of ``value_col`` per ``group_cols``.
+
+    Rows are ordered by ``split_cols``, then ``order_cols``, then the value.
+    ``split_cols`` name the blocks; they must follow the order and keep each
+    block small. ``last_cols`` take the values of the last row in the order,
+    ``sum_cols`` are summed and ``max_cols`` keep their greatest value.
+    """
+    aggregates = block_aggregates(order_cols, value_col, last_cols, sum_cols, max_cols)
+    blocks = summarise(df.groupBy(*group_cols, *split_cols).agg(*aggregates), last_cols)
+    return compose_blocks(
+        blocks, group_cols, split_cols, last_cols, sum_cols, max_cols, value_name or value_col, count_name
+    )

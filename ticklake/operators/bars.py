@@ -9,21 +9,33 @@ over bounded groups.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticklake.functions.columns import minute_bucket, month_from_path, trade_date_from_path, trade_number
 from ticklake.functions.fold import pairwise_fold
-from ticklake.operators.universe import filter_universe
 from ticklake.sources.scans import read_index_ticks, readable_trades
 
 BAR_KEYS = ["trade_date", "symbol", "trade_time"]
 
-# Trade numbers per split group of the minute-bar fold.
-TRADE_BLOCK = 4096
 MINUTE_KEYS = ["trade_date", "symbol", "minute"]
 INDEX_KEYS = ["trade_date", "tick_time"]
 
+# Blocks of the ordered folds: a second and a range of trade numbers, or a range of lines.
+BLOCK_NUMBERS = 4096
+MINUTE_BLOCKS = ["trade_time", "trade_block"]
+INDEX_BLOCKS = ["line_block"]
+
+
+def trade_block() -> Column:
+    """The range of trade numbers that a trade belongs to."""
+    return F.floor(F.col("trade_no") / BLOCK_NUMBERS).cast("bigint")
+
+
+def line_block(line: str) -> Column:
+    """The range of lines that a line of an index file belongs to."""
+    return F.floor(F.col(line) / BLOCK_NUMBERS).cast("bigint")
+
 
 def trade_rows(trades: DataFrame) -> DataFrame:
     """Readable trades with the derived columns every bar needs."""
@@ -59,32 +71,6 @@ def second_bars(trades: DataFrame, id_order: str = "text") -> DataFrame:
     ).select(*BAR_KEYS, F.col("last.trade_id").alias("trade_id"), F.col("last.price").alias("price"), "volume")
 
 
-def collapse_repeats(trades: DataFrame) -> DataFrame:
-    """Readable trades with exact repeats collapsed, as :func:`trade_rows` columns plus ``copies``.
-
-    Rows equal in path, symbol, time, id and price are one entry with its
-    number of copies and their summed volume. The grouping uses the raw
-    columns and runs map-side first, so repeated lines are combined before
-    any shuffle; the derived columns are computed once per entry afterwards.
-    """
-    keys = ["path", "symbol", "trade_time", "trade_id", "price"]
-    collapsed = readable_trades(trades).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("copies"), F.sum("volume").alias("volume")
-    )
-    return collapsed.select(
-        trade_date_from_path("path").alias("trade_date"),
-        month_from_path("path").alias("month"),
-        "symbol",
-        "trade_time",
-        minute_bucket("trade_time").alias("minute"),
-        "trade_id",
-        trade_number("trade_id").alias("trade_no"),
-        "price",
-        "volume",
-        "copies",
-    )
-
-
 def minute_bars(trades: DataFrame, average: str = "pairwise") -> DataFrame:
     """One bar per day, symbol and minute from raw trade rows.
 
@@ -96,22 +82,16 @@ def minute_bars(trades: DataFrame, average: str = "pairwise") -> DataFrame:
     month directory of the day file.
     """
     if average == "pairwise":
-        # Split groups are one second and one block of trade numbers: both
-        # follow the order, and a block holds at most TRADE_BLOCK trade numbers.
-        entries = collapse_repeats(trades).withColumn(
-            "trade_block", F.floor(F.col("trade_no") / F.lit(TRADE_BLOCK)).cast("bigint")
-        )
         return pairwise_fold(
-            entries,
+            trade_rows(trades).withColumn("trade_block", trade_block()),
             MINUTE_KEYS,
             ["trade_no"],
             "price",
-            split_cols=["trade_time", "trade_block"],
+            split_cols=MINUTE_BLOCKS,
             last_cols=["trade_id"],
             sum_cols=["volume"],
             max_cols=["month"],
             count_name="n_trades",
-            weight_col="copies",
         )
     if average == "mean":
         return trade_rows(trades).groupBy(*MINUTE_KEYS).agg(
@@ -156,10 +136,8 @@ def index_per_second(ticks: DataFrame, average: str = "pairwise") -> DataFrame:
     """
     typed = read_index_ticks(ticks)
     if average == "pairwise":
-        # Index lines are unique by file and line number, so there are no
-        # repeated rows to collapse: every tick is one element of weight 1.
-        return pairwise_fold(typed.withColumn("__one", F.lit(1)), INDEX_KEYS, ["seq"], "index_value",
-                             count_name="n_ticks", weight_col="__one")
+        return pairwise_fold(typed.withColumn("line_block", line_block("seq")), INDEX_KEYS, ["seq"], "index_value",
+                             split_cols=INDEX_BLOCKS, count_name="n_ticks")
     if average == "mean":
         return typed.groupBy(*INDEX_KEYS).agg(
             F.avg("index_value").alias("index_value"), F.count(F.lit(1)).alias("n_ticks")
@@ -176,68 +154,3 @@ def join_index(bars: DataFrame, index: DataFrame, how: str = "inner") -> DataFra
     """
     levels = index.select("trade_date", F.col("tick_time").alias("trade_time"), "index_value")
     return bars.join(levels, ["trade_date", "trade_time"], how)
-
-
-def _float_fold_step(acc, e):
-    """Reduce step of the split-order fold: 32-bit average of prices, 32-bit volume sum, last id."""
-    first = acc["n"] == 0
-    return F.struct(
-        (acc["n"] + 1).alias("n"),
-        F.when(first, e["p"]).otherwise(((acc["p"] + e["p"]) / 2).cast("float")).alias("p"),
-        F.when(first, e["v"]).otherwise((acc["v"] + e["v"]).cast("float")).alias("v"),
-        e["id"].alias("id"),
-    )
-
-
-def _float_zero():
-    return F.struct(
-        F.lit(0).cast("bigint").alias("n"),
-        F.lit(None).cast("float").alias("p"),
-        F.lit(None).cast("float").alias("v"),
-        F.lit(None).cast("string").alias("id"),
-    )
-
-
-def split_order_minute_bars(trades: DataFrame, universe: DataFrame) -> DataFrame:
-    """Minute bars folded the way a keyed reduce over text splits folds them.
-
-    Prices and volumes are 32-bit floats. Each input split (a scan
-    partition) first combines the rows of a key in the order they were read,
-    keeping the later row's id; the per-split results are then merged in
-    split order the same way. The split and read position are captured at
-    the scan, before any filter or shuffle, so they reflect the files as
-    read. The result depends on how the files are split, which is the point
-    of this variant; :func:`minute_bars` is the order-independent form.
-    """
-    scanned = trades.select(
-        "*", F.spark_partition_id().alias("__split"), F.monotonically_increasing_id().alias("__seq")
-    )
-    rows = filter_universe(readable_trades(scanned), universe).select(
-        trade_date_from_path("path").alias("trade_date"),
-        month_from_path("path").alias("month"),
-        "symbol",
-        minute_bucket("trade_time").alias("minute"),
-        "__split",
-        F.struct(
-            F.col("__seq").alias("seq"),
-            F.col("price").cast("float").alias("p"),
-            F.col("volume").cast("float").alias("v"),
-            F.col("trade_id").alias("id"),
-        ).alias("e"),
-    )
-    per_split = rows.groupBy(*MINUTE_KEYS, "__split").agg(
-        F.aggregate(F.sort_array(F.collect_list("e")), _float_zero(), _float_fold_step).alias("r"),
-        F.max("month").alias("month"),
-    )
-    merged = per_split.groupBy(*MINUTE_KEYS).agg(
-        F.aggregate(
-            F.sort_array(F.collect_list(F.struct(F.col("__split").alias("split"), F.col("r.p").alias("p"),
-                                                 F.col("r.v").alias("v"), F.col("r.id").alias("id")))),
-            _float_zero(), _float_fold_step,
-        ).alias("r"),
-        F.max("month").alias("month"),
-    )
-    return merged.select(
-        F.col("r.id").alias("trade_id"), "symbol", "trade_date", "month", "minute",
-        F.col("r.p").cast("double").alias("price"), F.col("r.v").cast("double").alias("volume"),
-    )

@@ -1,4 +1,4 @@
-"""Join helpers that broadcast only sides of a checked size."""
+"""Joins with lookup tables such as symbol lists, manifests and company lists."""
 
 from __future__ import annotations
 
@@ -7,37 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a lookup side may have to be broadcast. Symbol
-# lists, manifests and company lists are far below it; beyond it the join
-# falls back to a shuffle join chosen by Spark.
-BROADCAST_MAX_ROWS = 1_000_000
 
+def lookup_join(df: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "left_semi") -> DataFrame:
+    """Join ``df`` with a lookup table; a filtering join keeps the column order of ``df``.
 
-def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows, so it stays cheap even
-    when the side turns out to be large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def lookup_join(
-    df: DataFrame,
-    lookup: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left_semi",
-    max_rows: int = BROADCAST_MAX_ROWS,
-) -> DataFrame:
-    """Join ``df`` with a lookup side, broadcasting it only if it is small.
-
-    A broadcast semi join filters ``df`` where it is scanned, with no
-    shuffle of the large side; a lookup side above ``max_rows`` rows uses a
-    regular shuffle join instead.
+    Spark broadcasts the lookup table if its size is below the session's
+    threshold and shuffles both sides otherwise.
     """
-    side = F.broadcast(lookup) if fits_broadcast(lookup, max_rows) else lookup
-    joined = df.join(side, on=on, how=how)
-    if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
-        # A filtering join keeps the rows' own column order.
+    joined = df.join(lookup, on=on, how=how)
+    if how in ("left_semi", "left_anti"):
         joined = joined.select(*[F.col(f"`{c}`") for c in df.columns])
     return joined

@@ -118,60 +118,3 @@ def select_series(bars: DataFrame, symbols: DataFrame | None = None, month: str
 def order_series(bars: DataFrame) -> DataFrame:
     """Bar prices sorted by date, symbol and minute (a global range sort)."""
     return bars.select("trade_date", "symbol", "minute", "price").orderBy("trade_date", "symbol", "minute")
-
-
-def partition_seeded_lags(series: DataFrame, n_partitions: int = 48) -> DataFrame:
-    """Lags as a positional, partition-seeded computation produces them.
-
-    The series of each symbol is cut into ``n_partitions`` contiguous blocks
-    (block of position i is ``floor(i * P / L)`` for length L). Block k's
-    lags are seeded from two looked-up prices at ``k' * partlen - 1`` and
-    ``k' * partlen - 2``, where ``partlen = L div P`` and ``k'`` is the
-    block's first position divided by ``partlen``; seeds for ``k' = 0`` are
-    0. Inside a block the lags follow the previous prices, except that a
-    negative lag is taken as unset and re-seeded. Blocks of unequal size
-    therefore get shifted lags at their first rows, which is the behaviour
-    being reproduced. ``partlen = 0`` (fewer rows than blocks) gives null lags.
-    Returns ``symbol, idx, price, lag1, lag2, block``.
-    """
-    w = _by_symbol()
-    whole = Window.partitionBy("symbol")
-    before = w.rowsBetween(Window.unboundedPreceding, -1)
-    before2 = w.rowsBetween(Window.unboundedPreceding, -2)
-    p = F.lit(n_partitions).cast("bigint")
-    n = F.count(F.lit(1)).over(whole)
-    partlen = F.floor(n / p).cast("bigint")
-    idx = F.col("idx")
-
-    base = series.select(
-        "symbol", "trade_date", "minute", "idx", "price",
-        n.alias("__n"), partlen.alias("__partlen"),
-    )
-    block = F.floor(F.try_divide(idx * p, F.col("__n"))).cast("bigint")
-    k = F.floor(F.try_divide(idx, F.col("__partlen"))).cast("bigint")
-    seed0 = F.last(F.when(F.try_mod(idx + 1, F.col("__partlen")) == 0, F.col("price")), ignorenulls=True).over(before)
-    seed1 = F.last(F.when(F.try_mod(idx + 2, F.col("__partlen")) == 0, F.col("price")), ignorenulls=True).over(before2)
-    with_seeds = base.select(
-        "*",
-        block.alias("block"),
-        F.when(k == 0, F.lit(0.0)).when(k < p, seed0).alias("__seed0"),
-        F.when(k == 0, F.lit(0.0)).when(k < p, seed1).alias("__seed1"),
-        F.lag("price", 1).over(w).alias("__prev"),
-    )
-    start = F.col("block") != F.lag("block", 1).over(w)
-    is_start = F.coalesce(start, F.lit(True))
-    unset = F.lit(-1.0)
-    lag1 = (
-        F.when(F.col("__partlen") == 0, F.lit(None).cast("double"))
-        .when(is_start | (F.col("__prev") < 0), F.when(idx > 0, F.col("__seed0")).otherwise(unset))
-        .otherwise(F.col("__prev"))
-    )
-    with_lag1 = with_seeds.select("*", is_start.alias("__start"), lag1.alias("lag1"))
-    prev_lag1 = F.when(F.col("__start"), unset).otherwise(F.lag("lag1", 1).over(w))
-    lag2 = (
-        F.when(F.col("__partlen") == 0, F.lit(None).cast("double"))
-        .when((idx > 1) & (prev_lag1 < 0), F.col("__seed1"))
-        .otherwise(prev_lag1)
-    )
-    return with_lag1.select("symbol", "idx", "price", "lag1", lag2.alias("lag2"), "block")
-

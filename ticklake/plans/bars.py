@@ -322,12 +322,6 @@ def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def minute_bars_split_order(spark: SparkSession, root: str) -> DataFrame:
-    """Index-member minute bars folded in 32-bit floats, per input split then across splits."""
-    universe = raw_universe(tables.symbol_lists(spark, root), "index50")
-    return _bar_layout(B.split_order_minute_bars(tables.trades(spark, root), universe))
-
-
 def run_build_minute_bars(spark: SparkSession, root: str, out: str, fmt: str = "text"):
     """Write the index members' minute bars, one folder per month.
 

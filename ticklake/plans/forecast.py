@@ -9,6 +9,8 @@ seed and a plus sign in the adjustment.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,9 @@ from ticklake.operators import series as S
 from ticklake.operators.bars import minute_close as closes, trade_rows
 from ticklake.operators.universe import raw_universe
 from ticklake.plans.bars import BUILD_MINUTE_BARS_SQL, build_minute_bars
+from ticklake.session import fresh_subdir
 from ticklake.sinks.text import publish_partitioned
+from ticklake.sources.text import read_minute_bar_files
 from ticklake.sources import tables
 
 SIZE, SLIDE, N_WINDOWS = 50, 25, 21
@@ -336,17 +340,31 @@ def concat_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return M.concat_forecasts(walk_forward_forecast(spark, root))
 
 
-def lag_features_partition_seeded(spark: SparkSession, root: str, n_partitions: int = 48) -> DataFrame:
-    """Lags computed the partition-seeded way, over each symbol's whole series."""
-    return S.partition_seeded_lags(S.index_series(_bars(spark, root)), n_partitions)
+def forecast_stored_bars(spark: SparkSession, paths: str | Sequence[str], n_windows: int | None = N_WINDOWS) -> DataFrame:
+    """The walk-forward forecast from minute bars that were stored as text, without the trades.
+
+    Of several lines for the same day, symbol and minute, the one with the
+    greatest trade number counts, or the higher price if they share it. So a
+    month that is stored twice changes nothing.
+    """
+    lines = read_minute_bar_files(spark, paths)
+    last = F.max(F.struct("trade_no", "price"))["price"].alias("price")
+    bars = lines.groupBy("trade_date", "symbol", "minute").agg(last)
+    return M.walk_forward_forecast(bars, SIZE, SLIDE, n_windows)
 
 
 def run_walk_forward_forecast(spark: SparkSession, root: str, out: str, n_windows: int | None = N_WINDOWS):
-    """Write forecasts one folder per symbol ordered by position, and the model table beside them."""
-    bars = _bars(spark, root)
+    """Write forecasts one folder per symbol ordered by position, and the model table beside them.
+
+    The bars are computed once, into the shared folder, and serve both.
+    """
+    stored = fresh_subdir(spark, "minute-bars")
+    _bars(spark, root).write.parquet(stored)
+    bars = spark.read.parquet(stored)
     forecasts = M.walk_forward_forecast(bars, SIZE, SLIDE, n_windows)
-    ordered = forecasts.repartition("symbol").sortWithinPartitions("symbol", "idx")
-    report = publish_partitioned(ordered, f"{out.rstrip('/')}/forecasts", ["symbol"], fmt="parquet")
+    report = publish_partitioned(
+        forecasts, f"{out.rstrip('/')}/forecasts", ["symbol"], fmt="parquet", order_by=["idx"]
+    )
     models = M.window_models(bars, SIZE, SLIDE, n_windows)
     publish_partitioned(models, f"{out.rstrip('/')}/models", ["symbol"], fmt="parquet")
     return report

@@ -119,14 +119,13 @@ def run_split_records_by_company(spark: SparkSession, root: str, out: str, trim:
     rerun after a stop writes only the source files still missing.
     ``fmt="parquet"`` writes the record rows with their line and position
     instead. Lines that do not parse are set aside under ``<out>/_rejected``
-    (Parquet), once per run folder. Companies without records get no folder.
+    (Parquet), in a folder for each source file. Companies without records get no folder.
     Returns the publish report.
     """
     records = company_records(spark, root, trim=trim)
     if fmt == "text":
         records = records.select(F.col("record").alias("value"), "source_file", "symbol")
     report = publish_partitioned(records, out, ["source_file", "symbol"], fmt=fmt, depth=1)
-    rejected = f"{out.rstrip('/')}/_rejected"
     rejects = scans.grouped_record_rejects(listed_record_lines(spark, root))
-    rejects.write.mode("ignore").parquet(rejected)
+    publish_partitioned(rejects, f"{out.rstrip('/')}/_rejected", ["source_file"], fmt="parquet")
     return report

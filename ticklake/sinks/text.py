@@ -2,8 +2,9 @@
 
 Partitioned outputs are published one partition folder at a time: the job
 writes into a staging folder it creates for this run, then renames each
-finished partition folder into place. A rename is atomic on HDFS and
-object-store committers, so a folder is either complete or absent; a folder
+finished partition folder into place. On file systems with atomic renames, such
+as HDFS, a folder is either complete or absent; on most object stores a rename
+is a copy, so a run that stops there can leave a part of a folder. A folder
 that already exists is never replaced, and a rerun after a stop writes only
 the partitions still missing.
 """
@@ -24,10 +25,11 @@ from ticklake.operators.joins import lookup_join
 
 @dataclass
 class PublishReport:
-    """Partition folders written and refused by one publishing run."""
+    """Partition folders written and refused by one publishing run, and those that it left as they were."""
 
     written: list[str] = field(default_factory=list)
     refused: list[str] = field(default_factory=list)
+    skipped: list[str] = field(default_factory=list)
 
 
 def _fs(spark: SparkSession, root: str):
@@ -70,6 +72,7 @@ def publish_partitioned(
     fmt: str = "text",
     resume: bool = True,
     depth: int | None = None,
+    order_by: Sequence[str] = (),
 ) -> PublishReport:
     """Write ``df`` partitioned by ``partition_cols``, publishing one folder per unit.
 
@@ -80,7 +83,8 @@ def publish_partitioned(
     the number of source files. With ``resume`` the units already present
     under ``root`` are filtered out before writing (an anti join against the
     folder listing), so a rerun writes only what is missing. A unit folder
-    is never overwritten: if one appears between the check and the rename,
+    that was there before is listed as skipped, also if ``df`` has new rows for
+    it. ``order_by`` sorts the rows of each file. A folder is never overwritten: if one appears between the check and the rename,
     it is left alone and reported as refused.
     """
     spark = df.sparkSession
@@ -88,13 +92,17 @@ def publish_partitioned(
     unit_cols = partition_cols[: depth or len(partition_cols)]
     fs, jvm = _fs(spark, root)
     Path = jvm.org.apache.hadoop.fs.Path
-    todo = df
+    todo, report = df, PublishReport()
     if resume and fs.exists(Path(root)):
         done = existing_partitions(spark, root, unit_cols)
         todo = lookup_join(df, done, unit_cols, "left_anti")
+        report.skipped = sorted("/".join(f"{c}={row[c]}" for c in unit_cols) for row in done.collect())
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
+    # One task writes a small folder, so it has one file; Spark splits the large ones.
+    todo = todo.hint("rebalance", *[F.col(c) for c in partition_cols])
+    if order_by:
+        todo = todo.sortWithinPartitions(*partition_cols, *order_by)
     todo.write.mode("errorifexists").partitionBy(*partition_cols).format(fmt).save(staging)
-    report = PublishReport()
     pattern = "/".join([staging] + ["*"] * len(unit_cols))
     staging_path = str(Path(staging).toUri().getPath())
     for st in fs.globStatus(Path(pattern)) or []:

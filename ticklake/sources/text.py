@@ -10,6 +10,7 @@ from the file name through ``_metadata.file_path``.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,13 +27,30 @@ def _fields(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
+def _numbered(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines with ``path`` and a ``line_no`` that rises with the position in the file.
+
+    It is the byte offset of the line's input split plus the rows that the
+    task read before the line. A task reads no more rows than a split has
+    bytes, so the numbers of later splits are higher.
+    """
+    paths = [paths] if isinstance(paths, str) else list(paths)
+    row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    return spark.read.text(paths).select(
+        "value",
+        F.col("_metadata.file_path").alias("path"),
+        (F.col("_metadata.file_block_start") + row).alias("line_no"),
+    )
+
+
 def _at(i: int) -> Column:
     return F.col("f")[i]
 
 
 def read_trade_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Raw trade lines ``trade_id|symbol|series|trade_time|price|volume``."""
+    """Raw trade lines ``trade_id|symbol|series|trade_time|price|volume``, with the path of their file."""
     return _fields(spark, paths).select(
+        "path",
         trade_date_from_path("path").alias("trade_date"),
         month_from_path("path").alias("month"),
         _at(0).alias("trade_id"), _at(1).alias("symbol"), _at(2).alias("series"), _at(3).alias("trade_time"),
@@ -44,7 +62,7 @@ def read_tagged_trade_files(spark: SparkSession, paths: str | Sequence[str],
                             months: Sequence[str] | None = None) -> DataFrame:
     """Tagged trade lines ``trade_date|trade_id|symbol|series|trade_time|price|volume``.
 
-    Given the root of a tagged-days output (``month=<Mon>/trade_date=<d>``
+    Given one or more roots of a tagged-days output (``month=<Mon>/trade_date=<d>``
     folders), ``months`` keeps only those month folders, which Spark prunes
     before reading. Empty number fields (unreadable values) come back as null.
     """
@@ -52,8 +70,9 @@ def read_tagged_trade_files(spark: SparkSession, paths: str | Sequence[str],
         return F.when(_at(i) != "", _at(i)).cast("double")
 
     if months is not None:
-        root = paths if isinstance(paths, str) else paths[0]
-        lines = spark.read.schema("value string, month string, trade_date string").text(root)
+        roots = [paths] if isinstance(paths, str) else list(paths)
+        read = spark.read.schema("value string, month string, trade_date string")
+        lines = reduce(DataFrame.unionByName, [read.text(root) for root in roots])
         lines = lines.where(F.col("month").isin(list(months)))
         fields = lines.select(F.split("value", _SPLIT, -1).alias("f"), "month")
     else:
@@ -77,20 +96,16 @@ def read_minute_bar_files(spark: SparkSession, paths: str | Sequence[str]) -> Da
 
 
 def read_index_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Index lines ``tag|tick_time|index_value``, with the file date and line order.
+    """Index lines ``tag|tick_time|index_value``, with the path of their file and ``line_no``.
 
-    ``seq`` orders lines by their position in the file: the split's start
-    offset, then the read order within the split.
+    ``line_no`` rises with the position in the file, with gaps.
     """
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    lines = spark.read.text(paths).select(
-        "value", F.col("_metadata.file_path").alias("path"),
-        F.col("_metadata.file_block_start").alias("block"), F.monotonically_increasing_id().alias("pos"),
-    )
+    lines = _numbered(spark, paths)
     f = F.split("value", _SPLIT, -1)
     return lines.select(
-        trade_date_from_path("path").alias("trade_date"),
-        F.struct("block", "pos").alias("seq"),
+        "path",
+        "line_no",
+        f[0].alias("tag"),
         f[1].alias("tick_time"),
         f[2].cast("double").alias("index_value"),
     )
@@ -107,7 +122,11 @@ def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_grouped_record_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Grouped-record result lines, with the file they come from."""
-    paths = [paths] if isinstance(paths, str) else list(paths)
-    return spark.read.text(paths).select(F.col("_metadata.file_path").alias("part_file"), F.col("value").alias("line"))
+    """Grouped-record result lines, with their part file, their place in it and its folder, the source file."""
+    return _numbered(spark, paths).select(
+        F.regexp_replace("path", "/[^/]*$", "").alias("source_file"),
+        F.col("path").alias("part_file"),
+        "line_no",
+        F.col("value").alias("line"),
+    )
 
