@@ -33,9 +33,9 @@ MAGIC = b"TOKENS01"
 HEAD = struct.Struct("<III")
 END_ID = 1
 BLOCK_IDS = 4096
-SIDE_BY_SIDE = 1024
+SIDE_BY_SIDE = 2048
 BATCH_CHARS = 1 << 20
-MEMO_WORDS = 250_000
+MEMO_WORDS = 800_000
 ASCII_SPACE = re.compile(r"[\x20\x09-\x0D]+")
 
 
