@@ -142,3 +142,18 @@ def test_fold_with_two_split_columns(spark):
     df = spark.createDataFrame(rows, "g int, sec string, block int, k int, v double").repartition(4)
     got = pairwise_fold(df, ["g"], ["k"], "v", split_cols=["sec", "block"]).first().v
     assert got == pytest.approx(sequential_fold(values), rel=1e-12)
+
+
+def test_wrong_bar_volumes_are_noticed(spark):
+    # Made-up trades of two symbols.
+    rows = [(day_path("20310203"), str(i), "AB"[i % 2], "EQ", f"09:15:{i:02d}", 10.0, 5.0) for i in range(1, 9)]
+    trades = trades_df(spark, rows)
+    minutes, seconds = B.minute_bars(trades), B.second_bars(trades)
+    wrong = seconds.withColumn("volume", F.col("volume") + (F.col("trade_id") == "2").cast("int"))
+    for minute_bars, second_bars, balanced in (
+        (minutes, seconds, {"A": True, "B": True}),
+        (minutes, wrong, {"A": False, "B": True}),
+        (minutes.where("symbol = 'A'"), seconds, {"A": True, "B": False}),
+    ):
+        found = plan_bars.reconcile_volumes(trades, minute_bars, second_bars).collect()
+        assert {r.symbol: r.balanced for r in found} == balanced

@@ -303,22 +303,30 @@ def unmatched_second_bars(spark: SparkSession, root: str) -> DataFrame:
 def volume_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Volume conservation from trades into minute and second bars, per day and symbol."""
     members = index_member_trades(spark, root)
-    rows = B.trade_rows(members)
+    return reconcile_volumes(members, B.minute_bars(members), B.second_bars(members))
+
+
+def reconcile_volumes(trades: DataFrame, minute_bars: DataFrame, second_bars: DataFrame) -> DataFrame:
+    """Whether the volumes of given bars add up to those of the trades, per day and symbol.
+
+    A bar that is missing or has a wrong volume makes ``balanced`` false.
+    """
     keys = ["trade_date", "symbol"]
-    direct = rows.groupBy(*keys).agg(
+    direct = B.trade_rows(trades).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("n_trades"), F.sum("volume").alias("trade_volume")
     )
-    minutes = B.minute_bars(members).groupBy(*keys).agg(
+    minutes = minute_bars.groupBy(*keys).agg(
         F.sum("volume").alias("minute_volume"), F.count(F.lit(1)).alias("n_minutes")
     )
-    seconds = rows.groupBy(*B.BAR_KEYS).agg(F.sum("volume").alias("v")).groupBy(*keys).agg(
-        F.sum("v").alias("second_volume"), F.count(F.lit(1)).alias("n_seconds")
+    seconds = second_bars.groupBy(*keys).agg(
+        F.sum("volume").alias("second_volume"), F.count(F.lit(1)).alias("n_seconds")
     )
-    joined = direct.join(minutes, keys).join(seconds, keys)
-    return joined.select(
-        *keys, "n_trades", "trade_volume", "minute_volume", "second_volume", "n_minutes", "n_seconds",
-        ((F.col("trade_volume") == F.col("minute_volume")) & (F.col("minute_volume") == F.col("second_volume")))
-        .alias("balanced"),
+    same = (F.col("trade_volume") == F.col("minute_volume")) & (F.col("minute_volume") == F.col("second_volume"))
+    return direct.join(minutes, keys, "left").join(seconds, keys, "left").select(
+        *keys, "n_trades", "trade_volume", "minute_volume", "second_volume",
+        F.coalesce("n_minutes", F.lit(0)).cast("long").alias("n_minutes"),
+        F.coalesce("n_seconds", F.lit(0)).cast("long").alias("n_seconds"),
+        F.coalesce(same, F.lit(False)).alias("balanced"),
     )
 
 
