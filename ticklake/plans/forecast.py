@@ -162,6 +162,13 @@ def _bars(spark: SparkSession, root: str) -> DataFrame:
     return build_minute_bars(spark, root)
 
 
+def _stored_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The minute bars, computed once into the shared folder for several uses."""
+    folder = fresh_subdir(spark, "minute-bars")
+    _bars(spark, root).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def index_series(spark: SparkSession, root: str) -> DataFrame:
     """Each index member's minute bars numbered from 0 across days."""
     return S.index_series(_bars(spark, root))
@@ -320,8 +327,10 @@ def forecast_error_by_symbol(spark: SparkSession, root: str) -> DataFrame:
 
 def join_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Projected values paired with the observed price at the same position."""
-    projections = project_ar2(spark, root)
-    series = S.index_series(_bars(spark, root), SIZE + SLIDE * N_WINDOWS)
+    bars = _stored_bars(spark, root)
+    rows = M.walk_forward_rows(bars, SIZE, SLIDE, N_WINDOWS).where(~F.col("is_train"))
+    projections = rows.select("symbol", "window_id", "idx", "ar_forecast")
+    series = S.index_series(bars, SIZE + SLIDE * N_WINDOWS)
     return M.join_actuals(projections, series)
 
 
@@ -358,9 +367,7 @@ def run_walk_forward_forecast(spark: SparkSession, root: str, out: str, n_window
 
     The bars are computed once, into the shared folder, and serve both.
     """
-    stored = fresh_subdir(spark, "minute-bars")
-    _bars(spark, root).write.parquet(stored)
-    bars = spark.read.parquet(stored)
+    bars = _stored_bars(spark, root)
     forecasts = M.walk_forward_forecast(bars, SIZE, SLIDE, n_windows)
     report = publish_partitioned(
         forecasts, f"{out.rstrip('/')}/forecasts", ["symbol"], fmt="parquet", order_by=["idx"]
