@@ -173,7 +173,9 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                             [pa.array(c, t) for c, t in zip(zip(*found, strict=True), types, strict=True)], names=names
                         )
 
-    places = index.select("file", "offset", "length").repartition("file").sortWithinPartitions("file", "offset")
+    # A given number of tasks: Spark would merge them by the size of the index, not of the archives.
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = index.select("file", "offset", "length").repartition(tasks, "file").sortWithinPartitions("file", "offset")
     return places.mapInArrow(read, RECORD)
 
 
