@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ticklake.plans import bars, forecast, ingest, quality, records, universe
+from ticklake.plans import bars, forecast, ingest, prices, quality, records, universe
 
 from .helpers import assert_same_rows, duck
 
@@ -86,6 +86,11 @@ CASES = {
     "walk_forward_forecast_one_month": (
         forecast.walk_forward_forecast_one_month, forecast.WALK_FORWARD_FORECAST_ONE_MONTH_SQL),
     "forecast_error_by_symbol": (forecast.forecast_error_by_symbol, forecast.FORECAST_ERROR_BY_SYMBOL_SQL),
+    "forecast_skill_by_step": (forecast.forecast_skill_by_step, forecast.FORECAST_SKILL_BY_STEP_SQL),
+    "restated_minute_bars": (bars.restated_minute_bars, bars.RESTATED_MINUTE_BARS_SQL),
+    "consolidate_trades": (prices.consolidate_trades, prices.CONSOLIDATE_TRADES_SQL),
+    "daily_price_summary": (prices.daily_price_summary, prices.DAILY_PRICE_SUMMARY_SQL),
+    "symbol_index_beta": (prices.symbol_index_beta, prices.SYMBOL_INDEX_BETA_SQL),
     "order_forecasts": (forecast.order_forecasts, forecast.WALK_FORWARD_FORECAST_SQL),
     "concat_forecasts": (forecast.concat_forecasts, forecast.WALK_FORWARD_FORECAST_SQL),
 }
@@ -96,7 +101,8 @@ MODEL_CASES = {n for n in CASES if "forecast" in n or "fit" in n or n in (
 
 # The jobs most worth checking on larger and dirtier tables too.
 CORE = ["minute_bars", "build_second_bars_with_index", "split_records_by_company", "walk_forward_forecast",
-        "tag_trade_days", "volume_reconciliation"]
+        "tag_trade_days", "volume_reconciliation", "restated_minute_bars", "daily_price_summary", "symbol_index_beta",
+        "consolidate_trades", "forecast_skill_by_step"]
 
 
 def _check(spark, root, name):

@@ -11,7 +11,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from ticklake.plans import bars, forecast, ingest, quality, records
+from ticklake.plans import bars, forecast, ingest, prices, quality, records
 from ticklake.session import build_session
 
 JOBS = {
@@ -21,6 +21,9 @@ JOBS = {
     "split-records": records.run_split_records_by_company,
     "forecast": forecast.run_walk_forward_forecast,
     "forecast-all-windows": forecast.run_walk_forward_forecast_full_series,
+    "forecast-next": forecast.run_forecast_next_minutes,
+    "clean-trades": prices.run_consolidate_trades,
+    "price-list": prices.run_daily_price_summary,
     "quarantine": quality.run_quarantine,
 }
 

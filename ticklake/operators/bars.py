@@ -104,6 +104,30 @@ def minute_bars(trades: DataFrame, average: str = "pairwise") -> DataFrame:
     raise ValueError("average is 'pairwise' or 'mean'")
 
 
+def restated_minute_bars(trades: DataFrame) -> DataFrame:
+    """Minute bars that trades received after their trading day changed, as first published and as they are now.
+
+    Only minutes with such a trade are folded. The old values are null for a
+    bar that didn't exist at midnight.
+    """
+    midnight = F.date_add(F.try_to_date(trade_date_from_path("path"), "yyyyMMdd"), 1).cast("timestamp_ntz")
+    keyed = readable_trades(trades).select(
+        "*",
+        trade_date_from_path("path").alias("trade_date"),
+        minute_bucket("trade_time").alias("minute"),
+        F.coalesce(F.col("recv_ts") >= midnight, F.lit(False)).alias("late"),
+    )
+    late = keyed.where("late").groupBy(*MINUTE_KEYS).agg(F.count(F.lit(1)).alias("n_late"))
+    touched = keyed.join(late, MINUTE_KEYS, "left_semi")
+    old = minute_bars(touched.where(~F.col("late"))).select(
+        *MINUTE_KEYS, F.col("price").alias("old_price"), F.col("volume").alias("old_volume"))
+    new = minute_bars(touched).select(
+        *MINUTE_KEYS, F.col("price").alias("new_price"), F.col("volume").alias("new_volume"))
+    return new.join(late, MINUTE_KEYS).join(old, MINUTE_KEYS, "left").select(
+        *MINUTE_KEYS, "n_late", "old_price", "old_volume", "new_price", "new_volume"
+    )
+
+
 def latest_bar(rows: DataFrame) -> DataFrame:
     """Per day, symbol and minute, the whole row with the greatest trade number.
 

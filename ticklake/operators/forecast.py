@@ -276,6 +276,94 @@ def forecast_error(forecasts: DataFrame) -> DataFrame:
     )
 
 
+def forecast_skill(bars: DataFrame, size: int = 50, slide: int = 25, n_windows: int | None = 21) -> DataFrame:
+    """Relative error of the causal forecast for each step ahead, beside that of repeating the last known price.
+
+    Both are means over the same rows: those with a forecast and an actual other than 0.
+    """
+    rows = walk_forward_rows(bars, size, slide, n_windows, alignment="causal").where(
+        ~F.col("is_train") & F.col("ar_forecast").isNotNull() & (F.col("price") != 0)
+    )
+
+    def error(forecast: str) -> Column:
+        return F.avg(F.abs(F.col(forecast) - F.col("price")) / F.abs("price"))
+
+    return rows.groupBy((F.col("idx") - F.col("s") + 1).cast("int").alias("step")).agg(
+        F.count(F.lit(1)).alias("n"),
+        error("ar_forecast").alias("model_error"),
+        error("__first.lag1").alias("naive_error"),
+    )
+
+
+def next_rows(bars: DataFrame, size: int = 50, steps: int = 25, lags: int = 2) -> DataFrame:
+    """The ``steps`` positions after the end of each series, with the model of its last ``size`` bars attached.
+
+    A series of fewer than ``size`` bars gives nothing. The last bar stands for
+    the positions that follow it: its price and lag are the seeds.
+    """
+    length = F.count(F.lit(1)).over(Window.partitionBy("symbol")).alias("length")
+    last = lag_features(index_series(bars)).select("*", length).where(
+        (F.col("length") >= size) & (F.col("idx") >= F.col("length") - size)
+    )
+    kept = ["symbol", F.lit(0).alias("window_id"), "trade_date", "minute"]
+    train = last.where(F.col("idx") >= lags).select(*kept, "idx", "price", "lag1", "lag2", F.lit(True).alias("is_train"))
+    ahead = F.explode(F.sequence(F.lit(0), F.lit(steps - 1)))
+    future = last.where(F.col("idx") == F.col("length") - 1).select("*", ahead.alias("j")).select(
+        *kept, (F.col("length") + F.col("j")).alias("idx"), F.lit(None).cast("double").alias("price"),
+        F.col("price").alias("lag1"), F.col("lag1").alias("lag2"), F.lit(False).alias("is_train"),
+    )
+    return model_rows(train.unionByName(future), alignment="causal").where(~F.col("is_train"))
+
+
+def forecast_next(rows: DataFrame) -> DataFrame:
+    """The forecasts in :func:`next_rows`, with the day and minute of each series' last bar."""
+    return rows.select(
+        "symbol", (F.col("idx") - F.col("s") + 1).cast("int").alias("step"), "idx",
+        F.col("trade_date").alias("last_date"), F.col("minute").alias("last_minute"),
+        "ar_forecast", "adjusted_forecast", "implied_residual",
+    )
+
+
+def choose_lag_count(series: DataFrame, most: int = 5, least_rows: int = 50) -> DataFrame:
+    """How well 1 to ``most`` past prices explain each symbol's price, and the best count by Akaike's criterion.
+
+    All counts are judged on the same rows. Past prices span the same space as
+    the last price and the steps between them, and the errors are those of the
+    next step, so these are regressed: their products are small, an unchanging
+    price gives exact zeros, and one pass of elimination over their sums gives
+    the squared error of every lag count.
+    """
+    lagged = lag_features(series, most).where(F.col("idx") >= most)
+    names = [f"lag{k}" for k in range(1, most + 1)]
+    terms = [F.col("price") - F.col("lag1"), F.col("lag1")]
+    terms += [F.col(a) - F.col(b) for a, b in zip(names, names[1:])]
+    pairs = [(i, j) for i in range(most + 1) for j in range(i, most + 1)]
+    sums = lagged.groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(terms[i] * terms[j]).alias(f"m{i}{j}") for i, j in pairs]
+    ).where(F.col("n") >= least_rows)
+    sums = sums.select("*", *[F.col(f"m{k}{k}").alias(f"size{k}") for k in range(1, most + 1)])
+    for k in range(1, most + 1):
+        # A term that earlier ones already explain adds nothing.
+        new = F.col(f"m{k}{k}") > 1e-12 * F.col(f"size{k}")
+
+        def rest(i: int, j: int) -> Column:
+            a, b = (F.col(f"m{min(i, k)}{max(i, k)}"), F.col(f"m{min(j, k)}{max(j, k)}"))
+            return F.col(f"m{i}{j}") - F.when(new, F.try_divide(a * b, F.col(f"m{k}{k}"))).otherwise(0.0)
+
+        left = {f"m{i}{j}": rest(i, j) for i, j in pairs if j > k and (i == 0 or i > k)}
+        sums = sums.withColumns(left | {"m00": F.greatest(rest(0, 0), F.lit(0.0))}).withColumn(f"rss{k}", F.col("m00"))
+
+    def judged(k: int) -> Column:
+        rss = F.col(f"rss{k}")
+        aic = F.when(rss > 0, F.col("n") * F.ln(rss / F.col("n")) + 2 * k)
+        return F.struct((rss > 0).alias("inexact"), aic.alias("aic"), F.lit(k).alias("lags"), rss.alias("rss"))
+
+    counts = sums.select("symbol", "n", F.array(*[judged(k) for k in range(1, most + 1)]).alias("counts"))
+    return counts.select("symbol", "n", F.array_min("counts")["lags"].alias("best"), F.explode("counts").alias("c")).select(
+        "symbol", "c.lags", "n", "c.rss", "c.aic", (F.col("c.lags") == F.col("best")).alias("chosen")
+    )
+
+
 def order_forecasts(forecasts: DataFrame) -> DataFrame:
     """Forecast rows in ascending order of symbol, then position."""
     return forecasts.orderBy("symbol", "idx")

@@ -231,6 +231,9 @@ SELECT b.trade_date, b.symbol, b.trade_time, b.trade_id, b.price, b.volume
 FROM bars b ANTI JOIN levels l ON b.trade_date = l.trade_date AND b.trade_time = l.tick_time
 """
 
+# A trade received at or after the midnight that ends its trading day, in SQL.
+_LATE_SQL = """recv_ts >= strptime(split_part(regexp_extract(path, '[^/]*$'), '.', 1), '%Y%m%d') + INTERVAL 1 DAY"""
+
 VOLUME_RECONCILIATION_SQL = f"""
 WITH {TRADE_ROWS_SQL},
 u AS (SELECT * FROM trade_rows WHERE symbol IN (SELECT entry FROM symbol_lists WHERE list_name = 'index50')),
@@ -245,6 +248,18 @@ FROM t JOIN m USING (trade_date, symbol) JOIN s USING (trade_date, symbol)
 """
 
 
+RESTATED_MINUTE_BARS_SQL = f"""
+WITH final AS ({BUILD_MINUTE_BARS_SQL}),
+published AS ({BUILD_MINUTE_BARS_SQL.replace("FROM trades WHERE", "FROM trades WHERE NOT (" + _LATE_SQL + ") AND")}),
+late AS (SELECT split_part(regexp_extract(path, '[^/]*$'), '.', 1) AS trade_date, symbol,
+                substr(trade_time, 1, 5) AS minute, count(*) AS n_late
+         FROM trades WHERE price IS NOT NULL AND volume IS NOT NULL AND {_LATE_SQL} GROUP BY ALL)
+SELECT f.trade_date, f.symbol, f.minute, l.n_late, p.price AS old_price, p.volume AS old_volume,
+       f.price AS new_price, f.volume AS new_volume
+FROM final f JOIN late l USING (trade_date, symbol, minute) LEFT JOIN published p USING (trade_date, symbol, minute)
+"""
+
+
 def index_member_trades(spark: SparkSession, root: str, list_name: str = "index50") -> DataFrame:
     """Trades rows of the symbols on a list, taken verbatim."""
     universe = raw_universe(tables.symbol_lists(spark, root), list_name)
@@ -330,6 +345,11 @@ def reconcile_volumes(trades: DataFrame, minute_bars: DataFrame, second_bars: Da
     )
 
 
+def restated_minute_bars(spark: SparkSession, root: str) -> DataFrame:
+    """Minute bars of index members that trades received after the day's end changed, old and new values."""
+    return B.restated_minute_bars(index_member_trades(spark, root))
+
+
 def run_build_minute_bars(spark: SparkSession, root: str, out: str, fmt: str = "text"):
     """Write the index members' minute bars, one folder per month.
 

@@ -148,6 +148,13 @@ FORECAST_ERROR_BY_SYMBOL_SQL = _model_sql(
     alignment="causal",
 )
 
+FORECAST_SKILL_BY_STEP_SQL = _model_sql(
+    f"SELECT CAST(idx - {SLIDE} * window_id - {SIZE - 1} AS INTEGER) AS step, count(*) AS n, "
+    "avg(abs(ar_forecast - actual) / abs(actual)) AS model_error, avg(abs(sl1 - actual) / abs(actual)) AS naive_error "
+    "FROM fc JOIN seed USING (symbol, window_id) WHERE ar_forecast IS NOT NULL AND actual <> 0 GROUP BY 1",
+    alignment="causal",
+)
+
 SELECT_SERIES_SQL = f"""
 SELECT symbol, trade_date, minute, trade_id, price FROM ({BUILD_MINUTE_BARS_SQL})
 WHERE month = 'Feb' AND symbol IN (SELECT entry FROM symbol_lists WHERE list_name = 'companies')
@@ -325,6 +332,30 @@ def forecast_error_by_symbol(spark: SparkSession, root: str) -> DataFrame:
     return M.forecast_error(walk_forward_forecast_causal(spark, root))
 
 
+def forecast_skill_by_step(spark: SparkSession, root: str) -> DataFrame:
+    """How the forecast's accuracy fades with each minute ahead, beside that of repeating the last known price."""
+    return M.forecast_skill(_bars(spark, root), SIZE, SLIDE, N_WINDOWS)
+
+
+def forecast_next_minutes(spark: SparkSession, root: str) -> DataFrame:
+    """The 25 minute bars that follow the end of each index member's series."""
+    return M.forecast_next(M.next_rows(_bars(spark, root), SIZE, SLIDE))
+
+
+def run_forecast_next_minutes(spark: SparkSession, root: str, out: str) -> None:
+    """Write the next minutes' forecasts to ``<out>/forecasts`` and the fitted models to ``<out>/models``."""
+    rows = M.next_rows(_stored_bars(spark, root), SIZE, SLIDE)
+    base = out.rstrip("/")
+    M.forecast_next(rows).write.parquet(f"{base}/forecasts")
+    models = rows.where(F.col("idx") == F.col("s"))
+    models.select("symbol", "n_train", "phi1", "phi2", "slope", "intercept").write.parquet(f"{base}/models")
+
+
+def choose_lag_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many past prices each index member's model should use."""
+    return M.choose_lag_count(index_series(spark, root))
+
+
 def join_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Projected values paired with the observed price at the same position."""
     bars = _stored_bars(spark, root)
