@@ -53,6 +53,11 @@ def trade_rows(trades: DataFrame) -> DataFrame:
     )
 
 
+def trade_totals() -> list[Column]:
+    """Aggregates of :func:`trade_rows`: the number of trades and their volume."""
+    return [F.count(F.lit(1)).alias("n_trades"), F.sum("volume").alias("trade_volume")]
+
+
 def second_bars(trades: DataFrame, id_order: str = "text") -> DataFrame:
     """One bar per day, symbol and second.
 

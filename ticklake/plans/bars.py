@@ -14,7 +14,7 @@ from ticklake.functions.columns import marker_tail, trade_date_from_path
 from ticklake.operators import bars as B
 from ticklake.operators.joins import lookup_join
 from ticklake.operators.universe import clean_symbols, filter_universe, raw_universe
-from ticklake.sinks.text import number_text, pipe_line, publish_partitioned
+from ticklake.sinks.text import PublishReport, number_text, pipe_line, publish_partitioned
 from ticklake.sources import tables
 from ticklake.sources.scans import listed_tails
 
@@ -266,7 +266,7 @@ def index_member_trades(spark: SparkSession, root: str, list_name: str = "index5
     return filter_universe(tables.trades(spark, root), universe)
 
 
-def _bar_layout(bars: DataFrame) -> DataFrame:
+def bar_layout(bars: DataFrame) -> DataFrame:
     return bars.select(
         "trade_id", "symbol", "trade_date", "month", F.lit("EQ").alias("series"), "minute", "price", "volume"
     )
@@ -274,39 +274,48 @@ def _bar_layout(bars: DataFrame) -> DataFrame:
 
 def build_minute_bars(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars of the index members, in the stored minute-bar layout."""
-    return _bar_layout(B.minute_bars(index_member_trades(spark, root)))
+    return bar_layout(B.minute_bars(index_member_trades(spark, root)))
 
 
 def minute_bars_clean_universe(spark: SparkSession, root: str) -> DataFrame:
     """Minute bars of the cleaned wide universe instead of the raw index list."""
     universe = clean_symbols(tables.symbol_lists(spark, root), "broad500")
-    return _bar_layout(B.minute_bars(filter_universe(tables.trades(spark, root), universe)))
+    return bar_layout(B.minute_bars(filter_universe(tables.trades(spark, root), universe)))
 
 
 def listed_second_bars(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
     """Second bars of the listed days and cleaned universe, and the index levels of those days."""
-    tails = listed_tails(tables.file_manifest(spark, root), "trade_files")
-    trades = tables.trades(spark, root)
+    return second_bars_of_days(tables.trades(spark, root), tables.index_ticks(spark, root),
+                               tables.file_manifest(spark, root), tables.symbol_lists(spark, root))
+
+
+def second_bars_of_days(trades: DataFrame, ticks: DataFrame, manifest: DataFrame,
+                        lists: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """As :func:`listed_second_bars`, from given rows."""
+    tails = listed_tails(manifest, "trade_files")
     listed = lookup_join(
         trades.where(F.col("path").contains("NSE")).withColumn("tail", marker_tail("path")), tails, "tail"
     ).drop("tail")
-    universe = clean_symbols(tables.symbol_lists(spark, root), "broad500")
-    bars = B.second_bars(filter_universe(listed, universe))
+    bars = B.second_bars(filter_universe(listed, clean_symbols(lists, "broad500")))
     days = tails.select(trade_date_from_path("tail").alias("trade_date")).distinct()
-    ticks = tables.index_ticks(spark, root).withColumn("trade_date", trade_date_from_path("path"))
-    index = B.index_per_second(lookup_join(ticks, days, "trade_date").drop("trade_date"))
+    dated = ticks.withColumn("trade_date", trade_date_from_path("path"))
+    index = B.index_per_second(lookup_join(dated, days, "trade_date").drop("trade_date"))
     return bars, index
 
 
-def build_second_bars_with_index(spark: SparkSession, root: str) -> DataFrame:
-    """Second bars of listed days for the cleaned universe, with the index level attached."""
-    bars, index = listed_second_bars(spark, root)
+def with_index_level(bars: DataFrame, index: DataFrame) -> DataFrame:
+    """Second bars that have an index level, in the stored layout."""
     return B.join_index(bars, index).select(
         "trade_id", "symbol", F.lit("EQ").alias("series"), "trade_date", "trade_time", "price", "volume",
         "index_value",
     )
 
 
+def build_second_bars_with_index(spark: SparkSession, root: str) -> DataFrame:
+    """Second bars of listed days for the cleaned universe, with the index level attached."""
+    return with_index_level(*listed_second_bars(spark, root))
+
+
 def unmatched_second_bars(spark: SparkSession, root: str) -> DataFrame:
     """Second bars the index join drops because their second has no index level."""
     bars, index = listed_second_bars(spark, root)
@@ -326,10 +335,13 @@ def reconcile_volumes(trades: DataFrame, minute_bars: DataFrame, second_bars: Da
 
     A bar that is missing or has a wrong volume makes ``balanced`` false.
     """
+    return compare_volumes(B.trade_rows(trades).groupBy("trade_date", "symbol").agg(*B.trade_totals()),
+                           minute_bars, second_bars)
+
+
+def compare_volumes(totals: DataFrame, minute_bars: DataFrame, second_bars: DataFrame) -> DataFrame:
+    """As :func:`reconcile_volumes`, from the trades' number and volume per day and symbol."""
     keys = ["trade_date", "symbol"]
-    direct = B.trade_rows(trades).groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("n_trades"), F.sum("volume").alias("trade_volume")
-    )
     minutes = minute_bars.groupBy(*keys).agg(
         F.sum("volume").alias("minute_volume"), F.count(F.lit(1)).alias("n_minutes")
     )
@@ -337,7 +349,7 @@ def reconcile_volumes(trades: DataFrame, minute_bars: DataFrame, second_bars: Da
         F.sum("volume").alias("second_volume"), F.count(F.lit(1)).alias("n_seconds")
     )
     same = (F.col("trade_volume") == F.col("minute_volume")) & (F.col("minute_volume") == F.col("second_volume"))
-    return direct.join(minutes, keys, "left").join(seconds, keys, "left").select(
+    return totals.join(minutes, keys, "left").join(seconds, keys, "left").select(
         *keys, "n_trades", "trade_volume", "minute_volume", "second_volume",
         F.coalesce("n_minutes", F.lit(0)).cast("long").alias("n_minutes"),
         F.coalesce("n_seconds", F.lit(0)).cast("long").alias("n_seconds"),
@@ -358,7 +370,11 @@ def run_build_minute_bars(spark: SparkSession, root: str, out: str, fmt: str = "
     exists is never overwritten (it is skipped and the run resumes with the
     missing months).
     """
-    bars = build_minute_bars(spark, root)
+    return publish_minute_bars(build_minute_bars(spark, root), out, fmt)
+
+
+def publish_minute_bars(bars: DataFrame, out: str, fmt: str = "text") -> PublishReport:
+    """Store given minute bars as :func:`run_build_minute_bars` does."""
     if fmt == "text":
         line = pipe_line("trade_id", "symbol", "trade_date", F.lit(""), F.lit("EQ"), "minute",
                          number_text("price"), number_text("volume"))
@@ -372,7 +388,11 @@ def run_build_second_bars_with_index(spark: SparkSession, root: str, out: str, f
     Text lines are ``trade_id|symbol|EQ|trade_date|trade_time|price|volume|index_value``;
     ``fmt="parquet"`` writes the typed columns.
     """
-    bars = build_second_bars_with_index(spark, root)
+    return publish_second_bars(build_second_bars_with_index(spark, root), out, fmt)
+
+
+def publish_second_bars(bars: DataFrame, out: str, fmt: str = "text") -> PublishReport:
+    """Store given second bars as :func:`run_build_second_bars_with_index` does."""
     if fmt == "text":
         line = pipe_line("trade_id", "symbol", "series", "trade_date", "trade_time",
                          number_text("price"), number_text("volume"), number_text("index_value"))

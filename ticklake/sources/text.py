@@ -27,8 +27,8 @@ def _fields(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     )
 
 
-def _numbered(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
-    """Lines with ``path`` and a ``line_no`` that rises with the position in the file.
+def numbered_lines(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
+    """Lines of all files in the given files and folders, as ``value``, with ``path`` and a ``line_no`` that rises with the position in the file.
 
     It is the byte offset of the line's input split plus the rows that the
     task read before the line. A task reads no more rows than a split has
@@ -36,7 +36,7 @@ def _numbered(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     row = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return spark.read.text(paths).select(
+    return spark.read.text(paths, lineSep="\n", recursiveFileLookup=True).select(
         "value",
         F.col("_metadata.file_path").alias("path"),
         (F.col("_metadata.file_block_start") + row).alias("line_no"),
@@ -47,6 +47,23 @@ def _at(i: int) -> Column:
     return F.col("f")[i]
 
 
+def parse_lines(lines: DataFrame, names: Sequence[str], numbers: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Lines with their fields as columns, and the lines set aside.
+
+    A line is set aside if it lacks a field or holds an unreadable number. An
+    empty number is null.
+    """
+    fields = F.split("value", _SPLIT, -1)
+    cells = {name: F.get(fields, F.lit(i)) for i, name in enumerate(names)}
+    typed = {n: F.when(c != "", c.try_cast("double")) if n in numbers else c for n, c in cells.items()}
+    complete = F.size(fields) >= len(names)
+    for name in numbers:
+        complete &= (cells[name] == "") | cells[name].try_cast("double").isNotNull()
+    complete = F.coalesce(complete, F.lit(False))
+    kept = [F.col(c) for c in lines.columns if c != "value" and c not in names]
+    return lines.where(complete).select(*kept, *[c.alias(n) for n, c in typed.items()]), lines.where(~complete)
+
+
 def read_trade_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Raw trade lines ``trade_id|symbol|series|trade_time|price|volume``, with the path of their file."""
     return _fields(spark, paths).select(
@@ -100,7 +117,7 @@ def read_index_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
     ``line_no`` rises with the position in the file, with gaps.
     """
-    lines = _numbered(spark, paths)
+    lines = numbered_lines(spark, paths)
     f = F.split("value", _SPLIT, -1)
     return lines.select(
         "path",
@@ -113,17 +130,17 @@ def read_index_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFra
 
 def read_symbol_file(spark: SparkSession, path: str) -> DataFrame:
     """A symbol list, one verbatim entry per line."""
-    return spark.read.text(path).select(F.col("value").alias("symbol"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("symbol"))
 
 
 def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
     """A file list, one path per line."""
-    return spark.read.text(path).select(F.col("value").alias("line"))
+    return spark.read.text(path, lineSep="\n").select(F.col("value").alias("line"))
 
 
 def read_grouped_record_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
     """Grouped-record result lines, with their part file, their place in it and its folder, the source file."""
-    return _numbered(spark, paths).select(
+    return numbered_lines(spark, paths).select(
         F.regexp_replace("path", "/[^/]*$", "").alias("source_file"),
         F.col("path").alias("part_file"),
         "line_no",
