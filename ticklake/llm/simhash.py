@@ -70,8 +70,8 @@ def tree_components(codes: np.ndarray, radius: int) -> np.ndarray:
     d + radius. The tree is built as the search goes down, with all codes
     searching at once.
     """
-    group = np.arange(len(codes))
-    todo = [(group, group)]
+    group, everything = np.arange(len(codes)), np.arange(len(codes))
+    todo = [(everything, everything)]
     while todo:
         below, seeking = todo.pop()
         node, below = below[0], below[1:]
