@@ -68,6 +68,17 @@ def test_leaks_are_found_and_clean_documents_are_not(spark, folder, empty):
     assert decontamination.benchmark_leaks(spark, empty).count() == 0
 
 
+def test_edited_passages_of_common_words_are_found_among_rare_words(spark):
+    item = words(50, 45).split()
+    draw = random.Random(8)
+    docs = spark.createDataFrame([(" ".join(draw.sample(item, 20)),) for _ in range(200)], "text string")
+    indexes = decontamination.build_indexes(spark, docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    rare = [f"rare{i}" for i in range(300)]
+    edited = [rare[i] if i % 3 == 0 else w for i, w in enumerate(item)]
+    assert [i for i, _, _ in decontamination.leaked(" ".join(rare + edited + rare), indexes)] == [1]
+    assert decontamination.leaked(" ".join(rare), indexes) == []
+
+
 def test_components_match_brute_force(spark):
     draw = random.Random(3)
     links = [(draw.randrange(200), draw.randrange(200)) for _ in range(120)] + [(i, i + 1) for i in range(300, 360)]

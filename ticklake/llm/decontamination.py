@@ -27,7 +27,9 @@ from ticklake.llm.common import free_name, table
 
 PASSAGE = 48
 #: Lengths of windows and their least cosines. A text much shorter than a window is found by the short ones.
-WINDOWS = ((PASSAGE, 0.35), (PASSAGE // 3, 0.6))
+WINDOWS = ((PASSAGE, 0.5), (PASSAGE // 3, 0.7))
+#: Words of a text that are projected at once, a multiple of all distances between windows.
+SPAN = 16 * PASSAGE
 BLOCK = 512
 TASK_ROWS = 256
 COPIED, PARAPHRASED = 0.8, 0.5
@@ -56,13 +58,12 @@ class LatentIndex:
     """The latent space of one block of passages and the passages in it.
 
     ``vocabulary`` has every word with and without a mark at its end.
-    ``space`` has a row for each word, already times its weight, and
-    ``owners`` the position in ``items`` of each passage.
+    ``space`` has a row for each word, already times its weight, and a last row
+    of zeros for all other words. ``owners`` has the position in ``items`` of
+    each passage.
     """
 
     vocabulary: dict[str, int]
-    weights: np.ndarray
-    unseen: float
     space: np.ndarray
     passages: np.ndarray
     items: list[Item]
@@ -71,27 +72,24 @@ class LatentIndex:
     def windows(self, words: list[str]) -> Iterator[tuple[int, int, float]]:
         """Item position, start and cosine of every window of ``words`` near a passage.
 
-        A window's length counts every word as often as it occurs. Its cosine is
-        at most the share of that length that lies in the block's vocabulary, so
-        most windows need no projection.
+        A window's length is the length of its projection, so words that no
+        passage has don't lower the cosine, however many or rare they are.
         """
-        ids = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
-        known = ids >= 0
-        own = np.where(known, self.weights[ids], 0) ** 2
-        inside = np.append(0, np.cumsum(own))
-        total = inside + self.unseen**2 * np.append(0, np.cumsum(~known))
-        for size, least in WINDOWS:
-            starts = np.arange(0, max(1, len(words) - size + size // 4), size // 4)
-            stops = np.minimum(starts + size, len(words))
-            length, part = total[stops] - total[starts], inside[stops] - inside[starts]
-            near = np.flatnonzero((part > 0) & (part >= least**2 * length))
-            for some in np.array_split(near, -(-len(near) // 256)) if len(near) else ():
-                places = [np.arange(starts[k], stops[k])[known[starts[k] : stops[k]]] for k in some]
-                firsts = np.cumsum([0, *map(len, places[:-1])])
-                folded = np.add.reduceat(self.space[ids[np.concatenate(places)]], firsts)
-                cosines = folded @ self.passages.T / np.sqrt(length[some])[:, None]
-                for row, i in np.argwhere(cosines >= least):
-                    yield int(self.owners[i]), int(starts[some[row]]), float(cosines[row, i])
+        ids = np.full(len(words) + SPAN + PASSAGE, -1)
+        ids[: len(words)] = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
+        for at in range(0, len(words), SPAN):
+            stop = min(at + SPAN, len(words)) + PASSAGE
+            fours = sum(self.space[ids[at + i : stop + i : 4]] for i in range(4))
+            for size, least in WINDOWS:
+                step = size // 4
+                starts = np.arange(at, min(at + SPAN, max(1, len(words) - size + step)), step)
+                if not len(starts):
+                    continue
+                folded = sum(fours[i :: step // 4][: len(starts)] for i in range(step))
+                lengths = np.sqrt(np.einsum("ij,ij->i", folded, folded))
+                cosines = folded @ self.passages.T
+                for row, i in np.argwhere(cosines >= np.maximum(least * lengths, 1e-6)[:, None]).tolist():
+                    yield int(self.owners[i]), int(starts[row]), float(cosines[row, i] / lengths[row])
 
 
 def common_words(a: list[str], b: list[str]) -> int:
@@ -110,6 +108,7 @@ def common_words(a: list[str], b: list[str]) -> int:
 def leaked(text: str | None, indexes: list[LatentIndex]) -> list[tuple[int, float, float]]:
     """Id, best cosine and overlap of each benchmark item that ``text`` contains."""
     words = (text or "").lower().split()
+    bare = plain(words)
     out: dict[int, tuple[int, float, float]] = {}
     for index in indexes if words else []:
         near: dict[int, list[tuple[int, float]]] = {}
@@ -122,7 +121,9 @@ def leaked(text: str | None, indexes: list[LatentIndex]) -> list[tuple[int, floa
                 if start + PASSAGE <= covered:
                     continue
                 covered = start + 2 * around
-                region = plain(words[max(0, start - around) : covered])
+                region = bare[max(0, start - around) : covered]
+                if sum(map(set(region).__contains__, item.words)) < PARAPHRASED * len(item.words):
+                    continue  # no common subsequence can be long enough
                 share = common_words(item.words, region) / len(item.words)
                 answered = len(item.answer.intersection(region)) >= len(item.answer) / 2
                 if share >= COPIED or share >= PARAPHRASED and answered:
@@ -217,10 +218,8 @@ def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, bl
         different = list({id(item): item for item, _ in part}.values())
         place = {id(item): i for i, item in enumerate(different)}
         owner = np.array([place[id(item)] for item, _ in part])
-        unseen = math.log(total + 2)
-        indexes.append(
-            LatentIndex(marked, weights, unseen, (space * weights[:, None]).astype(np.float32), latent.astype(np.float32), different, owner)
-        )
+        weighted = np.append(space * weights[:, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
+        indexes.append(LatentIndex(marked, weighted, latent.astype(np.float32), different, owner))
     return indexes
 
 
