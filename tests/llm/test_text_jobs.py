@@ -119,6 +119,19 @@ def test_anchors_match_brute_force(spark):
     assert [a["at"] for a in found["a"]] == [i for i, p in enumerate(inner) if min(p) in (p[0], p[-1])]
 
 
+def test_short_texts_have_different_fingerprints(spark):
+    texts = spark.createDataFrame([(words(i, 7 + i % 7),) for i in range(140)], "text string")
+    found = [tuple(r[0]) for r in texts.select(syncmers.codes(F.col("text"))).collect()]
+    assert all(found) and len(set(found)) == len(found)
+
+
+def test_anchors_are_compared_by_position(spark):
+    kind = "array<struct<at:int,code:int>>"
+    row = ([(0, 5), (4, 6), (9, 7)], [(0, 5), (6, 6), (11, 7)])
+    both = spark.createDataFrame([row], f"a {kind}, b {kind}").select(*(syncmers.placed(F.col(c)).alias(c) for c in "ab"))
+    assert both.select(syncmers.likeness(F.col("a"), F.col("b"))).first()[0] == pytest.approx(2 / 3)
+
+
 def test_pages_are_archived_and_read_back(spark, tmp_path):
     pages = [(1, "u", "same"), (2, "u", "same"), (2, "u", "same"), (3, None, None), (4, "u", ""), (None, "u", "same"), (6, "u", "é")]
     spark.createDataFrame(pages, "page_id long, url string, html string").write.parquet(f"{tmp_path}/pages.parquet")

@@ -29,8 +29,8 @@ def bound(value: Column, body: Callable[[Column], Column]) -> Column:
 def anchors(text: Column, words: int = WORDS) -> Column:
     """Structs of word position ``at`` and ``code`` of each closed syncmer, in text order.
 
-    A text with fewer than ``words`` words has one anchor, the hash of all of
-    them; an empty or null text has none.
+    A text without a closed syncmer, as many short ones are, has one anchor,
+    the hash of all its words; an empty or null text has none.
     """
     hashes = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0)), lambda w: F.xxhash64(w))
 
@@ -40,21 +40,36 @@ def anchors(text: Column, words: int = WORDS) -> Column:
 
     def found(h: Column) -> Column:
         pairs = F.zip_with(h, F.slice(h, 2, F.greatest(F.size(h) - 1, F.lit(0))), lambda a, b: F.xxhash64(a, b))
-        starts = F.sequence(F.lit(0), F.size(h) - words)
+        none = F.array().cast("array<int>")
+        starts = F.when(F.size(h) >= words, F.sequence(F.lit(0), F.size(h) - words)).otherwise(none)
         chosen = bound(pairs, lambda p: F.filter(starts, lambda i: closed(p, i)))
         code = lambda i: F.hash(*(F.get(h, i + j) for j in range(words)))
-        return (
-            F.when(F.size(h) >= words, F.transform(chosen, lambda i: F.struct(i.alias("at"), code(i).alias("code"))))
+        return bound(
+            chosen,
+            lambda c: F.when(F.size(c) > 0, F.transform(c, lambda i: F.struct(i.alias("at"), code(i).alias("code"))))
             .when(F.size(h) > 0, F.array(F.struct(F.lit(0).alias("at"), F.hash(h).alias("code"))))
-            .otherwise(F.array().cast("array<struct<at:int,code:int>>"))
+            .otherwise(F.array().cast("array<struct<at:int,code:int>>")),
         )
 
     return bound(hashes, found)
 
 
+def placed(found: Column) -> Column:
+    """The different codes of ``anchors`` with their positions, in the order they first occur.
+
+    A position counts from the anchor before, so that an inserted word changes
+    only the next anchor's and not those of the whole rest of the text.
+    """
+
+    def code(anchor: Column, i: Column) -> Column:
+        return F.hash(anchor["code"], anchor["at"] - F.coalesce(F.get(found, i - 1)["at"], F.lit(0)))
+
+    return F.array_distinct(F.transform(found, code))
+
+
 def codes(text: Column, words: int = WORDS) -> Column:
-    """The different anchor codes of a text, in the order they first occur."""
-    return F.array_distinct(F.transform(anchors(text, words), lambda a: a["code"]))
+    """``placed`` anchors of a text."""
+    return bound(anchors(text, words), placed)
 
 
 def as_text(found: Column) -> Column:
