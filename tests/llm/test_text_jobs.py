@@ -79,6 +79,14 @@ def test_edited_passages_of_common_words_are_found_among_rare_words(spark):
     assert decontamination.leaked(" ".join(rare), indexes) == []
 
 
+def test_encoded_documents_can_be_decoded(spark, folder):
+    docs = spark.read.parquet(f"{folder}/documents.parquet").where("doc_id < 12")
+    found = segmentation.encoded(spark, docs, folder)
+    back = found.select("doc_id", F.explode("pieces").alias("ids"))
+    texts = back.select("doc_id", segmentation.decoded(F.col("ids"), segmentation.piece_model())).collect()
+    assert set(map(tuple, texts)) == {(r["doc_id"], r["text"] or "") for r in docs.collect()}
+
+
 def test_components_match_brute_force(spark):
     draw = random.Random(3)
     links = [(draw.randrange(200), draw.randrange(200)) for _ in range(120)] + [(i, i + 1) for i in range(300, 360)]
