@@ -133,9 +133,12 @@ def with_distance(rows: DataFrame) -> DataFrame:
 
 
 def nearest(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """The ``SHARE`` of each group's rows that have the least ``away``."""
+    """The ``SHARE`` of each group's rows that have the least ``away``.
+
+    The limits are stored first, so Spark knows their size and needn't move the rows of a large group to one task.
+    """
     limits = rows.groupBy(*keys).agg(F.percentile_approx("away", SHARE, 10_000).alias("limit"))
-    return rows.join(limits, keys).where("away <= limit")
+    return rows.join(saved(limits, "limits"), keys).where("away <= limit")
 
 
 def first_choices(rows: DataFrame) -> DataFrame:

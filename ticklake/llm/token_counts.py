@@ -20,21 +20,23 @@ from pyspark.sql import functions as F
 
 from ticklake.llm.common import by_size, table
 
-SINGLE_SPACE = re.compile(r"(?<=[^ ]) (?=[^ ])")
+#: The model writes a space as this mark, so a mark in a text joins the spaces beside it.
+MARK = "▁"
+SINGLE_SPACE = re.compile(f"(?<=[^ {MARK}]) (?=[^ {MARK}])")
 BATCH_CHARS = 1 << 20
 MEMO_PARTS = 300_000
 
 
 def parts(text: str) -> list[str]:
     """``text`` cut at every single space that stands between other characters."""
-    if "  " in text or text[:1] == " " or text[-1:] == " ":
+    if "  " in text or text[:1] == " " or text[-1:] == " " or MARK in text:
         return SINGLE_SPACE.split(text)
     return text.split(" ")
 
 
 def splits_at_spaces(model: sentencepiece.SentencePieceProcessor) -> bool:
     """Whether no piece of ``model`` has a space mark after another character."""
-    return not any(re.search("[^▁]▁", model.id_to_piece(i)) for i in range(model.get_piece_size()))
+    return not any(re.search(f"[^{MARK}]{MARK}", model.id_to_piece(i)) for i in range(model.get_piece_size()))
 
 
 @lru_cache(maxsize=2)
