@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import hashlib
 import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -105,6 +106,39 @@ def test_large_shards_are_searched_in_chunks(spark):
     assert len(found) == len(codes) and {r["root"] for r in found} == {min(codes)}
 
 
+def test_unknown_kinds_of_secrets_are_found_and_ordinary_strings_are_not(spark, data_dir):
+    # All keys here are made up for the test.
+    docs = spark.read.parquet(f"{data_dir}/sf0.1/documents.parquet")
+    network = secrets.learn(secrets.labelled_examples(docs))
+    draw, letters = random.Random(4), "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    made = {
+        "bare": lambda: "".join(draw.choices(letters + "+/", k=40)),
+        "service": lambda: "xk_live_" + "".join(draw.choices(letters, k=24)),
+        "upper hex": lambda: "".join(draw.choices("0123456789ABCDEF", k=32)),
+        "long": lambda: "".join(draw.choices(letters, k=300)),
+    }
+    for kind, make in made.items():
+        texts = [f"{words(i, 4)} {make()}7 {words(i + 1, 4)}" for i in range(200)]
+        assert sum(len(secrets.secrets_in(t, network)) == 1 for t in texts) >= 190, kind
+    plain = lambda i: [f"{words(i, 6).replace(' ', '-')}-{i}", f"{draw.randrange(10**15, 10**16)}", f"2031-02-0{i % 9 + 1}/part-0000{i}"]
+    texts = [f"{words(i, 4)} {name} {words(i + 1, 4)}" for i in range(200) for name in plain(i)]
+    assert sum(len(secrets.secrets_in(t, network)) > 0 for t in texts) <= 12  # 2% false alarms
+
+
+def test_pattern_findings_match_brute_force(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet")
+    found = {r["doc_id"]: r for r in secrets.document_secrets(spark, f"{data_dir}/sf0.001").collect()}
+    for doc_id, text in docs.select("doc_id", "text").collect():
+        spans = []
+        for i, (kind, pattern, least) in enumerate((("assign", secrets.ASSIGN.pattern, 8), ("access", "AKIA[A-Z0-9]+", 16), ("hex", "[0-9a-f]+", 32))):
+            for m in re.finditer(f"(?i:{pattern})" if not i else pattern, text or "", re.ASCII):
+                if len(m[0] if i else m[2]) >= least:
+                    spans.append((m.start(), i, f"{kind}:{m.start()}:{m.end()}"))
+        joined = ",".join(s for *_, s in sorted(spans))
+        assert found[doc_id]["base_sha256"] == hashlib.sha256(joined.encode()).hexdigest()
+        assert [found[doc_id][f"n_{k}"] for k in secrets.KINDS[:3]] == [sum(j == i for _, j, _ in spans) for i in range(3)]
+
+
 def test_edited_copies_are_made_from_the_next_document(spark, folder):
     found = {r["doc_id"]: r for r in syncmers.document_anchors(spark, folder).collect()}
     texts = {r[0]: r[1] or "" for r in rows()}

@@ -2,16 +2,23 @@
 
 The patterns find assignments of passwords and keys, access keys and long hex
 strings. Other long strings with digits are candidates. A small convolutional
-network in numpy reads every candidate with the characters around it. It is
-trained on labelled findings; its scores are calibrated on a part of them that
-it has not seen, and the threshold is the highest that still finds a given
-share of the secrets there.
+network in numpy reads every whole candidate with the characters around it.
+
+It learns from the patterns' findings, with the keyword or prefix that gave
+them away left out, and from ordinary long strings: numbers and joined words
+of the same texts. Each finding also appears with its characters dealt anew
+from other alphabets, so that it is the disorder that counts. Access keys, and
+findings dealt anew in their alphabet, take no part in the fitting. They stand
+for kinds that nobody has labelled: the threshold still finds a given
+share of them.
 """
 
 from __future__ import annotations
 
-import hashlib
+import random
 import re
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.common import free_name, saved, table
+from ticklake.llm.common import free_name, table
 
 ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII
@@ -29,14 +36,26 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"[0-9a-f]{32,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
 KINDS = ("assign", "access", "hex", "candidate")
-BEFORE, AFTER = 24, 48
+#: Characters shown before and after a candidate, and how many the network reads at once.
+AROUND = 12
+PIECE = 96
+#: Most examples of each label that the network is fitted to.
 FIT_FINDINGS = 6000
-RECALL = 0.99
-SPANS = "array<struct<kind:string,start:long,end:long,around:string>>"
-
-
-def find_spans(text: str | None) -> list[tuple[str, int, int, str]]:
-    """Kind, start, end and surroundings of every finding and candidate, by start and kind.
+RECALL = 0.97
+LOWER, UPPER, DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
+ALPHABETS = {
+    "mixed": LOWER + UPPER + DIGITS, "base64": LOWER + UPPER + DIGITS + "+/", "lower": LOWER + DIGITS,
+    "upper hex": "ABCDEF" + DIGITS, "access": UPPER + DIGITS,
+}
+#: What may stand between a secret and the words around it.
+QUOTES = " \t\n\"'`.,;:=()[]{}<>"
+SPANS = "array<struct<kind:string,start:long,end:long>>"
+EXAMPLE = "kind string, around string, label int"
+Span = tuple[str, int, int]
+
+
+def find_spans(text: str | None) -> list[Span]:
+    """Kind, start and end of every finding of the patterns and every candidate, by start and kind.
 
     Positions count code points. Candidates that overlap a finding are left
     out. A null text has none.
@@ -51,19 +70,63 @@ def find_spans(text: str | None) -> list[tuple[str, int, int, str]]:
     for m in CANDIDATE.finditer(text):
         if re.search(r"\d", m[0]) and not any(s < m.end() and m.start() < e for s, _, e in known):
             found.append((m.start(), 3, m.end()))
-    return [(KINDS[k], s, e, text[max(0, s - BEFORE) : s].rjust(BEFORE, "\0") + text[s : s + AFTER]) for s, k, e in sorted(found)]
+    return [(KINDS[k], s, e) for s, k, e in sorted(found)]
 
 
-def spans(text: Column) -> Column:
-    """``find_spans`` of each text."""
+def shown(text: str, start: int, end: int) -> str:
+    """A whole candidate with the characters around it."""
+    return text[max(0, start - AROUND) : start].rjust(AROUND, "\0") + text[start : end + AROUND]
 
-    @F.arrow_udf(SPANS)
-    def find(texts: pa.Array) -> pa.Array:
-        kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("around", pa.string())])
-        names = [f.name for f in kind]
-        return pa.array([[dict(zip(names, s, strict=True)) for s in find_spans(t.as_py())] for t in texts], pa.list_(kind))
 
-    return find(text)
+def examples(text: str | None) -> Iterator[tuple[str, str, int]]:
+    """Kind, characters and label (1 for secrets) of what a text can teach the network.
+
+    Secrets are the values that the patterns find, without the keyword or
+    prefix, and others of other alphabets in their place. Ordinary strings are
+    candidates without a letter, made-up numbers, and neighbouring words and
+    numbers joined into one. All stand between neighbouring words of the text,
+    so that only the strings themselves differ. What is drawn depends on the text alone.
+    """
+    text = text or ""
+    draw = random.Random(zlib.crc32(text.encode("utf-8", "replace")))
+    words = ["", *text.split(maxsplit=400)[:400], "", ""]
+
+    def placed(value: str) -> str:
+        at = draw.randrange(len(words) - 2)
+        before, after = words[at].strip(QUOTES), words[at + 1].strip(QUOTES)
+        return f"{before} "[-AROUND:].rjust(AROUND, "\0") + value + f" {after}"[:AROUND]
+
+    for kind, start, end in find_spans(text):
+        if kind == "candidate":
+            if not re.search("[A-Za-z]", text[start:end]):
+                yield "number", placed(text[start:end]), 0
+            continue
+        yield kind, placed(ASSIGN.match(text, start)[2] if kind == "assign" else text[start + 4 * (kind == "access") : end]), 1
+        for other, alphabet in ALPHABETS.items():
+            for most in (0, 0, 5, 5):
+                prefix = "".join(draw.choices(LOWER, k=draw.randint(0, most))) + draw.choice("_-") * (most > 0)
+                yield other, placed(prefix + "".join(draw.choices(alphabet, k=draw.randint(16, 64)))), 1
+    for sign in "-_/" if len(words) > 8 else "":
+        at, n = draw.randrange(1, len(words) - 7), draw.randint(0, 6)
+        numbers = [str(draw.randrange(10 ** draw.randint(1, 8))) for _ in range(1 if n else 3)]
+        names = {"name": sign.join([*words[at : at + n], *numbers]), "number": str(draw.randrange(10**15, 10**19))}
+        for kind, name in names.items():
+            name = re.sub(r"[^A-Za-z0-9+/_=-]", "", name)
+            if len(name) >= 16:
+                yield kind, placed(name), 0
+
+
+def labelled_examples(docs: DataFrame) -> DataFrame:
+    """``examples`` of the ``text`` of every row of ``docs``."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [example for text in batch["text"] for example in examples(text.as_py())]
+            columns = zip(*found, strict=True) if found else ((), (), ())
+            kinds = (pa.string(), pa.string(), pa.int32())
+            yield pa.record_batch([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["kind", "around", "label"])
+
+    return docs.select("text").mapInArrow(find, EXAMPLE)
 
 
 @dataclass
@@ -88,11 +151,17 @@ class CharacterNetwork:
             np.append(make(0, filters**-0.5, filters), 0.0),
         )
 
-    @staticmethod
-    def codes(texts: list[str]) -> np.ndarray:
-        """ASCII codes at fixed length; other characters are 1 and missing ones 0."""
-        size = BEFORE + AFTER
-        return np.array([[c if (c := ord(x)) < 128 else 1 for x in t[:size].ljust(size, "\0")] for t in texts]).reshape(-1, size)
+    @classmethod
+    def pieces(cls, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """ASCII codes of each text in overlapping pieces of fixed length, and each text's first piece.
+
+        No position of the filters falls between two pieces. Other characters are question marks, and zeros follow
+        every text.
+        """
+        step, texts = PIECE - cls.WIDTH + 1, [t + "\0" * 2 * cls.WIDTH for t in texts]
+        parts = [[t[i : i + PIECE] for i in range(0, max(1, len(t) - cls.WIDTH + 1), step)] for t in texts]
+        data = b"".join(p.encode("ascii", "replace").ljust(PIECE, b"\0") for own in parts for p in own)
+        return np.frombuffer(data, np.uint8).reshape(-1, PIECE).astype(np.int64), np.cumsum([0, *map(len, parts)])[:-1]
 
     def forward(self, codes: np.ndarray) -> tuple:
         letters = self.embedding[codes]
@@ -103,11 +172,19 @@ class CharacterNetwork:
         top = np.maximum(np.take_along_axis(signal, where[:, None], 1)[:, 0], 0)
         return top @ self.output[:-1] + self.output[-1], top, where, windows
 
+    def logits(self, texts: list[str]) -> np.ndarray:
+        """The network's answer for each whole text: the maximum is taken over all its pieces."""
+        found = [np.empty(0)]
+        for at in range(0, len(texts), 256):
+            codes, first = self.pieces(texts[at : at + 256])
+            tops = np.concatenate([self.forward(codes[i : i + 256])[1] for i in range(0, len(codes), 256)])
+            found.append(np.maximum.reduceat(tops, first, axis=0) @ self.output[:-1] + self.output[-1])
+        return np.concatenate(found)
+
     def score(self, texts: list[str]) -> np.ndarray:
         """The calibrated chance that each text shows a secret."""
-        logits = [self.forward(self.codes(texts[i : i + 512]))[0] for i in range(0, len(texts), 512)]
         a, b = self.scale
-        return 1 / (1 + np.exp(-np.clip(a * np.concatenate([np.empty(0), *logits]) + b, -50, 50)))
+        return 1 / (1 + np.exp(-np.clip(a * self.logits(texts) + b, -50, 50)))
 
     def fit(self, codes: np.ndarray, labels: np.ndarray, epochs: int = 12, rate: float = 0.01, seed: int = 5) -> None:
         """Adam over mini-batches, with both labels weighted alike."""
@@ -137,70 +214,81 @@ class CharacterNetwork:
                     square += 0.001 * (slope**2 - square)
                     value -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)
 
-    def calibrate(self, codes: np.ndarray, labels: np.ndarray, recall: float) -> None:
-        """Platt scaling, then the highest threshold that keeps ``recall`` of the secrets."""
-        logits = self.forward(codes)[0]
+    def calibrate(self, texts: list[str], labels: np.ndarray, recall: float) -> None:
+        """Platt scaling, then a threshold that keeps ``recall`` of the secrets.
+
+        It lies halfway between the highest such threshold and the next ordinary string below it, which leaves room
+        for kinds of secrets that look less like one, at no more false alarms here.
+        """
+        logits = self.logits(texts)
         a, b = 1.0, 0.0
         target = np.where(labels == 1, (labels.sum() + 1) / (labels.sum() + 2), 1 / ((1 - labels).sum() + 2))
         for _ in range(500):
             wrong = 1 / (1 + np.exp(-np.clip(a * logits + b, -50, 50))) - target
             a, b = a - 0.05 * float((wrong * logits).mean()), b - 0.05 * float(wrong.mean())
         self.scale = a, b
-        chance = np.sort(1 / (1 + np.exp(-np.clip(a * logits[labels == 1] + b, -50, 50))))
-        self.threshold = float(chance[int((1 - recall) * len(chance))])
+        secret = np.sort(logits[labels == 1])
+        highest = secret[int((1 - recall) * len(secret))]
+        below = logits[(labels == 0) & (logits < highest)]
+        middle = (highest + below.max()) / 2 if len(below) else highest
+        self.threshold = float(1 / (1 + np.exp(-np.clip(a * middle + b, -50, 50))))
 
 
 def learn(findings: DataFrame, most: int = FIT_FINDINGS, recall: float = RECALL) -> CharacterNetwork | None:
-    """A network fitted to labelled findings, which have the columns ``around`` and ``label``.
+    """A network fitted to ``findings``, which have ``kind``, ``around`` and ``label``.
 
-    At most ``most`` of each label are used, those with the smallest hashes; a
-    third of them calibrates. Without both labels in both parts there is
-    nothing to learn, and the result is None.
+    At most ``most`` of each label are used, those with the smallest hashes.
+    Access keys and a third of the ordinary strings calibrate, or a third of
+    everything where there are too few access keys. Without both labels in
+    both parts there is nothing to learn, and the result is None.
     """
     hashed = F.xxhash64("around")
     rows = [
         row
         for label in (0, 1)
         for row in findings.where(F.col("label") == label)
-        .select("around", "label", hashed.alias("hash"))
+        .select("kind", "around", "label", hashed.alias("hash"))
         .distinct()
-        .orderBy("hash", "around")
+        .orderBy("hash", "around", "kind")
         .limit(most)
         .collect()
     ]
     labels = np.array([row["label"] for row in rows], float)
-    aside = np.array([row["hash"] % 3 == 0 for row in rows], bool)
+    third = np.array([row["hash"] % 3 == 0 for row in rows], bool)
+    unseen = np.array([row["kind"] == "access" for row in rows], bool)
+    aside = np.where(labels == 1, unseen, third) if 20 <= unseen.sum() < labels.sum() / 2 else third
     if any(not 0 < labels[part].sum() < part.sum() for part in (aside, ~aside)):
         return None
-    codes = CharacterNetwork.codes([row["around"] for row in rows])
+    codes, first = CharacterNetwork.pieces([row["around"] for row, out in zip(rows, aside, strict=True) if not out])
+    sizes = np.diff(first, append=len(codes))
     network = CharacterNetwork.new()
-    network.fit(codes[~aside], labels[~aside])
-    network.calibrate(codes[aside], labels[aside], recall)
+    network.fit(codes, np.repeat(labels[~aside], sizes))
+    network.calibrate([row["around"] for row, out in zip(rows, aside, strict=True) if out], labels[aside], recall)
     return network
 
 
-def accepted(found: Column, network: CharacterNetwork | None) -> Column:
-    """The spans of the patterns and the candidates that ``network`` takes for secrets."""
+def secrets_in(text: str | None, network: CharacterNetwork | None) -> list[Span]:
+    """The spans of the patterns, and the candidates that ``network`` takes for secrets."""
+    found = find_spans(text)
+    judged = [(start, end) for kind, start, end in found if kind == "candidate"]
+    if not judged:
+        return found
+    good = network.score([shown(text, *span) for span in judged]) >= network.threshold if network else [False] * len(judged)
+    kept = {span for span, secret in zip(judged, good, strict=True) if secret}
+    return [span for span in found if span[0] != "candidate" or span[1:] in kept]
 
-    @F.arrow_udf("array<boolean>")
-    def judge(batch: pa.Array) -> pa.Array:
-        flat = batch.flatten()
-        kinds = flat.field("kind").to_numpy(zero_copy_only=False)
-        keep = kinds != KINDS[3]
-        if network and not keep.all():
-            texts = flat.field("around").filter(pa.array(~keep)).to_pylist()
-            keep[~keep] = network.score(texts) >= network.threshold
-        sizes = [len(x) for x in batch]
-        return pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]), pa.int32()), pa.array(keep.astype(bool)))
 
-    both = F.arrays_zip(found.alias("span"), judge(found).alias("keep"))
-    return F.transform(F.filter(both, lambda x: x["keep"]), lambda x: x["span"])
+def secret_spans(text: Column, network: CharacterNetwork | None) -> Column:
+    """``secrets_in`` each text, as structs of ``kind``, ``start`` and ``end``."""
 
+    @F.arrow_udf(SPANS)
+    def find(texts: pa.Array) -> pa.Array:
+        kind = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
+        names = [f.name for f in kind]
+        found = (secrets_in(t.as_py(), network) for t in texts)
+        return pa.array([[dict(zip(names, span, strict=True)) for span in spans] for spans in found], pa.list_(kind))
 
-def labelled_findings(found: DataFrame) -> DataFrame:
-    """Every span of the column ``spans`` as ``around`` and ``label``: 1 for what the patterns found, else 0."""
-    flat = found.select(F.explode("spans").alias("span"))
-    return flat.select("span.around", (F.col("span.kind") != KINDS[3]).cast("int").alias("label"))
+    return find(text)
 
 
 def as_text(found: Column) -> Column:
@@ -210,43 +298,40 @@ def as_text(found: Column) -> Column:
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document: counts by kind, a digest of the patterns' findings, and all spans.
 
-    A null text has none. Repeated rows give repeated results. The findings of
-    the patterns are the labelled secrets that the network learns from, and
-    the other candidates its counter-examples.
+    A null text has none. Repeated rows give repeated results; an empty table
+    gives none. The network learns from the same documents.
     """
-    found = saved(table(spark, root, "documents").select("doc_id", spans(F.col("text")).alias("spans")), "spans")
-    kept = found.select("doc_id", accepted(F.col("spans"), learn(labelled_findings(found))).alias("spans"))
+    docs = table(spark, root, "documents")
+    found = docs.select("doc_id", secret_spans(F.col("text"), learn(labelled_examples(docs))).alias("spans"))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-    base = F.filter("spans", lambda s: s["kind"] != KINDS[3])
-    return kept.select(
+    base = F.filter("spans", lambda s: s["kind"] != "candidate")
+    return found.select(
         "doc_id", *map(count, KINDS[:3]), F.sha2(as_text(base), 256).alias("base_sha256"), as_text(F.col("spans")).alias("spans")
     )
 
 
-def mask(text: str | None, found: list[dict], sign: str = "[secret]") -> str | None:
+def mask(text: str, found: list[Span], sign: str = "[secret]") -> str:
     """``text`` with ``sign`` in place of every span; overlapping spans are one."""
-    if not found:
-        return text
     out, at = [], 0
-    for span in sorted(found, key=lambda s: (s["start"], s["end"])):
-        if span["start"] >= at:
-            out += [text[at : span["start"]], sign]
-        at = max(at, span["end"])
+    for start, end in sorted(span[1:] for span in found):
+        if start >= at:
+            out += [text[at:start], sign]
+        at = max(at, end)
     return "".join([*out, text[at:]])
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """All documents, with their secrets masked and ``n_chars`` set to the new length; others stay as they are."""
+    network = learn(labelled_examples(docs))
 
     @F.arrow_udf("string")
-    def masked(texts: pa.Array, found: pa.Array) -> pa.Array:
-        return pa.array([mask(t.as_py(), f.as_py()) for t, f in zip(texts, found, strict=True)], pa.string())
+    def masked(texts: pa.Array) -> pa.Array:
+        found = ((text, secrets_in(text, network)) for text in (t.as_py() for t in texts))
+        return pa.array([mask(text, spans) if spans else None for text, spans in found], pa.string())
 
-    network = learn(labelled_findings(saved(docs.select(spans(F.col("text")).alias("spans")), "spans")))
-    own = free_name(docs, "secret_spans")
-    found = docs.withColumn(own, accepted(spans(F.col("text")), network))
-    clean = found.withColumn("text", F.when(F.size(own) > 0, masked(F.col("text"), F.col(own))).otherwise(F.col("text")))
+    own = free_name(docs, "masked")
+    clean = docs.withColumn(own, masked(F.col("text")))
     if "n_chars" in docs.columns:
-        length = F.when(F.size(own) > 0, F.length("text").cast(docs.schema["n_chars"].dataType)).otherwise(F.col("n_chars"))
-        clean = clean.withColumn("n_chars", length)
-    return clean.select(*docs.columns)
+        length = F.length(own).cast(docs.schema["n_chars"].dataType)
+        clean = clean.withColumn("n_chars", F.when(F.col(own).isNotNull(), length).otherwise(F.col("n_chars")))
+    return clean.withColumn("text", F.coalesce(own, "text")).select(*docs.columns)
