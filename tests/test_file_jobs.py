@@ -32,6 +32,19 @@ def test_minute_bars_set_bad_lines_aside(spark, scratch):
     assert os.path.isdir(f"{out}/tagged/month=Feb/trade_date=20310203")
 
 
+def test_a_later_day_of_a_stored_month_is_added(spark, scratch):
+    second = "/data/NSE/NSE/Feb/20310204.trd"
+    _write(f"{scratch}/in{MARKED}", ["7|AAA|EQ|09:15:01|10.0|5"])
+    lists = _lists(scratch, ["AAA"])
+    assert files.minute_bars_from_files(spark, f"{scratch}/in", *lists, f"{scratch}/out").count() == 1
+    _write(f"{scratch}/in{second}", ["8|AAA|EQ|09:16:01|11.0|2"])
+    lists = _lists(scratch, ["AAA"], [f"hdfs://store.test{second}", "another bad line"])
+    rows = files.minute_bars_from_files(spark, f"{scratch}/in", *lists, f"{scratch}/out").collect()
+    assert sorted((r["trade_date"], r["minute"], r["month"]) for r in rows) == [("20310203", "09:15", "Feb"), ("20310204", "09:16", "Feb")]
+    rejected = {r["line"] for r in spark.read.parquet(f"{scratch}/out/rejected/lists").collect()}
+    assert rejected == {"/no/marker/20310204.trd", "another bad line"}
+
+
 def test_second_bars_fold_the_index_in_line_order(spark, scratch):
     _write(f"{scratch}/in{MARKED}", ["7|AAA|EQ|09:15:01|10.0|5", "10|AAA|EQ|09:15:01|20.0|1", "8|AAA|EQ|09:15:03|1.0|4"])
     ticks = ["L|09:15:01|100.0", "L|09:15:01|300.0", "L|09:15:01|", "L|09:15:01|50.0", "L|09:15:03"]

@@ -7,6 +7,7 @@ import pytest
 
 from ticklake.operators import forecast as M
 from ticklake.operators import series as S
+from ticklake.plans import bars as plans
 
 
 def _bars(spark, prices):
@@ -55,3 +56,20 @@ def test_next_minutes_follow_the_last_window(spark, prices):
         assert rows.step.tolist() == list(range(1, 26)) and rows.idx.tolist() == list(range(len(y), len(y) + 25))
         assert np.allclose(rows.ar_forecast, f[2:], rtol=1e-9)
         assert set(rows.last_minute) == {f"09:{(len(y) - 1) % 60:02d}"}
+
+
+def test_appended_blocks_keep_repeated_rows_and_match_by_name(spark):
+    first = spark.createDataFrame([("A", 0, 1.0), ("A", 0, 1.0)], "symbol string, idx long, ar_forecast double")
+    second = spark.createDataFrame([(2.0, "B", 7), (1.0, "A", 0)], "ar_forecast double, symbol string, idx long")
+    got = M.concat_forecasts(first, second, first.limit(1))
+    assert got.columns == first.columns
+    assert sorted(map(tuple, got.collect())) == [("A", 0, 1.0)] * 4 + [("B", 7, 2.0)]
+
+
+def test_forecasts_from_the_first_minutes_equal_those_from_all(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    bars = plans.build_minute_bars(spark, root)
+    few = plans.build_minute_bars(spark, root, 100)
+    assert few.groupBy("symbol").count().agg({"count": "max"}).first()[0] == 100
+    want, got = (sorted(map(tuple, M.walk_forward_forecast(b, n_windows=2).collect())) for b in (bars, few))
+    assert want == got and want

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from ticklake.plans import bars, forecast, ingest, prices, quality, records, universe
+from ticklake.plans import bars, forecast, ingest, market, prices, quality, records, universe
 
 from .helpers import assert_same_rows, duck
 
@@ -91,6 +91,13 @@ CASES = {
     "consolidate_trades": (prices.consolidate_trades, prices.CONSOLIDATE_TRADES_SQL),
     "daily_price_summary": (prices.daily_price_summary, prices.DAILY_PRICE_SUMMARY_SQL),
     "symbol_index_beta": (prices.symbol_index_beta, prices.SYMBOL_INDEX_BETA_SQL),
+    "second_bars_with_latest_index": (market.second_bars_with_latest_index, market.SECOND_BARS_WITH_LATEST_INDEX_SQL),
+    "trading_spells": (market.trading_spells, market.TRADING_SPELLS_SQL),
+    "index_jump_reactions": (market.index_jump_reactions, market.INDEX_JUMP_REACTIONS_SQL),
+    "suspicious_prices": (market.suspicious_prices, market.SUSPICIOUS_PRICES_SQL),
+    "flat_price_stretches": (market.flat_price_stretches, market.FLAT_PRICE_STRETCHES_SQL),
+    "market_breadth": (market.market_breadth, market.MARKET_BREADTH_SQL),
+    "symbols_moving_together": (market.symbols_moving_together, market.SYMBOLS_MOVING_TOGETHER_SQL),
     "order_forecasts": (forecast.order_forecasts, forecast.WALK_FORWARD_FORECAST_SQL),
     "concat_forecasts": (forecast.concat_forecasts, forecast.WALK_FORWARD_FORECAST_SQL),
 }
@@ -102,7 +109,8 @@ MODEL_CASES = {n for n in CASES if "forecast" in n or "fit" in n or n in (
 # The jobs most worth checking on larger and dirtier tables too.
 CORE = ["minute_bars", "build_second_bars_with_index", "split_records_by_company", "walk_forward_forecast",
         "tag_trade_days", "volume_reconciliation", "restated_minute_bars", "daily_price_summary", "symbol_index_beta",
-        "consolidate_trades", "forecast_skill_by_step"]
+        "consolidate_trades", "forecast_skill_by_step", "second_bars_with_latest_index", "trading_spells",
+        "index_jump_reactions", "suspicious_prices", "flat_price_stretches", "market_breadth", "symbols_moving_together"]
 
 
 def _check(spark, root, name):

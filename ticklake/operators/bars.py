@@ -9,7 +9,7 @@ over bounded groups.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.columns import minute_bucket, month_from_path, trade_date_from_path, trade_number
@@ -109,6 +109,17 @@ def minute_bars(trades: DataFrame, average: str = "pairwise") -> DataFrame:
     raise ValueError("average is 'pairwise' or 'mean'")
 
 
+def first_minutes(trades: DataFrame, limit: int) -> DataFrame:
+    """Readable trades of the first ``limit`` minutes in which each symbol traded.
+
+    Every task drops later minutes before the trades are moved, and the bars
+    of what is left need no further shuffle.
+    """
+    order = Window.partitionBy("symbol").orderBy(trade_date_from_path("path"), minute_bucket("trade_time"))
+    ranked = readable_trades(trades).withColumn("__minute", F.dense_rank().over(order))
+    return ranked.where(F.col("__minute") <= limit).drop("__minute")
+
+
 def restated_minute_bars(trades: DataFrame) -> DataFrame:
     """Minute bars that trades received after their trading day changed, as first published and as they are now.
 

@@ -38,6 +38,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.operators.series import (
+    drop_warmup,
     horizon_window,
     index_series,
     lag_features,
@@ -72,14 +73,14 @@ def residual_line(n: Column, sum_y: Column, sum_e: Column, sum_ye: Column, sum_e
     return slope, intercept
 
 
-def project(phi1: Column, phi2: Column, f_m2: Column, f_m1: Column, j: Column) -> Column:
-    """``f[j]`` of the recursion ``f[j] = phi1·f[j−1] + phi2·f[j−2]`` from two seeds."""
-    start = F.struct(f_m2.cast("double").alias("p2"), f_m1.cast("double").alias("p1"))
-    steps = F.sequence(F.lit(0).cast("bigint"), j.cast("bigint"))
-    return F.aggregate(
-        steps, start,
-        lambda acc, _k: F.struct(acc["p1"].alias("p2"), (phi1 * acc["p1"] + phi2 * acc["p2"]).alias("p1")),
-    )["p1"]
+def project(phi1: Column, phi2: Column, f_m2: Column, f_m1: Column, steps: Column) -> Column:
+    """The first ``steps`` values of ``f[j] = phi1·f[j−1] + phi2·f[j−2]`` from two seeds, as an array."""
+    seeds = F.array(f_m2.cast("double"), f_m1.cast("double"))
+    values = F.aggregate(
+        F.sequence(F.lit(1), steps.cast("int")), seeds,
+        lambda f, _j: F.concat(f, F.array(phi1 * F.element_at(f, -1) + phi2 * F.element_at(f, -2))),
+    )
+    return F.slice(values, 3, steps.cast("int"))
 
 
 def adjust(f: Column, slope: Column, intercept: Column, sign: int = 1) -> tuple[Column, Column]:
@@ -219,7 +220,9 @@ def model_rows(members: DataFrame, estimator: str = "ratio", alignment: str = "s
     slope, intercept = residual_line(F.col("n_train"), *sums)
     s = F.col("__first.idx")
     f_m2, f_m1 = (("__first.lag1", "__first.price") if alignment == "seed" else ("__first.lag2", "__first.lag1"))
-    f = F.when(~train, project(F.col("phi1"), F.col("phi2"), F.col(f_m2), F.col(f_m1), F.col("idx") - s))
+    # The horizon's first row projects all of it; the other rows take their step from that array.
+    path = F.when(~train & (F.col("idx") == s), project(F.col("phi1"), F.col("phi2"), F.col(f_m2), F.col(f_m1), F.col("m")))
+    f = F.when(~train, F.get(F.first(path, ignorenulls=True).over(w), (F.col("idx") - s).cast("int")))
     implied, adjusted = adjust(f, slope, intercept, sign)
     return pass1.select(
         "*",
@@ -324,6 +327,72 @@ def forecast_next(rows: DataFrame) -> DataFrame:
     )
 
 
+def forecast_ranges(bars: DataFrame, size: int = 50, steps: int = 25, least: int = 10, share: int = 10) -> DataFrame:
+    """How far each of the next ``steps`` forecasts may be off, by the errors of earlier forecasts of the same step.
+
+    The range leaves out the outer ``1 / share`` of the relative errors at
+    either end. Steps with fewer than ``least`` errors have no range. There
+    is one error for each window of a symbol's series.
+    """
+    past = walk_forward_rows(bars, size, steps, None, alignment="causal").where(~F.col("is_train") & (F.col("ar_forecast") != 0))
+    error = F.col("price") / F.col("ar_forecast") - 1
+    errors = past.groupBy("symbol", (F.col("idx") - F.col("s") + 1).cast("int").alias("step")).agg(
+        F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_list(error)).alias("errors")).where(F.col("n") >= least)
+    rank = lambda part: F.ceil(F.col("n") * part / share).cast("int")
+    limit = lambda part: F.col("ar_forecast") * (1 + F.element_at("errors", rank(part)))
+    ahead = forecast_next(next_rows(bars, size, steps)).select("symbol", "step", "ar_forecast")
+    return ahead.join(errors, ["symbol", "step"]).select(
+        "symbol", "step", "n", "ar_forecast", limit(1).alias("low_price"), limit(share - 1).alias("high_price"))
+
+
+THETA_LIMIT = 0.99
+
+
+def error_term_forecast(series: DataFrame, least: int = 50, estimator: str = "ratio") -> DataFrame:
+    """The next price of each series by a model that also learns from its last error.
+
+    First the two lag coefficients are fitted to the whole series, leaving
+    ``u[t]``. Then ``u[t] = e[t] + theta·e[t−1]``, so every error depends on
+    all before it. ``theta`` has the least sum of squared errors, found on a
+    grid that is refined around its best value. Series shorter than ``least``
+    give nothing. A symbol's errors are one array, as long as its minutes.
+    """
+    lagged = lag_features(series)
+    sums = lag_moments(drop_warmup(lagged).withColumn("window_id", F.lit(0)))
+    last = lagged.groupBy("symbol").agg(F.max(F.struct("idx", "price", "lag1")).alias("last"))
+    fits = fit_ar2(sums, estimator).where(F.col("n") >= least - 2).join(last, "symbol")
+    u = F.col("price") - F.col("phi1") * F.col("lag1") - F.col("phi2") * F.col("lag2")
+    left = drop_warmup(lagged).join(fits, "symbol").groupBy("symbol").agg(
+        F.sort_array(F.collect_list(F.struct("idx", u.alias("u")))).alias("rows"),
+        *(F.first(c).alias(c) for c in ("n", "phi1", "phi2", "last")),
+    ).withColumn("u", F.transform("rows", lambda r: r["u"]))
+
+    def errors(theta: Column) -> Column:
+        start = F.struct(F.lit(0.0).alias("rss"), F.lit(0.0).alias("e"))
+
+        def step(a: Column, x: Column) -> Column:
+            e = x - theta * a["e"]
+            return F.struct((a["rss"] + e * e).alias("rss"), e.alias("e"))
+
+        found = F.aggregate("u", start, step)
+        return F.struct(found["rss"].alias("rss"), F.abs(theta).alias("size"), theta.alias("theta"), found["e"].alias("e"))
+
+    def best(middle: Column, width: float, n: int) -> Column:
+        """The best of ``2n + 1`` values within ``width`` of ``middle``."""
+        at = F.transform(F.sequence(F.lit(-n), F.lit(n)), lambda i: middle + i * (width / n))
+        inside = F.transform(at, lambda x: F.greatest(F.least(x, F.lit(THETA_LIMIT)), F.lit(-THETA_LIMIT)))
+        return F.array_min(F.transform(inside, errors))
+
+    found = left.withColumn("coarse", best(F.lit(0.0), THETA_LIMIT, 50))
+    found = found.withColumn("fine", best(F.col("coarse.theta"), 2 * THETA_LIMIT / 50, 40))
+    next_price = F.col("phi1") * F.col("last.price") + F.col("phi2") * F.col("last.lag1") + F.col("fine.theta") * F.col("fine.e")
+    return found.select(
+        "symbol", "n", "phi1", "phi2", F.when(F.col("fine.rss").isNotNull(), F.col("fine.theta")).alias("theta"),
+        F.col("fine.rss").alias("rss"), F.aggregate("u", F.lit(0.0), lambda a, x: a + x * x).alias("rss_without"),
+        next_price.alias("next_price"),
+    )
+
+
 def choose_lag_count(series: DataFrame, most: int = 5, least_rows: int = 50) -> DataFrame:
     """How well 1 to ``most`` past prices explain each symbol's price, and the best count by Akaike's criterion.
 

@@ -48,6 +48,27 @@ def lag_features(series: DataFrame, lags: int = 2) -> DataFrame:
     )
 
 
+def flat_stretches(series: DataFrame) -> DataFrame:
+    """Runs of two or more consecutive positions at one price, across missing minutes and day ends.
+
+    Prices are equal if they differ by less than a billionth of the larger.
+    """
+    order = Window.partitionBy("symbol").orderBy("idx")
+    before = F.lag("price").over(order)
+    moved = F.abs(F.col("price") - before) >= 1e-9 * F.greatest(F.abs("price"), F.abs(before))
+    # Two prices of zero have no distance and no size.
+    starts = F.when((F.col("price") == before), False).otherwise(F.coalesce(moved, F.lit(True)))
+    runs = series.withColumn("starts", starts.cast("int")).withColumn(
+        "run", F.sum("starts").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    bar = F.struct("idx", "trade_date", "minute", "price")
+    found = runs.groupBy("symbol", "run").agg(F.min(bar).alias("a"), F.max(bar).alias("b"), F.count(F.lit(1)).alias("n_bars"))
+    return found.where(F.col("n_bars") > 1).select(
+        "symbol", F.col("a.idx").alias("start_idx"), "n_bars", F.col("a.trade_date").alias("start_date"),
+        F.col("a.minute").alias("start_minute"), F.col("b.trade_date").alias("end_date"), F.col("b.minute").alias("end_minute"),
+        F.col("a.price").alias("price"),
+    )
+
+
 def drop_warmup(lagged: DataFrame, lags: int = 2) -> DataFrame:
     """Drop the first ``lags`` positions, which lack lags; positions keep their numbers."""
     return lagged.where(F.col("idx") >= lags)

@@ -272,9 +272,10 @@ def bar_layout(bars: DataFrame) -> DataFrame:
     )
 
 
-def build_minute_bars(spark: SparkSession, root: str) -> DataFrame:
-    """Minute bars of the index members, in the stored minute-bar layout."""
-    return bar_layout(B.minute_bars(index_member_trades(spark, root)))
+def build_minute_bars(spark: SparkSession, root: str, limit: int | None = None) -> DataFrame:
+    """Minute bars of the index members, in the stored minute-bar layout; with ``limit``, the first of each symbol."""
+    trades = index_member_trades(spark, root)
+    return bar_layout(B.minute_bars(B.first_minutes(trades, limit) if limit else trades))
 
 
 def minute_bars_clean_universe(spark: SparkSession, root: str) -> DataFrame:
@@ -373,13 +374,18 @@ def run_build_minute_bars(spark: SparkSession, root: str, out: str, fmt: str = "
     return publish_minute_bars(build_minute_bars(spark, root), out, fmt)
 
 
-def publish_minute_bars(bars: DataFrame, out: str, fmt: str = "text") -> PublishReport:
-    """Store given minute bars as :func:`run_build_minute_bars` does."""
+def publish_minute_bars(bars: DataFrame, out: str, fmt: str = "text", by_day: bool = False) -> PublishReport:
+    """Store given minute bars as :func:`run_build_minute_bars` does, or in a folder for each ``day`` of a month.
+
+    A stored folder stays as it is, so days that arrive one after the other need ``by_day``.
+    """
+    days = ["day"] if by_day else []
+    bars = bars.withColumn("day", F.col("trade_date")) if by_day else bars
     if fmt == "text":
         line = pipe_line("trade_id", "symbol", "trade_date", F.lit(""), F.lit("EQ"), "minute",
                          number_text("price"), number_text("volume"))
-        bars = bars.select(line.alias("value"), "month")
-    return publish_partitioned(bars, out, ["month"], fmt=fmt)
+        bars = bars.select(line.alias("value"), "month", *days)
+    return publish_partitioned(bars, out, ["month", *days], fmt=fmt)
 
 
 def run_build_second_bars_with_index(spark: SparkSession, root: str, out: str, fmt: str = "text"):

@@ -4,11 +4,13 @@ Each job takes the folders of the data files, the list files and an output
 folder. It sets aside what it can't use under ``<out>/rejected``: list lines
 without the marker, and data lines that lack a field or hold an unreadable
 number. Folders that an earlier run stored stay as they are, so a rerun with
-more files adds the missing ones.
+more files adds the missing days. Each run stores the list lines it rejects
+in a folder of its own.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,14 +42,16 @@ def _list(spark: SparkSession, path: str, name: str, column: str) -> DataFrame:
 
 def _listed(lines: DataFrame, manifest: DataFrame, list_name: str, path: str, out: str) -> DataFrame:
     """Lines of the listed files, with the ``tail`` of their path; list lines without the marker are stored as rejected."""
-    publish_partitioned(scans.manifest_rejects(manifest), f"{out}/rejected/lists", ["list_name"], fmt="parquet")
+    rejects = scans.manifest_rejects(manifest).withColumn("run", F.lit(uuid.uuid4().hex))
+    publish_partitioned(rejects, f"{out}/rejected/lists", ["run"], fmt="parquet")
     keyed = lines.where(has_marker(path)).withColumn("tail", marker_tail(path))
     return lookup_join(keyed, scans.listed_tails(manifest, list_name), "tail")
 
 
-def _stored(spark: SparkSession, folder: str, partition: str, fields: list[str], numbers: list[str]) -> DataFrame:
+def _stored(spark: SparkSession, folder: str, partitions: list[str], fields: list[str], numbers: list[str]) -> DataFrame:
     """Stored bars read back from their text lines."""
-    lines = spark.read.schema(f"value string, {partition} string").text(folder, lineSep="\n")
+    schema = ", ".join(f"{c} string" for c in ["value", *partitions])
+    lines = spark.read.schema(schema).text(folder, lineSep="\n")
     return parse_lines(lines, fields, numbers)[0]
 
 
@@ -55,8 +59,8 @@ def minute_bars_from_files(spark: SparkSession, trade_files: Paths, list_file: s
                            out: str) -> DataFrame:
     """Minute bars of the universe's symbols from the listed day files, by way of stored tagged lines.
 
-    The tagged lines go to ``<out>/tagged`` by month and day, and the bars to
-    ``<out>/bars`` by month. Returns the stored bars.
+    The tagged lines go to ``<out>/tagged`` and the bars to ``<out>/bars``, both by month and day. Returns the stored
+    bars, those of earlier runs included.
     """
     out = out.rstrip("/")
     lines = _listed(numbered_lines(spark, trade_files), _list(spark, list_file, "trade_files", "line"), "trade_files",
@@ -71,8 +75,8 @@ def minute_bars_from_files(spark: SparkSession, trade_files: Paths, list_file: s
     # The bars take month and day from a path.
     trades = rows.withColumn("path", F.concat_ws("/", "month", "trade_date")).drop("month", "trade_date")
     universe = raw_universe(_list(spark, universe_file, "universe", "entry"), "universe")
-    publish_minute_bars(bar_layout(B.minute_bars(filter_universe(trades, universe))), f"{out}/bars")
-    return _stored(spark, f"{out}/bars", "month", MINUTE_BAR_FIELDS, ["price", "volume"]).select(
+    publish_minute_bars(bar_layout(B.minute_bars(filter_universe(trades, universe))), f"{out}/bars", by_day=True)
+    return _stored(spark, f"{out}/bars", ["month", "day"], MINUTE_BAR_FIELDS, ["price", "volume"]).select(
         "trade_id", "symbol", "trade_date", "month", "series", "minute", "price", "volume"
     )
 
@@ -94,7 +98,7 @@ def second_bars_from_files(spark: SparkSession, trade_files: Paths, index_files:
     universe = _list(spark, universe_file, "broad500", "entry")
     bars = with_index_level(*second_bars_of_days(trades, ticks, manifest, universe))
     publish_second_bars(bars, f"{out}/bars")
-    return _stored(spark, f"{out}/bars", "trade_date", SECOND_BAR_FIELDS, ["price", "volume", "index_value"]).select(
+    return _stored(spark, f"{out}/bars", ["trade_date"], SECOND_BAR_FIELDS, ["price", "volume", "index_value"]).select(
         *SECOND_BAR_FIELDS
     )
 

@@ -165,14 +165,15 @@ SELECT trade_date, symbol, minute, price FROM ({BUILD_MINUTE_BARS_SQL}) ORDER BY
 """
 
 
-def _bars(spark: SparkSession, root: str) -> DataFrame:
-    return build_minute_bars(spark, root)
+def _bars(spark: SparkSession, root: str, n_windows: int | None = None) -> DataFrame:
+    """The minute bars, or only those that the first ``n_windows`` windows and their horizons use."""
+    return build_minute_bars(spark, root, SIZE + SLIDE * n_windows if n_windows else None)
 
 
-def _stored_bars(spark: SparkSession, root: str) -> DataFrame:
-    """The minute bars, computed once into the shared folder for several uses."""
+def stored_bars(spark: SparkSession, root: str, n_windows: int | None = None) -> DataFrame:
+    """These minute bars, computed once into the shared folder for several uses."""
     folder = fresh_subdir(spark, "minute-bars")
-    _bars(spark, root).write.parquet(folder)
+    _bars(spark, root, n_windows).write.parquet(folder)
     return spark.read.parquet(folder)
 
 
@@ -194,7 +195,7 @@ def drop_warmup(spark: SparkSession, root: str) -> DataFrame:
 
 def _lagged(spark: SparkSession, root: str, n_windows: int | None = N_WINDOWS) -> DataFrame:
     limit = SIZE + SLIDE * n_windows if n_windows is not None else None
-    return S.lag_features(S.index_series(_bars(spark, root), limit))
+    return S.lag_features(S.index_series(_bars(spark, root, n_windows), limit))
 
 
 def training_windows(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +242,7 @@ def fit_ar2_ols(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _rows(spark: SparkSession, root: str, **kw) -> DataFrame:
-    return M.walk_forward_rows(_bars(spark, root), SIZE, SLIDE, kw.pop("n_windows", N_WINDOWS), **kw)
+    return M.walk_forward_rows(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS, **kw)
 
 
 def ar_residuals(spark: SparkSession, root: str) -> DataFrame:
@@ -287,27 +288,27 @@ def adjust_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def window_models(spark: SparkSession, root: str) -> DataFrame:
     """Every fitted parameter of every window with a horizon."""
-    return M.window_models(_bars(spark, root), SIZE, SLIDE, N_WINDOWS)
+    return M.window_models(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS)
 
 
 def walk_forward_forecast(spark: SparkSession, root: str) -> DataFrame:
     """The walk-forward forecast of every index member."""
-    return M.walk_forward_forecast(_bars(spark, root), SIZE, SLIDE, N_WINDOWS)
+    return M.walk_forward_forecast(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS)
 
 
 def walk_forward_forecast_ols(spark: SparkSession, root: str) -> DataFrame:
     """The walk-forward forecast with least-squares coefficients."""
-    return M.walk_forward_forecast(_bars(spark, root), SIZE, SLIDE, N_WINDOWS, estimator="ols")
+    return M.walk_forward_forecast(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS, estimator="ols")
 
 
 def walk_forward_forecast_causal(spark: SparkSession, root: str) -> DataFrame:
     """The walk-forward forecast seeded only from prices before each horizon."""
-    return M.walk_forward_forecast(_bars(spark, root), SIZE, SLIDE, N_WINDOWS, alignment="causal")
+    return M.walk_forward_forecast(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS, alignment="causal")
 
 
 def walk_forward_forecast_saved_form(spark: SparkSession, root: str) -> DataFrame:
     """The walk-forward forecast with the minus sign in the adjustment."""
-    return M.walk_forward_forecast(_bars(spark, root), SIZE, SLIDE, N_WINDOWS, sign=-1)
+    return M.walk_forward_forecast(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS, sign=-1)
 
 
 def walk_forward_forecast_full_series(spark: SparkSession, root: str) -> DataFrame:
@@ -334,7 +335,7 @@ def forecast_error_by_symbol(spark: SparkSession, root: str) -> DataFrame:
 
 def forecast_skill_by_step(spark: SparkSession, root: str) -> DataFrame:
     """How the forecast's accuracy fades with each minute ahead, beside that of repeating the last known price."""
-    return M.forecast_skill(_bars(spark, root), SIZE, SLIDE, N_WINDOWS)
+    return M.forecast_skill(_bars(spark, root, N_WINDOWS), SIZE, SLIDE, N_WINDOWS)
 
 
 def forecast_next_minutes(spark: SparkSession, root: str) -> DataFrame:
@@ -344,7 +345,7 @@ def forecast_next_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 def run_forecast_next_minutes(spark: SparkSession, root: str, out: str) -> None:
     """Write the next minutes' forecasts to ``<out>/forecasts`` and the fitted models to ``<out>/models``."""
-    rows = M.next_rows(_stored_bars(spark, root), SIZE, SLIDE)
+    rows = M.next_rows(stored_bars(spark, root), SIZE, SLIDE)
     base = out.rstrip("/")
     M.forecast_next(rows).write.parquet(f"{base}/forecasts")
     models = rows.where(F.col("idx") == F.col("s"))
@@ -358,7 +359,7 @@ def choose_lag_count(spark: SparkSession, root: str) -> DataFrame:
 
 def join_actuals(spark: SparkSession, root: str) -> DataFrame:
     """Projected values paired with the observed price at the same position."""
-    bars = _stored_bars(spark, root)
+    bars = stored_bars(spark, root, N_WINDOWS)
     rows = M.walk_forward_rows(bars, SIZE, SLIDE, N_WINDOWS).where(~F.col("is_train"))
     projections = rows.select("symbol", "window_id", "idx", "ar_forecast")
     series = S.index_series(bars, SIZE + SLIDE * N_WINDOWS)
@@ -398,7 +399,7 @@ def run_walk_forward_forecast(spark: SparkSession, root: str, out: str, n_window
 
     The bars are computed once, into the shared folder, and serve both.
     """
-    bars = _stored_bars(spark, root)
+    bars = stored_bars(spark, root, n_windows)
     forecasts = M.walk_forward_forecast(bars, SIZE, SLIDE, n_windows)
     report = publish_partitioned(
         forecasts, f"{out.rstrip('/')}/forecasts", ["symbol"], fmt="parquet", order_by=["idx"]
