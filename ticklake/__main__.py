@@ -11,19 +11,21 @@ from __future__ import annotations
 import argparse
 import json
 
-from ticklake.plans import bars, forecast, ingest, prices, quality, records
+from ticklake.plans import bars, forecast, ingest, market, prices, quality, records
 from ticklake.session import build_session
 
 JOBS = {
     "tag-days": ingest.run_tag_trade_days,
     "minute-bars": bars.run_build_minute_bars,
     "second-bars": bars.run_build_second_bars_with_index,
+    "second-bars-latest-index": market.run_second_bars_with_latest_index,
     "split-records": records.run_split_records_by_company,
     "forecast": forecast.run_walk_forward_forecast,
     "forecast-all-windows": forecast.run_walk_forward_forecast_full_series,
     "forecast-next": forecast.run_forecast_next_minutes,
     "clean-trades": prices.run_consolidate_trades,
     "price-list": prices.run_daily_price_summary,
+    "price-levels": market.store_daily_levels,
     "quarantine": quality.run_quarantine,
 }
 
