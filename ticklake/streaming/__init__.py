@@ -4,7 +4,7 @@ Stateless jobs (day tagging, record filing) append through the file sink,
 whose commit log makes every output file appear exactly once even when a
 query restarts. Jobs that revise earlier results (bars that gain late
 trades) keep their groups in the state store and write the groups changed
-by each micro-batch as a revision table keyed by batch id; a rerun of the
-same batch overwrites its own revision folder, so the table stays exact
-after a restart, and the current result is the latest revision of each key.
+by each micro-batch to a folder named by batch id; a rerun of the same batch
+overwrites its own folder, so the result stays exact after a restart. The
+current result is the latest row of each key.
 """
