@@ -249,7 +249,11 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The documents that contain no benchmark item, with all their columns."""
+    """The documents that contain no benchmark item, with all their columns.
+
+    Null and empty texts contain nothing and stay, as do repeated rows. An
+    empty benchmark removes nothing.
+    """
     indexes = build_indexes(spark, docs, table(spark, root, "benchmark"))
     own = free_name(docs, "leaks")
     return docs.withColumn(own, find_leaks(spark, F.col("text"), indexes)).where(F.size(own) == 0).drop(own)
