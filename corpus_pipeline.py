@@ -23,7 +23,12 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The result of all stages on the documents in ``sf_dir``."""
+    """The piece ids of every document in ``sf_dir`` that all stages keep.
+
+    Null and empty texts have no language, so they go at once; nulls in other
+    columns don't matter. Repeated rows count as near copies. An empty table
+    gives no rows.
+    """
     docs = table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
