@@ -144,14 +144,14 @@ def nearest(rows: DataFrame, keys: list[str]) -> DataFrame:
 def first_choices(rows: DataFrame) -> DataFrame:
     """The rows that each start begins with: those nearest to the medians, by three ways to add up the differences."""
     medians = rows.groupBy("cloud").agg(*(F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(SIZE)))
-    apart = rows.join(medians, "cloud").withColumns({f"y{i}": F.abs(F.col(f"x{i}") - F.col(f"m{i}")) for i in range(SIZE)})
+    apart = rows.join(saved(medians, "medians"), "cloud").withColumns({f"y{i}": F.abs(F.col(f"x{i}") - F.col(f"m{i}")) for i in range(SIZE)})
     scales = apart.groupBy("cloud").agg(
         *((F.percentile_approx(f"y{i}", 0.5) + low).alias(f"s{i}") for i, low in enumerate(PARTS.values()))
     )
     scaled = [F.col(f"y{i}") / F.col(f"s{i}") for i in range(SIZE)]
     ways = [sum((y**2 for y in scaled), F.lit(0.0)), sum(scaled, F.lit(0.0)), F.greatest(*scaled)]
     starts = F.explode(F.array(*(F.struct(F.lit(i).alias("start"), w.alias("away")) for i, w in enumerate(ways))))
-    rows = apart.join(scales, "cloud").withColumn("way", starts)
+    rows = apart.join(saved(scales, "scales"), "cloud").withColumn("way", starts)
     return nearest(rows.select("cloud", "way.*", *(f"x{i}" for i in range(SIZE))), ["cloud", "start"])
 
 
