@@ -73,7 +73,8 @@ def test_edited_passages_of_common_words_are_found_among_rare_words(spark):
     item = words(50, 45).split()
     draw = random.Random(8)
     docs = spark.createDataFrame([(" ".join(draw.sample(item, 20)),) for _ in range(200)], "text string")
-    indexes = decontamination.build_indexes(spark, docs, spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    benchmark = spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    indexes = list(decontamination.build_indexes(spark, docs, benchmark))
     rare = [f"rare{i}" for i in range(300)]
     edited = [rare[i] if i % 3 == 0 else w for i, w in enumerate(item)]
     assert [i for i, _, _ in decontamination.leaked(" ".join(rare + edited + rare), indexes)] == [1]
@@ -196,3 +197,15 @@ def test_pipeline_keeps_clean_documents(spark, folder):
     ids = {r["doc_id"] for r in kept.select("doc_id").collect()}
     assert ids >= set(range(16, 27)) - {15} and not ids & {0, 1, 2, 3, 15, 37}
     assert corpus_pipeline.run(spark, folder).count() == len(ids)
+
+
+def test_every_block_of_a_large_benchmark_is_searched(spark, tmp_path):
+    items = [words(100 + i, 40) for i in range(12)]
+    texts = [f"{words(200 + i, 90)} {item} {words(300 + i, 20)}" for i, item in enumerate(items)] + [None, "", words(400, 5000)]
+    spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    benchmark = spark.createDataFrame([*enumerate(items), (20, items[0]), (21, None), (22, " ")], "item_id long, text string")
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    indexes = list(decontamination.build_indexes(spark, docs, benchmark, block=5))
+    assert [len(index.items) for index in indexes] == [5, 5, 2]
+    found = docs.select("doc_id", F.explode(decontamination.find_leaks(spark, F.col("text"), indexes)).alias("leak"))
+    assert {(r["doc_id"], r["leak"]["item_id"]) for r in found.collect()} == {(i, i) for i in range(12)}

@@ -2,20 +2,22 @@
 
 Benchmark texts are cut into passages and weighted by TF-IDF, with document
 frequencies over the whole corpus. A randomised SVD, whose sums are made in
-Spark tasks, gives the latent space of each block of passages. It has as many
-dimensions as the block has passages, so projecting loses nothing that
-distinguishes them. Windows of every document are folded into that space; those
-with a high enough cosine to a passage are candidates. A candidate counts if
-the longest common subsequence of words covers most of the benchmark text, or
-half of it together with the text's answer, its last sentence.
+Spark tasks, gives each block of passages a latent space of 128 dimensions.
+Windows of every document are folded into that space; those with a high enough
+cosine to a passage are candidates. A candidate counts if, within a stretch of
+twice the benchmark text's length, the longest common subsequence of words
+covers most of that text, or half of it together with its answer, the last
+sentence. Large benchmarks are searched for one block at a time.
 """
 
 from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 from itertools import repeat
 
 import numpy as np
@@ -23,15 +25,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticklake.llm.common import free_name, table
+from ticklake.llm.common import free_name, saved, table
 
 PASSAGE = 48
-#: Lengths of windows and their least cosines. A text much shorter than a window is found by the short ones.
-WINDOWS = ((PASSAGE, 0.5), (PASSAGE // 3, 0.7))
+#: Lengths of windows, distances between them and their least cosines. The second kind looks for passages of at most half the usual length.
+WINDOWS = ((PASSAGE, PASSAGE // 3, 0.35), (PASSAGE // 3, PASSAGE // 6, 0.5))
+DIMENSIONS, SPARE = 128, 32
 #: Words of a text that are projected at once, a multiple of all distances between windows.
 SPAN = 16 * PASSAGE
 BLOCK = 512
 TASK_ROWS = 256
+COUNTED_WORDS = 500_000
 COPIED, PARAPHRASED = 0.8, 0.5
 MARKS = ".,;:!?"
 FOUND = "array<struct<item_id:long,cosine:double,overlap:double>>"
@@ -60,7 +64,8 @@ class LatentIndex:
     ``vocabulary`` has every word with and without a mark at its end.
     ``space`` has a row for each word, already times its weight, and a last row
     of zeros for all other words. ``owners`` has the position in ``items`` of
-    each passage.
+    each passage, and ``short`` the passages of at most half the usual length.
+    ``inside`` tells which rows of ``space`` are words of which item.
     """
 
     vocabulary: dict[str, int]
@@ -68,28 +73,42 @@ class LatentIndex:
     passages: np.ndarray
     items: list[Item]
     owners: np.ndarray
+    short: np.ndarray
+    inside: np.ndarray
 
-    def windows(self, words: list[str]) -> Iterator[tuple[int, int, float]]:
+    def __post_init__(self) -> None:
+        self.sizes = np.array([len(item.words) for item in self.items])
+
+    def near(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item position, start and cosine of every window of ``words`` near a passage.
 
         A window's length is the length of its projection, so words that no
         passage has don't lower the cosine, however many or rare they are.
         """
-        ids = np.full(len(words) + SPAN + PASSAGE, -1)
-        ids[: len(words)] = np.fromiter(map(self.vocabulary.get, words, repeat(-1)), np.int64, len(words))
+        ids = np.full(len(words) + SPAN + PASSAGE, len(self.space) - 1)
+        ids[: len(words)] = np.fromiter(map(self.vocabulary.get, words, repeat(len(self.space) - 1)), np.int64, len(words))
+        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
         for at in range(0, len(words), SPAN):
             stop = min(at + SPAN, len(words)) + PASSAGE
-            fours = sum(self.space[ids[at + i : stop + i : 4]] for i in range(4))
-            for size, least in WINDOWS:
-                step = size // 4
+            stop += (at - stop) % 4
+            rows = self.space.take(ids[at:stop], axis=0)
+            fours = rows[::4] + rows[1::4] + rows[2::4] + rows[3::4]
+            for (size, step, least), passages in zip(WINDOWS, (slice(None), self.short), strict=True):
                 starts = np.arange(at, min(at + SPAN, max(1, len(words) - size + step)), step)
-                if not len(starts):
+                latent = self.passages[passages]
+                if not len(starts) or not len(latent):
                     continue
-                folded = sum(fours[i :: step // 4][: len(starts)] for i in range(step))
-                lengths = np.sqrt(np.einsum("ij,ij->i", folded, folded))
-                cosines = folded @ self.passages.T
-                for row, i in np.argwhere(cosines >= np.maximum(least * lengths, 1e-6)[:, None]).tolist():
-                    yield int(self.owners[i]), int(starts[row]), float(cosines[row, i] / lengths[row])
+                folded = sum(fours[i :: step // 4][: len(starts)] for i in range(size // 4))
+                lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", folded, folded)), 1e-6)
+                cosines = folded @ latent.T
+                places = np.flatnonzero(cosines >= (least * lengths)[:, None])
+                row, column = np.divmod(places, len(latent))
+                items, begins = self.owners[passages][column], starts[row]
+                # A window that cuts a copy's end off still has this many of its words.
+                few = PARAPHRASED * (np.minimum(self.sizes[items], size) - step)
+                full = self.inside[items[:, None], ids[begins[:, None] + np.arange(size)]].sum(axis=1) >= few
+                found.append((items[full], begins[full], (cosines.ravel()[places] / lengths[row])[full]))
+        return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
 def common_words(a: list[str], b: list[str]) -> int:
@@ -105,33 +124,45 @@ def common_words(a: list[str], b: list[str]) -> int:
     return len(a) - row.bit_count()
 
 
+def overlap(item: Item, words: list[str]) -> float:
+    """The largest share of the item that stands in order in a stretch of ``words`` of twice its length.
+
+    A share below ``COPIED`` counts only from ``PARAPHRASED`` on and beside half
+    of the answer's words; others are 0.
+    """
+    size, best = len(item.words), 0.0
+    for at in range(0, max(1, len(words) - size), size // 2 + 1):
+        stretch = words[at : at + 2 * size]
+        there = set(stretch)
+        least = PARAPHRASED if 2 * len(item.answer & there) >= len(item.answer) else COPIED
+        if sum(map(there.__contains__, item.words)) < max(least, best) * size:
+            continue  # no common subsequence can be long enough
+        share = common_words(item.words, stretch) / size
+        best = max(best, share if share >= least else 0.0)
+    return best
+
+
 def leaked(text: str | None, indexes: list[LatentIndex]) -> list[tuple[int, float, float]]:
     """Id, best cosine and overlap of each benchmark item that ``text`` contains."""
     words = (text or "").lower().split()
     bare = plain(words)
     out: dict[int, tuple[int, float, float]] = {}
     for index in indexes if words else []:
-        near: dict[int, list[tuple[int, float]]] = {}
-        for item, start, cosine in index.windows(words):
-            near.setdefault(item, []).append((start, cosine))
-        for position, places in near.items():
+        items, starts, cosines = index.near(words)
+        if not len(items):
+            continue
+        order = np.lexsort((starts, items))
+        items, starts, cosines = items[order], starts[order], cosines[order]
+        # Windows near the same item that touch each other are checked together.
+        firsts = np.flatnonzero(np.append(True, (np.diff(items) != 0) | (np.diff(starts) > PASSAGE)))
+        lasts = np.append(firsts[1:], len(items)) - 1
+        places = (items[firsts], starts[firsts], starts[lasts], np.maximum.reduceat(cosines, firsts))
+        for position, first, last, cosine in zip(*(x.tolist() for x in places), strict=True):
             item = index.items[position]
-            around, best, covered = len(item.words) + PASSAGE, 0.0, -1
-            for start, _ in sorted(places):
-                if start + PASSAGE <= covered:
-                    continue
-                covered = start + 2 * around
-                region = bare[max(0, start - around) : covered]
-                if sum(map(set(region).__contains__, item.words)) < PARAPHRASED * len(item.words):
-                    continue  # no common subsequence can be long enough
-                share = common_words(item.words, region) / len(item.words)
-                answered = len(item.answer.intersection(region)) >= len(item.answer) / 2
-                if share >= COPIED or share >= PARAPHRASED and answered:
-                    best = max(best, share)
-            if best:
-                cosine = max(c for _, c in places)
-                if item.item_id not in out or out[item.item_id][2] < best:
-                    out[item.item_id] = item.item_id, cosine, best
+            beside = len(item.words) - min(len(item.words), PASSAGE) // 2  # the window has about half of a passage
+            share = overlap(item, bare[max(0, first - beside) : last + PASSAGE + beside])
+            if share > out.get(item.item_id, (0, 0.0, 0.0))[2]:
+                out[item.item_id] = item.item_id, cosine, share
     return sorted(out.values())
 
 
@@ -151,76 +182,92 @@ def _summed(rows: DataFrame, shape: tuple[int, int], part: Callable[[np.ndarray]
     return sum((np.frombuffer(row["part"]).reshape(shape) for row in parts), np.zeros(shape))
 
 
-def latent_space(rows: DataFrame, width: int, size: int, passes: int = 2, seed: int = 3) -> np.ndarray:
-    """The leading right singular vectors of the matrix with ``rows`` (``ids``, ``weights``), by randomised SVD.
+def latent_space(rows: DataFrame, width: int, size: int = DIMENSIONS, passes: int = 2, seed: int = 3) -> np.ndarray:
+    """The ``size`` leading right singular vectors of the matrix with ``rows`` (``ids``, ``weights``), by randomised SVD.
 
-    ``size`` random directions are multiplied with the matrix and its
-    transpose in each pass, and made orthogonal; a small matrix of inner
+    A few more random directions than that are multiplied with the matrix and
+    its transpose in each pass, and made orthogonal; a small matrix of inner
     products then gives the singular vectors. Those without weight are left
     out.
     """
-    size = min(size, width)
-    basis = np.random.default_rng(seed).normal(size=(width, size))
+    tried = min(size + SPARE, width)
+    basis = np.random.default_rng(seed).normal(size=(width, tried))
     for _ in range(passes):
-        basis = np.linalg.qr(_summed(rows, (width, size), lambda a, b=basis: a.T @ (a @ b), width))[0]
-    values, turn = np.linalg.eigh(_summed(rows, (size, size), lambda a, b=basis: (a @ b).T @ (a @ b), width))
-    return basis @ turn[:, values > 1e-9 * max(values.max(), 1e-300)]
+        basis = np.linalg.qr(_summed(rows, (width, tried), lambda a, b=basis: a.T @ (a @ b), width))[0]
+    values, turn = np.linalg.eigh(_summed(rows, (tried, tried), lambda a, b=basis: (a @ b).T @ (a @ b), width))
+    return basis @ turn[:, values > 1e-9 * max(values.max(), 1e-300)][:, -size:]
 
 
-def document_frequencies(docs: DataFrame, vocabulary: set[str]) -> tuple[int, dict[str, int]]:
-    """The number of documents, and of those that contain each word of ``vocabulary``, which has a bounded size."""
+def document_frequencies(docs: DataFrame) -> DataFrame:
+    """``word`` and ``n``, the number of documents that contain it; the empty word counts all documents."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = {w + mark: w for w in vocabulary for mark in ("", *MARKS)}
-        found: dict[str, int] = {"": 0}
+        found: Counter[str] = Counter()
         for batch in batches:
-            for text in batch["text"].to_pylist():
-                found[""] += 1
-                for word in {known[w] for w in known.keys() & (text or "").lower().split()} - {""}:
-                    found[word] = found.get(word, 0) + 1
-        yield pa.record_batch({"word": list(found), "n": pa.array(found.values(), pa.int64())})
-
-    rows = docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n")).collect()
-    counts = dict(map(tuple, rows))
-    return counts.pop("", 0), counts
+            for text in batch["text"]:
+                found.update({*plain(list(set((text.as_py() or "").lower().split()))), ""})
+                if len(found) > COUNTED_WORDS:
+                    yield pa.record_batch({"word": list(found), "n": pa.array(found.values(), pa.int64())})
+                    found.clear()
+        yield pa.record_batch({"word": pa.array(found, pa.string()), "n": pa.array(found.values(), pa.int64())})
 
+    return docs.select("text").mapInArrow(count, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
 
-def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> list[LatentIndex]:
-    """A latent index for each block of at most ``block`` passages of ``benchmark`` (``item_id, text``).
 
-    Items whose text is null or blank are left out; repeated texts count once,
-    under their smallest id.
-    """
+def benchmark_items(benchmark: DataFrame, block: int) -> Iterator[list[tuple[Item, list[str]]]]:
+    """Passages with their items, in lists of ``block`` passages or a few more; no item is in two lists."""
     items = benchmark.where("text is not null").groupBy("text").agg(F.min("item_id").alias("item_id"))
-    passages, indexes = [], []
+    part: list[tuple[Item, list[str]]] = []
     for row in items.orderBy("item_id", "text").toLocalIterator():
+        if len(part) >= block and part[-1][0].item_id != row["item_id"]:
+            yield part
+            part = []
         if words := terms(row["text"]):
             last = [s for s in re.split(r"(?<=[.!?])\s+", row["text"].strip()) if terms(s)][-1]
             item = Item(row["item_id"], words, frozenset(terms(last)))
-            starts = range(0, max(1, len(words) - PASSAGE // 2), PASSAGE)
-            passages += [(item, words[s : s + PASSAGE]) for s in starts]
-    for at in range(0, len(passages), block):
-        part = passages[at : at + block]
-        vocabulary = sorted({w for _, words in part for w in words if w})
-        total, counts = document_frequencies(docs, set(vocabulary))
-        weights = np.array([math.log((total + 2) / (counts.get(w, 0) + 1)) for w in vocabulary])
+            part += [(item, words[s : s + PASSAGE]) for s in range(0, max(1, len(words) - PASSAGE // 2), PASSAGE)]
+    if part:
+        yield part
+
+
+def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, block: int = BLOCK) -> Iterator[LatentIndex]:
+    """A latent index for each block of about ``block`` passages of ``benchmark`` (``item_id, text``), one after the other.
+
+    Items whose text is null or blank are left out; repeated texts count once,
+    under their smallest id. The words of all blocks are counted in one pass
+    over ``docs``.
+    """
+    wanted = benchmark.select(F.explode(F.arrow_udf(_item_words, "array<string>")("text")).alias("word")).distinct()
+    frequencies = saved(document_frequencies(docs).join(wanted, "word", "left_semi"), "word-counts")
+    for part in benchmark_items(benchmark, block):
+        items = list({id(item): item for item, _ in part}.values())
+        vocabulary = sorted({w for item in items for w in item.words if w})
+        own = spark.createDataFrame([(w,) for w in ["", *vocabulary]], "word string")
+        counts = dict(map(tuple, frequencies.join(own, "word", "left_semi").collect()))
+        weights = np.array([math.log((counts.get("", 0) + 2) / (counts.get(w, 0) + 1)) for w in vocabulary])
         number = {w: i for i, w in enumerate(vocabulary)}
         marked = {w + mark: i for w, i in number.items() for mark in MARKS} | number
         vectors = []
         for _, words in part:
             ids, n = np.unique([number[w] for w in words if w], return_counts=True)
-            own = n * weights[ids]
-            vectors.append((ids.tolist(), (own / max(np.linalg.norm(own), 1e-12)).tolist()))
+            tf_idf = n * weights[ids]
+            vectors.append((ids.tolist(), (tf_idf / max(np.linalg.norm(tf_idf), 1e-12)).tolist()))
         rows = spark.createDataFrame(vectors, "ids array<long>, weights array<double>").coalesce(-(-len(vectors) // TASK_ROWS))
-        space = latent_space(rows, len(vocabulary), len(part))
+        space = latent_space(rows, len(vocabulary))
         latent = np.array([np.array(w) @ space[i] for i, w in vectors])
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-        different = list({id(item): item for item, _ in part}.values())
-        place = {id(item): i for i, item in enumerate(different)}
-        owner = np.array([place[id(item)] for item, _ in part])
+        place = {id(item): i for i, item in enumerate(items)}
+        owners = np.array([place[id(item)] for item, _ in part])
+        short = np.flatnonzero([len(words) <= PASSAGE // 2 for _, words in part])
         weighted = np.append(space * weights[:, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
-        indexes.append(LatentIndex(marked, weighted, latent.astype(np.float32), different, owner))
-    return indexes
+        inside = np.zeros((len(items), len(weighted)), bool)
+        for i, item in enumerate(items):
+            inside[i, [number[w] for w in item.words if w]] = True
+        yield LatentIndex(marked, weighted, latent.astype(np.float32), items, owners, short, inside)
+
+
+def _item_words(texts: pa.Array) -> pa.Array:
+    return pa.array([["", *terms(t.as_py())] for t in texts], pa.list_(pa.string()))
 
 
 def find_leaks(spark: SparkSession, text: Column, indexes: list[LatentIndex]) -> Column:
@@ -240,20 +287,31 @@ def find_leaks(spark: SparkSession, text: Column, indexes: list[LatentIndex]) ->
 def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """One row for every document and benchmark item that it contains; clean documents have none.
 
-    Null texts contain nothing. Repeated rows give repeated results.
+    Null texts contain nothing. Repeated rows give repeated results. The
+    results of all blocks of the benchmark but the last are stored tables.
     """
     docs = table(spark, root, "documents")
-    indexes = build_indexes(spark, docs, table(spark, root, "benchmark"))
-    leaks = docs.select("doc_id", F.explode(find_leaks(spark, F.col("text"), indexes)).alias("leak"))
-    return leaks.select("doc_id", "leak.*")
+    parts: list[DataFrame] = []
+    for index in build_indexes(spark, docs, table(spark, root, "benchmark")):
+        parts[-1:] = [saved(part, "leaks") for part in parts[-1:]]
+        parts.append(_leaks(spark, docs, [index]))
+    return reduce(DataFrame.union, parts) if parts else _leaks(spark, docs, [])
+
+
+def _leaks(spark: SparkSession, docs: DataFrame, indexes: list[LatentIndex]) -> DataFrame:
+    found = docs.select("doc_id", F.explode(find_leaks(spark, F.col("text"), indexes)).alias("leak"))
+    return found.select("doc_id", "leak.*")
 
 
 def without_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """The documents that contain no benchmark item, with all their columns.
 
     Null and empty texts contain nothing and stay, as do repeated rows. An
-    empty benchmark removes nothing.
+    empty benchmark removes nothing. What each block of the benchmark leaves is
+    stored before the next one is searched for.
     """
-    indexes = build_indexes(spark, docs, table(spark, root, "benchmark"))
-    own = free_name(docs, "leaks")
-    return docs.withColumn(own, find_leaks(spark, F.col("text"), indexes)).where(F.size(own) == 0).drop(own)
+    own, kept = free_name(docs, "leaks"), docs
+    for i, index in enumerate(build_indexes(spark, docs, table(spark, root, "benchmark"))):
+        kept = saved(kept, "without-leaks") if i else kept
+        kept = kept.withColumn(own, find_leaks(spark, F.col("text"), [index])).where(F.size(own) == 0).drop(own)
+    return kept
