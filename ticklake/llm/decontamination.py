@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from ticklake.llm.common import free_name, saved, table
 
 PASSAGE = 48
-#: Lengths of windows, distances between them and their least cosines. The second kind looks for passages of at most half the usual length.
+#: Lengths of windows, distances between them and their least cosines: for passages of more than half the usual length, and for shorter ones.
 WINDOWS = ((PASSAGE, PASSAGE // 3, 0.35), (PASSAGE // 3, PASSAGE // 6, 0.5))
 DIMENSIONS, SPARE = 128, 32
 #: Words of a text that are projected at once, a multiple of all distances between windows.
@@ -64,7 +64,7 @@ class LatentIndex:
     ``vocabulary`` has every word with and without a mark at its end.
     ``space`` has a row for each word, already times its weight, and a last row
     of zeros for all other words. ``owners`` has the position in ``items`` of
-    each passage, and ``short`` the passages of at most half the usual length.
+    each passage, and ``kinds`` the long and the short passages, as in ``WINDOWS``.
     ``inside`` tells which rows of ``space`` are words of which item.
     """
 
@@ -73,7 +73,7 @@ class LatentIndex:
     passages: np.ndarray
     items: list[Item]
     owners: np.ndarray
-    short: np.ndarray
+    kinds: tuple[np.ndarray, np.ndarray]
     inside: np.ndarray
 
     def __post_init__(self) -> None:
@@ -93,7 +93,7 @@ class LatentIndex:
             stop += (at - stop) % 4
             rows = self.space.take(ids[at:stop], axis=0)
             fours = rows[::4] + rows[1::4] + rows[2::4] + rows[3::4]
-            for (size, step, least), passages in zip(WINDOWS, (slice(None), self.short), strict=True):
+            for (size, step, least), passages in zip(WINDOWS, self.kinds, strict=True):
                 starts = np.arange(at, min(at + SPAN, max(1, len(words) - size + step)), step)
                 latent = self.passages[passages]
                 if not len(starts) or not len(latent):
@@ -159,8 +159,9 @@ def leaked(text: str | None, indexes: list[LatentIndex]) -> list[tuple[int, floa
         places = (items[firsts], starts[firsts], starts[lasts], np.maximum.reduceat(cosines, firsts))
         for position, first, last, cosine in zip(*(x.tolist() for x in places), strict=True):
             item = index.items[position]
-            beside = len(item.words) - min(len(item.words), PASSAGE) // 2  # the window has about half of a passage
-            share = overlap(item, bare[max(0, first - beside) : last + PASSAGE + beside])
+            window = WINDOWS[len(item.words) <= PASSAGE // 2][0]
+            beside = len(item.words) - min(len(item.words), window) // 2  # the window has about half of a passage
+            share = overlap(item, bare[max(0, first - beside) : last + window + beside])
             if share > out.get(item.item_id, (0, 0.0, 0.0))[2]:
                 out[item.item_id] = item.item_id, cosine, share
     return sorted(out.values())
@@ -258,12 +259,12 @@ def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, bl
         latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
         place = {id(item): i for i, item in enumerate(items)}
         owners = np.array([place[id(item)] for item, _ in part])
-        short = np.flatnonzero([len(words) <= PASSAGE // 2 for _, words in part])
+        short = np.array([len(words) <= PASSAGE // 2 for _, words in part])
         weighted = np.append(space * weights[:, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
         inside = np.zeros((len(items), len(weighted)), bool)
         for i, item in enumerate(items):
             inside[i, [number[w] for w in item.words if w]] = True
-        yield LatentIndex(marked, weighted, latent.astype(np.float32), items, owners, short, inside)
+        yield LatentIndex(marked, weighted, latent.astype(np.float32), items, owners, (np.flatnonzero(~short), np.flatnonzero(short)), inside)
 
 
 def _item_words(texts: pa.Array) -> pa.Array:
