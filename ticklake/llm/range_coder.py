@@ -2,11 +2,13 @@
 
 The previous two ids and the previous one each predict the next id: the one
 that followed them last time, with a confidence that hits raise and misses
-lower. An id is coded as a choice between these two predictions and the binary
-lengths of other ids, whose remaining bits follow as they are. What the choice
-costs is learned for every mix of the confidences and of the last id's length,
-so the predictions weigh as much as they have earned. Every block starts
-afresh and can be read alone. All arithmetic is on integers, so encoder and
+lower. The third prediction needs no context: how often ids of each binary
+length have begun with which bits so far. An id is coded as a choice between
+the first two predictions and the binary lengths, and in the latter case by its
+leading bits as the third one expects them; its last bits follow as they are.
+What the choice costs is learned for every mix of the confidences and of the
+last id's length, so the predictions weigh as much as they have earned. Every
+block starts afresh and can be read alone. All arithmetic is on integers, so encoder and
 decoder agree on every machine.
 """
 
@@ -16,6 +18,8 @@ import numpy as np
 
 #: Choices: the order-2 prediction, the order-1 prediction, then binary lengths 0 to 16.
 CHOICES = 19
+#: Bits after an id's first one that are predicted without context.
+LEADING = 4
 SLOTS = 4096
 MIXES = 4 * 4 * 17
 UNIT_BITS = 14
@@ -23,18 +27,27 @@ RATE = 5
 WORD = np.uint64(32)
 LOW_WORD = np.uint64(0xFFFFFFFF)
 LENGTHS = np.array([i.bit_length() for i in range(1 << 16)], np.int64)
-#: Where each choice's interval starts once the choice of the row is certain; every choice keeps one unit.
-CERTAIN = np.array(
-    [[i + (((1 << UNIT_BITS) - CHOICES) if i > d else 0) for i in range(CHOICES)] for d in range(CHOICES)], np.int16
-)
+
+
+def certain(n: int) -> np.ndarray:
+    """Where the intervals of ``n`` choices start once the choice of the row is certain; every one keeps one unit."""
+    return np.array([[i + (((1 << UNIT_BITS) - n) if i > d else 0) for i in range(n)] for d in range(n)], np.int16)
+
+
+def even(n: int) -> np.ndarray:
+    """Where the intervals of ``n`` choices start before anything is known."""
+    return (np.arange(n) * ((1 << UNIT_BITS) // n)).astype(np.int16)
+
+
+CERTAIN, CERTAIN_BITS = certain(CHOICES), certain(1 << LEADING)
 
 
 class Predictor:
     """What ``n`` blocks have seen so far."""
 
     def __init__(self, n: int) -> None:
-        even = (np.arange(CHOICES) * ((1 << UNIT_BITS) // CHOICES)).astype(np.int16)
-        self.tables = np.tile(even, (n * MIXES, 1))
+        self.tables = np.tile(even(CHOICES), (n * MIXES, 1))
+        self.frequent = np.tile(even(1 << LEADING), (n * 17, 1))
         self.next = np.zeros((2, n * SLOTS), np.uint16)
         self.sure = np.zeros((2, n * SLOTS), np.int8)
         self.rows = np.arange(n)
@@ -55,6 +68,17 @@ class Predictor:
         self.found = self.tables.take(self.mix, axis=0)
         self.starts[:, :CHOICES] = self.found
 
+    def leading(self, rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+        """Where the interval of each value of the leading bits starts, for ids of these lengths, and where the last ends."""
+        self.place = rows * 17 + length
+        starts = np.full((len(rows), (1 << LEADING) + 1), 1 << UNIT_BITS, np.int16)
+        starts[:, :-1] = self.frequent.take(self.place, axis=0)
+        return starts
+
+    def learn_leading(self, starts: np.ndarray, bits: np.ndarray) -> None:
+        found = starts[:, :-1]
+        self.frequent[self.place] = found + ((CERTAIN_BITS.take(bits, axis=0) - found) >> RATE)
+
     def learn(self, ids: np.ndarray, choice: np.ndarray) -> None:
         self.tables[self.mix] = self.found + ((CERTAIN.take(choice, axis=0) - self.found) >> RATE)
         for k in (0, 1):
@@ -79,20 +103,37 @@ def encode(ids: np.ndarray) -> list[bytes]:
     seen, rows = Predictor(n), np.arange(n)
     low, width = np.zeros(n, np.uint64), np.full(n, (1 << 64) - 1, np.uint64)
     owners, words = [], []
+
+    def put_out() -> None:
+        on = narrowed(low, width)
+        owners.append(on)
+        words.append((low[on] >> WORD).astype("<u4"))
+        low[on] <<= WORD
+
     for now in np.ascontiguousarray(ids.T).astype(np.int64):
         seen.predict()
         length = LENGTHS.take(now)
         choice = np.where(seen.guess[0] == now, 0, np.where(seen.guess[1] == now, 1, length + 2))
         start = seen.starts[rows, choice]
-        bits = np.where(choice < 2, 0, np.maximum(length - 1, 0))
         unit = width >> np.uint64(UNIT_BITS)
         low += unit * start.astype(np.uint64)
-        width = (unit * (seen.starts[rows, choice + 1] - start).astype(np.uint64)) >> bits.astype(np.uint64)
-        low += width * (now & ((1 << bits) - 1)).astype(np.uint64)
-        on = narrowed(low, width)
-        owners.append(on)
-        words.append((low[on] >> WORD).astype("<u4"))
-        low[on] <<= WORD
+        width[:] = unit * (seen.starts[rows, choice + 1] - start).astype(np.uint64)
+        put_out()
+        more = np.flatnonzero(choice > 3)  # ids above 1 have bits after the first
+        if len(more):
+            bits = length[more] - 1
+            last = np.maximum(bits - LEADING, 0)
+            rest = now[more] & ((1 << bits) - 1)
+            value = rest >> last
+            starts = seen.leading(more, length[more])
+            start = starts[np.arange(len(more)), value]
+            share = (starts[np.arange(len(more)), value + 1] - start).astype(np.uint64)
+            unit = width[more] >> np.uint64(UNIT_BITS)
+            part = (unit * share) >> last.astype(np.uint64)
+            low[more] += unit * start.astype(np.uint64) + part * (rest & ((1 << last) - 1)).astype(np.uint64)
+            width[more] = part
+            put_out()
+            seen.learn_leading(starts, value)
         seen.learn(now, choice)
     owners += [rows, rows]
     words += [(low >> WORD).astype("<u4"), (low & LOW_WORD).astype("<u4")]
@@ -112,24 +153,42 @@ def decode(blocks: list[bytes], size: int) -> np.ndarray:
     low, width = np.zeros(n, np.uint64), np.full(n, (1 << 64) - 1, np.uint64)
     code, at = (words[:, 0] << WORD) | words[:, 1], np.full(n, 2)
     out = np.zeros((size, n), np.uint16)
+
+    def take_in() -> None:
+        on = narrowed(low, width)
+        low[on] <<= WORD
+        code[on] = (code[on] << WORD) | words[on, np.minimum(at[on], longest - 1)]
+        at[on] += 1
+
     for i in range(size):
         seen.predict()
         unit = width >> np.uint64(UNIT_BITS)
         value = np.minimum((code - low) // unit, (1 << UNIT_BITS) - 1).astype(np.int16)
         choice = (seen.starts[:, 1:CHOICES] <= value[:, None]).sum(axis=1)
         start = seen.starts[rows, choice]
-        length = choice - 2
-        bits = np.maximum(length - 1, 0)
         low += unit * start.astype(np.uint64)
-        width = (unit * (seen.starts[rows, choice + 1] - start).astype(np.uint64)) >> bits.astype(np.uint64)
-        rest = ((code - low) // width).astype(np.int64)
-        low += width * rest.astype(np.uint64)
-        other = np.where(length > 0, ((1 << bits) | rest) & 0xFFFF, 0)  # damaged blocks decode to wrong ids, not to none
-        now = np.where(choice == 0, seen.guess[0], np.where(choice == 1, seen.guess[1], other)).astype(np.int64)
-        on = narrowed(low, width)
-        low[on] <<= WORD
-        code[on] = (code[on] << WORD) | words[on, np.minimum(at[on], longest - 1)]
-        at[on] += 1
+        width[:] = unit * (seen.starts[rows, choice + 1] - start).astype(np.uint64)
+        take_in()
+        now = np.where(choice == 0, seen.guess[0], np.where(choice == 1, seen.guess[1], choice == 3)).astype(np.int64)
+        more = np.flatnonzero(choice > 3)
+        if len(more):
+            bits = choice[more] - 3
+            last = np.maximum(bits - LEADING, 0)
+            starts = seen.leading(more, bits + 1)
+            unit = width[more] >> np.uint64(UNIT_BITS)
+            value = np.minimum((code[more] - low[more]) // unit, (1 << UNIT_BITS) - 1).astype(np.int16)
+            value = (starts[:, 1:-1] <= value[:, None]).sum(axis=1)
+            start = starts[np.arange(len(more)), value]
+            share = (starts[np.arange(len(more)), value + 1] - start).astype(np.uint64)
+            part = (unit * share) >> last.astype(np.uint64)
+            low[more] += unit * start.astype(np.uint64)
+            rest = ((code[more] - low[more]) // part).astype(np.int64)
+            low[more] += part * rest.astype(np.uint64)
+            width[more] = part
+            take_in()
+            seen.learn_leading(starts, value)
+            # Damaged blocks decode to wrong ids, not to none.
+            now[more] = ((1 << bits) | (value << last) | rest) & 0xFFFF
         seen.learn(now, choice)
         out[i] = now
     return out.T
