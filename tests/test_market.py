@@ -92,6 +92,22 @@ def test_planted_outliers_are_found_in_a_busy_symbol(spark):
     assert {r["n_earlier"] for r in got} == {sum(1 for i in range(4000) if 1 <= at // 4 - i // 4 <= 300) for at in (500, 2001, 3999)}
 
 
+def test_medians_of_many_different_prices_match_a_plain_loop(spark):
+    draw = np.random.default_rng(5)
+    # A busy stretch that passes a full hour, with more different prices than repeated ones.
+    at = np.sort(draw.integers(35700, 36900, 60000))
+    price = np.round(100 + draw.normal(0, 0.2, len(at)), 6)
+    rows = [("d", str(i), "BUSY", "EQ", clock(int(t)), float(p), 1.0) for i, (t, p) in enumerate(zip(at, price))]
+    got = {int(r["trade_id"]): (r["n_earlier"], r["median_price"]) for r in A.suspicious_prices(spark.createDataFrame(rows, CLEAN)).collect()}
+    wanted = {}
+    for second in np.unique(at):
+        earlier = price[np.searchsorted(at, second - 300):np.searchsorted(at, second)]
+        if len(earlier) >= 3:
+            middle = float(np.median(earlier))
+            wanted |= {int(i): (len(earlier), middle) for i in np.flatnonzero(at == second) if abs(price[i] - middle) > 0.005 * middle}
+    assert len(wanted) > 100 and got == wanted
+
+
 def test_error_term_is_recovered_and_matches_a_plain_loop(spark):
     noise = np.random.default_rng(4).normal(0, 1, (2, 4001))
     prices = {"UP": 1000 + np.cumsum(noise[0][1:] + 0.6 * noise[0][:-1]), "DOWN": 1000 + np.cumsum(noise[1][1:] - 0.4 * noise[1][:-1]),

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+from bisect import bisect_left, insort
+from collections import deque
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticklake.functions.columns import minute_bucket, trade_number
 from ticklake.operators.asof import every_minute, latest_before, seconds_of_day
 from ticklake.operators.bars import BAR_KEYS, trade_rows
 from ticklake.operators.joins import lookup_join
+from ticklake.operators.prices import TRADE_KEYS
 
 PAUSE = 300
 JUMP_AGE = 60
 REACTION = 30
+BLOCK = 3600
 DAY_SYMBOL = ["trade_date", "symbol"]
 
 
@@ -101,59 +110,77 @@ def jump_reactions(clean: DataFrame, jumps: DataFrame, within: int = REACTION) -
     )
 
 
-def weighted_median(prices: Column) -> Column:
-    """Number of values and median of an array of structs of ``price`` and ``n``, their number."""
-    total = F.aggregate(prices, F.lit(0).cast("long"), lambda a, x: a + x["n"])
+def _far_off(window: int, most_pct: float, least_earlier: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Keeps rows far from the median price of the ``window`` seconds before, and adds that median and its number of prices.
 
-    def pick(ranked: Column, n: Column) -> Column:
-        none = F.lit(None).cast("double")
-        start = F.struct(F.lit(0).cast("long").alias("seen"), none.alias("low"), none.alias("high"))
-
-        def step(a: Column, x: Column) -> Column:
-            seen = a["seen"] + x["n"]
-            take = lambda value, rank: F.when(value.isNull() & (seen >= rank), x["price"]).otherwise(value)
-            return F.struct(seen.alias("seen"), take(a["low"], F.floor((n + 1) / 2)).alias("low"),
-                            take(a["high"], F.floor(n / 2) + 1).alias("high"))
-
-        return F.aggregate(ranked, start, step, lambda a: (a["low"] + a["high"]) / 2)
-
-    both = F.transform(F.array(F.struct(F.sort_array(prices).alias("ranked"), total.alias("n"))),
-                       lambda x: F.struct(x["n"].alias("n"), pick(x["ranked"], x["n"]).alias("median")))
-    return both[0]
+    Rows come by day, symbol and ``block``, then by second. Only the prices of
+    one window are held, in order, so each row costs one insertion and one
+    removal however many trades the window has.
+    """
+    # The margin keeps prices exactly at the limit out, whatever the rounding.
+    limit = most_pct / 100 * (1 + 1e-9)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, now, half = None, None, (0, math.nan)
+        ranked, seconds, own = [], deque(), []
+        names = [*DAY_SYMBOL, "block"]
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            starts = np.zeros(batch.num_rows, bool)
+            for c in names:
+                starts[1:] |= np.diff(batch[c].dictionary_encode(null_encoding="encode").indices.to_numpy()) != 0
+            starts[0] = [batch[c][0].as_py() for c in names] != group
+            group = [batch[c][-1].as_py() for c in names]
+            at, price = batch["second"].to_numpy(), batch["price"].to_numpy()
+            # Prices that are no numbers rank above all others.
+            values = np.where(np.isnan(price), np.inf, price).tolist()
+            runs = np.flatnonzero(starts | (np.diff(at, prepend=at[0] - 1) != 0))
+            ends, found = np.append(runs[1:], len(at)), []
+            for a, b, start, second in zip(runs.tolist(), ends.tolist(), starts[runs].tolist(), at[runs].tolist()):
+                if start:
+                    now, ranked, seconds, own = None, [], deque(), []
+                if second != now:
+                    for x in own:
+                        insort(ranked, x)
+                    while seconds and seconds[0][0] < second - window:
+                        for x in seconds.popleft()[1]:
+                            del ranked[bisect_left(ranked, x)]
+                    now, own, n = second, [], len(ranked)
+                    seconds.append((now, own))
+                    half = (n, (ranked[(n - 1) // 2] + ranked[n // 2]) / 2 if n else math.nan)
+                own += values[a:b]
+                found.append(half)
+            n, median = np.repeat(np.array(found), ends - runs, axis=0).T
+            far = (n >= least_earlier) & (median > 0) & ~batch["guest"].to_numpy(zero_copy_only=False)
+            far &= ~(np.abs(price - median) <= median * limit)
+            kept = batch.select([*TRADE_KEYS, "price"]).filter(pa.array(far))
+            yield pa.RecordBatch.from_arrays([*kept.columns, pa.array(n[far].astype(int)), pa.array(median[far])],
+                                             [*kept.schema.names, "n_earlier", "median_price"])
+
+    return find
 
 
 def suspicious_prices(clean: DataFrame, window: int = PAUSE, most_pct: float = 0.5, least_earlier: int = 3) -> DataFrame:
     """Trades whose price is more than ``most_pct`` percent off the median of the ``window`` seconds before.
 
     ``clean`` has each trade once. Trades of the same second don't count, and
-    a trade needs ``least_earlier`` earlier ones to be judged. Each second is
-    reduced to its different prices first. Seconds are then dealt into blocks
-    as long as the window, each with the block before as a guest, so a busy
-    symbol spreads over many tasks.
+    a trade needs ``least_earlier`` earlier ones to be judged. Trades are dealt
+    into blocks of an hour, each with the ``window`` before it as guests, so a
+    busy symbol spreads over several tasks. A task passes once over its trades
+    in time order and holds those of one window.
     """
-    keys = [*DAY_SYMBOL, "trade_time"]
-    same = clean.where("price IS NOT NULL").groupBy(*keys, "price").agg(
-        F.count(F.lit(1)).alias("n"), F.collect_list(F.struct("trade_id", "series")).alias("trades"))
-    seconds = same.groupBy(*keys).agg(
-        F.collect_list(F.struct("price", "n")).alias("prices"), F.collect_list(F.struct("price", "trades")).alias("own"))
     second = seconds_of_day("trade_time")
-    block = F.floor(second / window)
-    places = F.array(F.struct(block.alias("block"), F.lit(False).alias("guest")), F.struct((block + 1).alias("block"), F.lit(True).alias("guest")))
-    dealt = seconds.select("*", second.alias("second"), F.explode(places).alias("place")).select(
-        *keys, "prices", "second", "place.*", F.when(~F.col("place.guest"), F.col("own")).alias("own"))
-    before = Window.partitionBy(*DAY_SYMBOL, "block").orderBy("second").rangeBetween(-window, -1)
-    judged = dealt.withColumn("earlier", F.flatten(F.collect_list("prices").over(before))).where("NOT guest")
-    judged = judged.withColumn("earlier", weighted_median(F.col("earlier"))).where(
-        (F.col("earlier.n") >= least_earlier) & (F.col("earlier.median") > 0))
-    rows = judged.select(*keys, "earlier", F.explode("own").alias("own")).select(
-        *keys, "earlier", F.col("own.price").alias("price"), F.explode("own.trades").alias("trade"))
-    off = F.col("price") - F.col("earlier.median")
-    # The margin keeps prices exactly at the limit out, whatever the rounding.
-    far = F.abs(off) > F.col("earlier.median") * (most_pct / 100 * (1 + 1e-9))
-    return rows.where(far).select(
-        "trade_date", "trade.trade_id", "symbol", "trade.series", "trade_time", "price", F.col("earlier.n").alias("n_earlier"),
-        F.col("earlier.median").alias("median_price"), (100 * off / F.col("earlier.median")).alias("deviation_pct"),
-    )
+    own = F.floor(second / BLOCK)
+    dealt = clean.where("price IS NOT NULL").select(
+        *TRADE_KEYS, "price", second.alias("second"), F.explode(F.sequence(own, F.floor((second + window) / BLOCK))).alias("block")
+    ).withColumn("guest", F.col("block") != F.floor(F.col("second") / BLOCK))
+    groups = [*DAY_SYMBOL, "block"]
+    found = dealt.repartition(*groups).sortWithinPartitions(*groups, "second").mapInArrow(
+        _far_off(window, most_pct, least_earlier),
+        "trade_date string, trade_id string, symbol string, series string, trade_time string, price double, n_earlier long, median_price double")
+    change = 100 * (F.col("price") - F.col("median_price")) / F.col("median_price")
+    return found.withColumn("deviation_pct", change)
 
 
 def market_breadth(clean: DataFrame, closes: DataFrame) -> DataFrame:
