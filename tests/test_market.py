@@ -108,6 +108,13 @@ def test_medians_of_many_different_prices_match_a_plain_loop(spark):
     assert len(wanted) > 100 and got == wanted
 
 
+def test_error_term_of_a_long_series(spark):
+    noise = np.random.default_rng(6).normal(0, 1, 60001)
+    rows = [("LONG", f"{i // 400:08d}", f"{i % 400:04d}", float(p)) for i, p in enumerate(1000 + np.cumsum(noise[1:] + 0.6 * noise[:-1]))]
+    series = S.index_series(spark.createDataFrame(rows, "symbol string, trade_date string, minute string, price double"))
+    assert M.error_term_forecast(series).head()["theta"] == pytest.approx(0.6, abs=0.02)
+
+
 def test_error_term_is_recovered_and_matches_a_plain_loop(spark):
     noise = np.random.default_rng(4).normal(0, 1, (2, 4001))
     prices = {"UP": 1000 + np.cumsum(noise[0][1:] + 0.6 * noise[0][:-1]), "DOWN": 1000 + np.cumsum(noise[1][1:] - 0.4 * noise[1][:-1]),
