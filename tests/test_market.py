@@ -80,6 +80,11 @@ def test_reactions_cross_buckets_once(spark):
     assert got == [("d", clock(36089), "A", 1.0, 2, 2.0, 20.0, 22.0, 10.0), ("d", clock(36089), "B", 1.0, 1, 1.0, None, 5.0, None)]
 
 
+def test_reactions_start_from_trades_consolidated_once(spark, data_dir):
+    found = market.index_jump_reactions(spark, os.path.join(data_dir, "sf0.001"))
+    assert not [f for f in found.inputFiles() if "/trades.parquet" in f]
+
+
 def test_planted_outliers_are_found_in_a_busy_symbol(spark):
     draw = random.Random(3)
     rows = [["d", str(i), "BUSY", "EQ", clock(33300 + i // 4), 100.0 + draw.choice([0, 0.05, 0.1]), 1.0] for i in range(4000)]

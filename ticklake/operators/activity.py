@@ -85,9 +85,9 @@ def index_jumps(index: DataFrame, least_pct: float = 1.0, age: int = JUMP_AGE) -
 def jump_reactions(clean: DataFrame, jumps: DataFrame, within: int = REACTION) -> DataFrame:
     """How each symbol traded in the ``within`` seconds after each of ``jumps``, beside its price before.
 
-    ``clean`` has each trade once. Trades and jumps meet in buckets of
-    ``within`` seconds: a trade lies in one of them and a jump reaches into at
-    most two, so no pair appears twice.
+    ``clean`` has each trade once and is read several times, so it should be
+    stored. Trades and jumps meet in buckets of ``within`` seconds: a trade lies
+    in one of them and a jump reaches into at most two, so no pair appears twice.
     """
     order = F.struct("trade_time", trade_number("trade_id").alias("trade_no"), "price")
     trades = clean.where("price IS NOT NULL AND volume IS NOT NULL").select(
@@ -102,7 +102,10 @@ def jump_reactions(clean: DataFrame, jumps: DataFrame, within: int = REACTION) -
     days = jumps.select("trade_date").distinct()
     # Only the last trade of each second can be the price before a jump.
     closes = lookup_join(trades, days, "trade_date").groupBy(*DAY_SYMBOL, "trade_time").agg(F.max("last")["price"].alias("price"))
-    known = latest_before(found.withColumn("trade_time", F.col("jump_time")), closes, DAY_SYMBOL, "trade_time", ["price"])
+    # Every minute with a jump for every symbol of its day, so the pairs needn't be found twice.
+    minutes = trades.select(*DAY_SYMBOL).distinct().join(
+        jumps.select("trade_date", minute_bucket("jump_time").alias("block")).distinct(), "trade_date")
+    known = latest_before(found.withColumn("trade_time", F.col("jump_time")), closes, DAY_SYMBOL, "trade_time", ["price"], blocks=minutes)
     before = F.col("latest.price")
     return known.select(
         "trade_date", "jump_time", "symbol", "index_change_pct", "n_trades", "volume", before.alias("before_price"), "after_price",

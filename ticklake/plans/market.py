@@ -147,7 +147,10 @@ def trading_spells(spark: SparkSession, root: str) -> DataFrame:
 
 def index_jump_reactions(spark: SparkSession, root: str) -> DataFrame:
     """How each symbol trades in the half minute after the index moved by 1% or more."""
-    return A.jump_reactions(consolidate_trades(spark, root), A.index_jumps(B.index_per_second(tables.index_ticks(spark, root))))
+    trades, jumps = fresh_subdir(spark, "clean-trades"), fresh_subdir(spark, "index-jumps")
+    consolidate_trades(spark, root).drop("series", "first_recv", "copies").write.parquet(trades)
+    A.index_jumps(B.index_per_second(tables.index_ticks(spark, root))).write.parquet(jumps)
+    return A.jump_reactions(spark.read.parquet(trades), spark.read.parquet(jumps))
 
 
 def suspicious_prices(spark: SparkSession, root: str) -> DataFrame:
