@@ -56,6 +56,13 @@ class Item:
     words: list[str]
     answer: frozenset[str]
 
+    def __post_init__(self) -> None:
+        self.different = frozenset(self.words)
+
+    def most(self, there: set[str]) -> int:
+        """No fewer than the item's words that are ``there``: each different word that is missing counts once."""
+        return len(self.words) - len(self.different) + len(self.different & there)
+
 
 @dataclass
 class LatentIndex:
@@ -131,11 +138,13 @@ def overlap(item: Item, words: list[str]) -> float:
     of the answer's words; others are 0.
     """
     size, best = len(item.words), 0.0
+    if item.most(set(words)) < min(PARAPHRASED, COPIED) * size:
+        return best
     for at in range(0, max(1, len(words) - size), size // 2 + 1):
         stretch = words[at : at + 2 * size]
         there = set(stretch)
         least = PARAPHRASED if 2 * len(item.answer & there) >= len(item.answer) else COPIED
-        if sum(map(there.__contains__, item.words)) < max(least, best) * size:
+        if item.most(there) < max(least, best) * size:
             continue  # no common subsequence can be long enough
         share = common_words(item.words, stretch) / size
         best = max(best, share if share >= least else 0.0)
@@ -145,12 +154,13 @@ def overlap(item: Item, words: list[str]) -> float:
 def leaked(text: str | None, indexes: list[LatentIndex]) -> list[tuple[int, float, float]]:
     """Id, best cosine and overlap of each benchmark item that ``text`` contains."""
     words = (text or "").lower().split()
-    bare = plain(words)
+    bare: list[str] = []
     out: dict[int, tuple[int, float, float]] = {}
     for index in indexes if words else []:
         items, starts, cosines = index.near(words)
         if not len(items):
             continue
+        bare = bare or plain(words)
         order = np.lexsort((starts, items))
         items, starts, cosines = items[order], starts[order], cosines[order]
         # Windows near the same item that touch each other are checked together.
