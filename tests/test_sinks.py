@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import os
 from urllib.parse import unquote
 
@@ -201,3 +202,11 @@ def test_quarantine_tables(spark, data_dir, scratch):
     quality.run_quarantine(spark, root, out)
     assert spark.read.parquet(f"{out}/trades").count() == quality.validate_trades(spark, root).count() > 0
     assert spark.read.parquet(f"{out}/index_ticks").count() == quality.validate_index_ticks(spark, root).count()
+
+
+def test_gathered_rows_are_written_by_the_tasks_that_have_them(spark, scratch):
+    rows = spark.range(0, 40, 1, 4).selectExpr("CAST(id AS string) AS value", "CAST(id DIV 20 AS string) AS day")
+    report = publish_partitioned(rows, f"{scratch}/out", ["day"], gathered=True)
+    assert report.written == ["day=0", "day=1"]
+    assert len(glob.glob(f"{scratch}/out/day=0/part-*")) == len(glob.glob(f"{scratch}/out/day=1/part-*")) == 2
+    assert sorted(int(r.value) for r in spark.read.text(f"{scratch}/out").collect()) == list(range(40))

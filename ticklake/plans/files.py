@@ -68,7 +68,7 @@ def minute_bars_from_files(spark: SparkSession, trade_files: Paths, list_file: s
     day = trade_date_from_path("path")
     tagged = lines.select(month_from_path("path").alias("month"), day.alias("trade_date"),
                           F.concat(day, F.lit(SEP), "value").alias("value"))
-    publish_partitioned(tagged, f"{out}/tagged", ["month", "trade_date"])
+    publish_partitioned(tagged, f"{out}/tagged", ["month", "trade_date"], gathered=True)
     stored = spark.read.schema("value string, month string, trade_date string").text(f"{out}/tagged", lineSep="\n")
     rows, rejected = parse_lines(stored, ["trade_date", *TRADE_FIELDS], ["price", "volume"])
     publish_partitioned(rejected, f"{out}/rejected/trades", ["month", "trade_date"])

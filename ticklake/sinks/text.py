@@ -73,6 +73,7 @@ def publish_partitioned(
     resume: bool = True,
     depth: int | None = None,
     order_by: Sequence[str] = (),
+    gathered: bool = False,
 ) -> PublishReport:
     """Write ``df`` partitioned by ``partition_cols``, publishing one folder per unit.
 
@@ -84,7 +85,9 @@ def publish_partitioned(
     under ``root`` are filtered out before writing (an anti join against the
     folder listing), so a rerun writes only what is missing. A unit folder
     that was there before is listed as skipped, also if ``df`` has new rows for
-    it. ``order_by`` sorts the rows of each file. A folder is never overwritten: if one appears between the check and the rename,
+    it. ``order_by`` sorts the rows of each file. With ``gathered`` the rows
+    are written by the tasks that have them, for rows that already lie together
+    by folder, such as the lines of daily files. A folder is never overwritten: if one appears between the check and the rename,
     it is left alone and reported as refused.
     """
     spark = df.sparkSession
@@ -98,8 +101,9 @@ def publish_partitioned(
         todo = lookup_join(df, done, unit_cols, "left_anti")
         report.skipped = sorted("/".join(f"{c}={row[c]}" for c in unit_cols) for row in done.collect())
     staging = f"{root.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    # One task writes a small folder, so it has one file; Spark splits the large ones.
-    todo = todo.hint("rebalance", *[F.col(c) for c in partition_cols])
+    if not gathered:
+        # One task writes a small folder, so it has one file; Spark splits the large ones.
+        todo = todo.hint("rebalance", *[F.col(c) for c in partition_cols])
     if order_by:
         todo = todo.sortWithinPartitions(*partition_cols, *order_by)
     todo.write.mode("errorifexists").partitionBy(*partition_cols).format(fmt).save(staging)
