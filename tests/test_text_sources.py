@@ -97,3 +97,12 @@ def test_bars_from_text_files_equal_bars_from_the_table(spark, data_dir, scratch
     ):
         want, got = job(table(spark, root)), job(text)
         assert got.exceptAll(want).count() == 0 and want.count() == got.count() > 0
+
+
+def test_a_line_is_split_once_for_all_its_fields(spark):
+    lines = spark.createDataFrame([("a|1|x",), ("b||y",), ("c|z|y",), ("d",), (None,)], "value string")
+    kept, rejected = T.parse_lines(lines, ["name", "size", "kind"], ["size"])
+    assert sorted(map(tuple, kept.collect())) == [("a", 1.0, "x"), ("b", None, "y")]
+    assert rejected.columns == ["value"] and {r.value for r in rejected.collect()} == {"c|z|y", "d", None}
+    for df in (kept, rejected):
+        assert df._jdf.queryExecution().optimizedPlan().toString().count("split(") == 1

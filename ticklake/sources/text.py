@@ -53,15 +53,17 @@ def parse_lines(lines: DataFrame, names: Sequence[str], numbers: Sequence[str])
     A line is set aside if it lacks a field or holds an unreadable number. An
     empty number is null.
     """
-    fields = F.split("value", _SPLIT, -1)
+    # Exploding the one list of fields keeps Spark from splitting the line anew for each use of a field.
+    lines, columns = lines.withColumn("__fields", F.explode(F.array(F.split("value", _SPLIT, -1)))), lines.columns
+    fields = F.col("__fields")
     cells = {name: F.get(fields, F.lit(i)) for i, name in enumerate(names)}
     typed = {n: F.when(c != "", c.try_cast("double")) if n in numbers else c for n, c in cells.items()}
     complete = F.size(fields) >= len(names)
     for name in numbers:
         complete &= (cells[name] == "") | cells[name].try_cast("double").isNotNull()
     complete = F.coalesce(complete, F.lit(False))
-    kept = [F.col(c) for c in lines.columns if c != "value" and c not in names]
-    return lines.where(complete).select(*kept, *[c.alias(n) for n, c in typed.items()]), lines.where(~complete)
+    kept = [F.col(c) for c in columns if c != "value" and c not in names]
+    return lines.where(complete).select(*kept, *[c.alias(n) for n, c in typed.items()]), lines.where(~complete).drop("__fields")
 
 
 def read_trade_files(spark: SparkSession, paths: str | Sequence[str]) -> DataFrame:
