@@ -209,3 +209,11 @@ def test_every_block_of_a_large_benchmark_is_searched(spark, tmp_path):
     assert [len(index.items) for index in indexes] == [5, 5, 2]
     found = docs.select("doc_id", F.explode(decontamination.find_leaks(spark, F.col("text"), indexes)).alias("leak"))
     assert {(r["doc_id"], r["leak"]["item_id"]) for r in found.collect()} == {(i, i) for i in range(12)}
+
+
+def test_counting_only_wanted_words_gives_the_same_numbers(spark):
+    texts = ["The cat, the dog.", "the CAT! sat;", "dog dog: .", "", None]
+    docs = spark.createDataFrame([(text,) for text in texts], "text string")
+    every = {row["word"]: row["n"] for row in decontamination.document_frequencies(docs).collect()}
+    some = {row["word"]: row["n"] for row in decontamination.document_frequencies(docs, ["", "cat", "dog", "fish"]).collect()}
+    assert some == {"": 5, "cat": 2, "dog": 2} == {word: every[word] for word in some}

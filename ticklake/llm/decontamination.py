@@ -15,7 +15,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 from itertools import repeat
@@ -36,6 +36,8 @@ SPAN = 16 * PASSAGE
 BLOCK = 512
 TASK_ROWS = 256
 COUNTED_WORDS = 500_000
+#: Tasks that count words get the benchmark's words if there are no more than these; otherwise they count all words.
+SHARED_WORDS = 50_000
 COPIED, PARAPHRASED = 0.8, 0.5
 MARKS = ".,;:!?"
 FOUND = "array<struct<item_id:long,cosine:double,overlap:double>>"
@@ -50,6 +52,22 @@ def plain(words: list[str]) -> list[str]:
     return [w[:-1] if w[-1] in MARKS else w for w in words]
 
 
+def summed_fours(table: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """The sums of the ``table`` rows of every four ``ids``: first, second, third and last four of all stretches of 16."""
+    first, second, third, last = table.take(ids.reshape(-1, 4, 4).transpose(2, 1, 0), axis=0)
+    return first + second + third + last
+
+
+def summed_windows(fours: np.ndarray, size: int, step: int, n: int) -> np.ndarray:
+    """The sums of ``n`` windows of ``size`` words, one every ``step`` words, from ``summed_fours``."""
+    total, each = np.empty((n, fours.shape[2]), fours.dtype), 16 // step
+    for start in range(min(each, n)):
+        part = total[start::each]
+        numbers = range(start * step // 4, (start * step + size) // 4)
+        part[:] = reduce(np.add, (fours[i % 4, i // 4 : i // 4 + len(part)] for i in numbers))
+    return total
+
+
 @dataclass
 class Item:
     item_id: int
@@ -72,7 +90,7 @@ class LatentIndex:
     ``space`` has a row for each word, already times its weight, and a last row
     of zeros for all other words. ``owners`` has the position in ``items`` of
     each passage, and ``kinds`` the long and the short passages, as in ``WINDOWS``.
-    ``inside`` tells which rows of ``space`` are words of which item.
+    ``inside`` has a 1 where the word of a row of ``space`` is one of the item's.
     """
 
     vocabulary: dict[str, int]
@@ -84,7 +102,14 @@ class LatentIndex:
     inside: np.ndarray
 
     def __post_init__(self) -> None:
-        self.sizes = np.array([len(item.words) for item in self.items])
+        sizes = np.array([len(item.words) for item in self.items])
+        self.searched = []
+        for (size, step, least), passages in zip(WINDOWS, self.kinds, strict=True):
+            owners = self.owners[passages]
+            # A window that cuts a copy's end off still has this many of its words.
+            few = np.ceil(PARAPHRASED * (np.minimum(sizes[owners], size) - step)).clip(0).astype(np.uint8)
+            if len(passages):
+                self.searched.append((size, step, least, self.passages[passages], owners, few))
 
     def near(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Item position, start and cosine of every window of ``words`` near a passage.
@@ -97,24 +122,20 @@ class LatentIndex:
         found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.float32))]
         for at in range(0, len(words), SPAN):
             stop = min(at + SPAN, len(words)) + PASSAGE
-            stop += (at - stop) % 4
-            rows = self.space.take(ids[at:stop], axis=0)
-            fours = rows[::4] + rows[1::4] + rows[2::4] + rows[3::4]
-            for (size, step, least), passages in zip(WINDOWS, self.kinds, strict=True):
+            part = ids[at : stop + (at - stop) % 16]
+            fours, inside = summed_fours(self.space, part), summed_fours(self.inside, part)
+            for size, step, least, latent, owners, few in self.searched:
                 starts = np.arange(at, min(at + SPAN, max(1, len(words) - size + step)), step)
-                latent = self.passages[passages]
-                if not len(starts) or not len(latent):
+                if not len(starts):
                     continue
-                folded = sum(fours[i :: step // 4][: len(starts)] for i in range(size // 4))
+                folded = summed_windows(fours, size, step, len(starts))
                 lengths = np.maximum(np.sqrt(np.einsum("ij,ij->i", folded, folded)), 1e-6)
                 cosines = folded @ latent.T
                 places = np.flatnonzero(cosines >= (least * lengths)[:, None])
-                row, column = np.divmod(places, len(latent))
-                items, begins = self.owners[passages][column], starts[row]
-                # A window that cuts a copy's end off still has this many of its words.
-                few = PARAPHRASED * (np.minimum(self.sizes[items], size) - step)
-                full = self.inside[items[:, None], ids[begins[:, None] + np.arange(size)]].sum(axis=1) >= few
-                found.append((items[full], begins[full], (cosines.ravel()[places] / lengths[row])[full]))
+                row, column = np.divmod(places, len(owners))
+                full = summed_windows(inside, size, step, len(starts))[row, owners[column]] >= few[column]
+                row, column, places = row[full], column[full], places[full]
+                found.append((owners[column], starts[row], cosines.ravel()[places] / lengths[row]))
         return tuple(map(np.concatenate, zip(*found, strict=True)))
 
 
@@ -209,14 +230,26 @@ def latent_space(rows: DataFrame, width: int, size: int = DIMENSIONS, passes: in
     return basis @ turn[:, values > 1e-9 * max(values.max(), 1e-300)][:, -size:]
 
 
-def document_frequencies(docs: DataFrame) -> DataFrame:
-    """``word`` and ``n``, the number of documents that contain it; the empty word counts all documents."""
+def with_marks(words: Iterable[str]) -> dict[str, str]:
+    """Each word, and each word with a mark at its end, to the word."""
+    words = list(words)
+    return {w + mark: w for w in words for mark in MARKS} | {w: w for w in words}
+
+
+def document_frequencies(docs: DataFrame, wanted: list[str] | None = None) -> DataFrame:
+    """``word`` and ``n``, the number of documents that contain it; the empty word counts all documents.
+
+    With a list of ``wanted`` words, others are left out.
+    """
+    shared = None if wanted is None else docs.sparkSession.sparkContext.broadcast(with_marks(wanted))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter[str] = Counter()
         for batch in batches:
             for text in batch["text"]:
-                found.update({*plain(list(set((text.as_py() or "").lower().split()))), ""})
+                words = (text.as_py() or "").lower().split()
+                there = set(map(shared.value.get, words)) - {None} if shared else plain(list(set(words)))
+                found.update({*there, ""})
                 if len(found) > COUNTED_WORDS:
                     yield pa.record_batch({"word": list(found), "n": pa.array(found.values(), pa.int64())})
                     found.clear()
@@ -248,8 +281,11 @@ def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, bl
     under their smallest id. The words of all blocks are counted in one pass
     over ``docs``.
     """
-    wanted = benchmark.select(F.explode(F.arrow_udf(_item_words, "array<string>")("text")).alias("word")).distinct()
-    frequencies = saved(document_frequencies(docs).join(wanted, "word", "left_semi"), "word-counts")
+    words = benchmark.select(F.explode(F.arrow_udf(_item_words, "array<string>")("text")).alias("word"))
+    wanted = saved(words.distinct(), "benchmark-words")
+    first = [row["word"] for row in wanted.limit(SHARED_WORDS + 1).collect()]
+    counted = document_frequencies(docs, first if len(first) <= SHARED_WORDS else None)
+    frequencies = saved(counted.join(wanted, "word", "left_semi"), "word-counts")
     for part in benchmark_items(benchmark, block):
         items = list({id(item): item for item, _ in part}.values())
         vocabulary = sorted({w for item in items for w in item.words if w})
@@ -257,7 +293,7 @@ def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, bl
         counts = dict(map(tuple, frequencies.join(own, "word", "left_semi").collect()))
         weights = np.array([math.log((counts.get("", 0) + 2) / (counts.get(w, 0) + 1)) for w in vocabulary])
         number = {w: i for i, w in enumerate(vocabulary)}
-        marked = {w + mark: i for w, i in number.items() for mark in MARKS} | number
+        marked = {form: number[w] for form, w in with_marks(vocabulary).items()}
         vectors = []
         for _, words in part:
             ids, n = np.unique([number[w] for w in words if w], return_counts=True)
@@ -271,9 +307,9 @@ def build_indexes(spark: SparkSession, docs: DataFrame, benchmark: DataFrame, bl
         owners = np.array([place[id(item)] for item, _ in part])
         short = np.array([len(words) <= PASSAGE // 2 for _, words in part])
         weighted = np.append(space * weights[:, None], np.zeros((1, space.shape[1])), axis=0).astype(np.float32)
-        inside = np.zeros((len(items), len(weighted)), bool)
+        inside = np.zeros((len(weighted), len(items)), np.uint8)
         for i, item in enumerate(items):
-            inside[i, [number[w] for w in item.words if w]] = True
+            inside[[number[w] for w in item.words if w], i] = 1
         yield LatentIndex(marked, weighted, latent.astype(np.float32), items, owners, (np.flatnonzero(~short), np.flatnonzero(short)), inside)
 
 
